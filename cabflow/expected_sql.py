@@ -490,6 +490,52 @@ DESCRIBE_TABLE_SQL = (
     + ") AS t(position, column_name, data_type)"
 )
 
+_MANIFEST = """manifest AS (
+  SELECT CAST(y AS INTEGER) AS year, CAST(mo AS INTEGER) AS month,
+    printf('yellow_tripdata_%04d-%02d.parquet', y, mo) AS file_name
+  FROM range(2022, 2026) AS yy(y), range(1, 13) AS mm(mo)
+)"""
+
+_DELIVERY_STATS = """dstats AS (
+  SELECT file_name, COUNT(*) AS deliveries, MIN(delivered_at) AS first_delivered_at,
+    MAX(delivered_at) AS last_delivered_at,
+    MAX(CASE WHEN rn = 1 THEN content END) AS latest_content
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_name
+          ORDER BY delivered_at DESC, delivery_id DESC) AS rn FROM landing_files)
+  GROUP BY 1
+)"""
+
+LANDING_AUDIT_SQL = f"""
+WITH {_MANIFEST}, {_DELIVERY_STATS},
+trips AS (
+  SELECT file_name, COUNT(*) AS trip_rows FROM (
+    SELECT CAST(file_name AS VARCHAR) AS file_name FROM yellow_trips
+    UNION ALL SELECT CAST(file_name AS VARCHAR) FROM legacy_trips) GROUP BY 1
+)
+SELECT m.file_name, m.year, m.month, COALESCE(d.deliveries, 0) AS deliveries,
+  d.first_delivered_at, d.last_delivered_at, d.latest_content,
+  COALESCE(t.trip_rows, 0) AS trip_rows
+FROM manifest m LEFT JOIN dstats d ON d.file_name = m.file_name
+LEFT JOIN trips t ON t.file_name = m.file_name
+"""
+
+UNEXPECTED_LANDING_FILES_SQL = f"""
+WITH {_MANIFEST}, {_DELIVERY_STATS}
+SELECT file_name, deliveries, last_delivered_at, latest_content FROM dstats
+WHERE file_name NOT IN (SELECT file_name FROM manifest)
+"""
+
+_NAME_RE = "'^yellow_tripdata_(\\d+)-(\\d+)\\.parquet$'"
+
+FILE_PERIOD_SQL = f"""
+SELECT delivery_id, file_name,
+  CASE WHEN regexp_matches(trim(file_name), {_NAME_RE})
+    THEN TRY_CAST(regexp_extract(trim(file_name), {_NAME_RE}, 1) AS INTEGER) END AS file_year,
+  CASE WHEN regexp_matches(trim(file_name), {_NAME_RE})
+    THEN TRY_CAST(regexp_extract(trim(file_name), {_NAME_RE}, 2) AS INTEGER) END AS file_month
+FROM landing_files
+"""
+
 # Job name -> its SQL statement.
 EXPECTED_SQL = {
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -527,4 +573,7 @@ EXPECTED_SQL = {
     "retention_by_file": RETENTION_BY_FILE_SQL,
     "check_suite": CHECK_SUITE_SQL,
     "check_failing_rows": CHECK_FAILING_ROWS_SQL,
+    "landing_audit": LANDING_AUDIT_SQL,
+    "unexpected_landing_files": UNEXPECTED_LANDING_FILES_SQL,
+    "file_period": FILE_PERIOD_SQL,
 }

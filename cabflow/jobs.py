@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import analytics, marts, profile, quality, trips
-from cabflow.sources.archive import archive_raw_trips
+from cabflow.plans import analytics, deliveries, marts, profile, quality, trips
+from cabflow.sources.archive import archive_raw_trips, delivery_log
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,3 +194,23 @@ def check_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_failing_rows(_clean(spark, folder))
+
+
+# --- landing folder reports ---------------------------------------------------
+
+
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per expected 2022-2025 monthly file: deliveries, latest content, trip rows."""
+    return deliveries.landing_audit(
+        spark, delivery_log(spark, folder), archive_raw_trips(spark, folder)
+    )
+
+
+def unexpected_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered names that no load expects."""
+    return deliveries.unexpected_landing_files(spark, delivery_log(spark, folder))
+
+
+def file_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Year and month read from each delivered file name."""
+    return deliveries.file_period(delivery_log(spark, folder))
