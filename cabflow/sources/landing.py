@@ -117,15 +117,18 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
-def create_raw_table(spark: SparkSession, path: str) -> None:
-    """Create, or empty, the raw table at ``path`` (static overwrite)."""
+def create_raw_table(spark: SparkSession, path: str, *, keep_rows: bool = False) -> None:
+    """Create the raw table folder at ``path``.
+
+    By default an existing table is emptied (static overwrite of every
+    partition); with ``keep_rows`` existing rows are left as they are.
+    """
     empty = spark.createDataFrame([], RAW_SCHEMA)
-    (
-        empty.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("file_name")
-        .parquet(path)
-    )
+    writer = empty.write.partitionBy("file_name")
+    if keep_rows:
+        writer.mode("append").parquet(path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def loaded_files(raw: DataFrame) -> DataFrame:
@@ -145,8 +148,18 @@ def missing_files(manifest: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def _first_line(e: BaseException) -> str:
-    text = str(e).strip().splitlines()
-    return (text[0] if text else type(e).__name__)[:500]
+    """A one-line reason for a failed file, preferring the JVM's own message."""
+    java = getattr(e, "java_exception", None)
+    text = ""
+    if java is not None:
+        cause = java
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        text = str(cause.getMessage() or cause.toString())
+    if not text:
+        text = str(e)
+    lines = text.strip().splitlines()
+    return (lines[0] if lines else type(e).__name__)[:500]
 
 
 def _write_partitions(df: DataFrame, raw_path: str) -> None:
