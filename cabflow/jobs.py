@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import analytics, deliveries, marts, profile, quality, trips
+from cabflow.plans import analytics, deliveries, marts, profile, quality, trips, views
+from cabflow.plans.pipeline import publish_marts
+from cabflow.plans.warehouse import Warehouse, create_layers, stored_docs, write_table
+from cabflow.session import new_run_dir
 from cabflow.sources.archive import archive_raw_trips, delivery_log
 
 
@@ -214,3 +217,23 @@ def unexpected_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 def file_period(spark: SparkSession, folder: str) -> DataFrame:
     """Year and month read from each delivered file name."""
     return deliveries.file_period(delivery_log(spark, folder))
+
+
+# --- warehouse documentation -------------------------------------------------
+
+
+def persist_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Build staging and the mart views from the archive, store their comments,
+    and return the comments as the catalog holds them.
+
+    The warehouse is created in a fresh folder below the shared checkpoint
+    folder, with the default layer names.
+    """
+    wh = Warehouse.at(new_run_dir(spark, "warehouse"))
+    create_layers(spark, wh)
+    write_table(
+        spark, trips.clean_trips(archive_raw_trips(spark, folder)), wh.staging_table,
+        wh.staging_path, *views.STAGING_DOCS,
+    )
+    publish_marts(spark, wh)
+    return stored_docs(spark, [wh.staging_table] + [wh.view(m) for m in views.MART_SQL])

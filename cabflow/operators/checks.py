@@ -86,14 +86,26 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     return repeated.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Evaluate every check on its model; one report row per check."""
+def run_checks(
+    models: Mapping[str, DataFrame | None],
+    checks: Sequence[Check],
+    row_counts: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Evaluate every check on its model; one report row per check.
+
+    ``row_counts`` may supply, per model, a one-row DataFrame of row-level
+    failure counts already computed elsewhere (for example kept as streaming
+    state), with one column per check name; the model itself is then not
+    scanned for those checks.
+    """
     parts = []
+    row_counts = row_counts or {}
     for model, df in models.items():
         mine = [c for c in checks if c.model == model]
         row = [c for c in mine if c.row_level]
         if row:
-            parts.append(_report(model, row_level_counts(df, row), row))
+            counts = row_counts[model] if model in row_counts else row_level_counts(df, row)
+            parts.append(_report(model, counts, row))
         for c in mine:
             if c.kind == "unique":
                 parts.append(
