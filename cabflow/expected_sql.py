@@ -536,6 +536,40 @@ SELECT delivery_id, file_name,
 FROM landing_files
 """
 
+RAW_ROWS_BY_FILE_SQL = f"""
+WITH {_RAW}
+SELECT file_name, COUNT(*) AS n_rows, MIN(tpep_pickup_datetime) AS min_pickup,
+  MAX(tpep_pickup_datetime) AS max_pickup
+FROM raw GROUP BY 1
+"""
+
+OUT_OF_PERIOD_PICKUPS_SQL = f"""
+WITH {_RAW}, f AS (
+  SELECT *,
+    CASE WHEN regexp_matches(trim(file_name), {_NAME_RE})
+      THEN TRY_CAST(regexp_extract(trim(file_name), {_NAME_RE}, 1) AS INTEGER) END AS file_year,
+    CASE WHEN regexp_matches(trim(file_name), {_NAME_RE})
+      THEN TRY_CAST(regexp_extract(trim(file_name), {_NAME_RE}, 2) AS INTEGER) END AS file_month
+  FROM raw
+)
+SELECT file_name, file_year, file_month, COUNT(*) AS n_rows,
+  COUNT(*) FILTER (WHERE tpep_pickup_datetime < make_timestamp(file_year, file_month, 1, 0, 0, 0))
+    AS n_before,
+  COUNT(*) FILTER (WHERE tpep_pickup_datetime >=
+    make_timestamp(file_year, file_month, 1, 0, 0, 0) + INTERVAL 1 MONTH) AS n_after
+FROM f GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_RAW_ROWS_SQL = f"""
+WITH {_RAW}, c AS (
+  SELECT file_name, COUNT(*) AS copies FROM raw GROUP BY ALL_COLUMNS_PLACEHOLDER
+)
+SELECT file_name, SUM(copies)::BIGINT AS n_rows, COUNT(*) AS distinct_rows,
+  COUNT(*) FILTER (WHERE copies > 1) AS repeated_values,
+  (SUM(copies) - COUNT(*))::BIGINT AS surplus_rows
+FROM c GROUP BY 1
+""".replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(n for n, _ in _RAW_TYPES))
+
 # Job name -> its SQL statement.
 EXPECTED_SQL = {
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -576,4 +610,7 @@ EXPECTED_SQL = {
     "landing_audit": LANDING_AUDIT_SQL,
     "unexpected_landing_files": UNEXPECTED_LANDING_FILES_SQL,
     "file_period": FILE_PERIOD_SQL,
+    "raw_rows_by_file": RAW_ROWS_BY_FILE_SQL,
+    "out_of_period_pickups": OUT_OF_PERIOD_PICKUPS_SQL,
+    "duplicate_raw_rows": DUPLICATE_RAW_ROWS_SQL,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import analytics, deliveries, marts, profile, quality, trips, views
+from cabflow.plans import analytics, deliveries, marts, profile, quality, reconcile, trips, views
 from cabflow.plans.pipeline import publish_marts
 from cabflow.plans.warehouse import Warehouse, create_layers, stored_docs, write_table
 from cabflow.session import new_run_dir
@@ -237,3 +237,21 @@ def persist_docs(spark: SparkSession, folder: str) -> DataFrame:
     )
     publish_marts(spark, wh)
     return stored_docs(spark, [wh.staging_table] + [wh.view(m) for m in views.MART_SQL])
+
+
+# --- reconciliation of raw rows with their files -------------------------------
+
+
+def raw_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monthly file: rows and pickup time range."""
+    return reconcile.raw_rows_by_file(archive_raw_trips(spark, folder))
+
+
+def out_of_period_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monthly file: pickups dated before or after the month it covers."""
+    return reconcile.out_of_period_pickups(archive_raw_trips(spark, folder))
+
+
+def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monthly file: exact repeats among its raw rows."""
+    return reconcile.duplicate_raw_rows(archive_raw_trips(spark, folder))
