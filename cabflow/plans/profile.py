@@ -110,8 +110,13 @@ def profile_cardinality(raw: DataFrame) -> DataFrame:
     return cardinality(raw, CODE_ALIASES)
 
 
-def approx_profile_cardinality(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the code cardinalities (rsd 1 % by default)."""
+def approx_profile_cardinality(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimates of the code cardinalities.
+
+    The default relative standard deviation of 2 % keeps a 5 % error bound at
+    2.5 standard deviations, while the sketch (4096 registers) stays small
+    enough to merge cheaply across thousands of tasks.
+    """
     return cardinality(raw, CODE_ALIASES, approximate=True, rsd=rsd).select(
         *[F.col(a).cast("bigint").alias(a) for a in CODE_ALIASES]
     )
