@@ -1,9 +1,11 @@
 """Wall-clock time arithmetic on TIMESTAMP_NTZ columns.
 
-Every function here works on the fields of the timestamp (year ... second)
-rather than on an instant, so results never depend on the session time zone.
-``date_trunc`` is avoided on purpose: it converts a zone-less timestamp through
-the session zone and moves wall-clock times that fall in a DST gap.
+Every function here keeps to operations that Spark evaluates on the
+zone-less value itself - field extraction, day-time interval arithmetic and
+``unix_timestamp`` - so results never depend on the session time zone.
+``date_trunc`` and ``timestamp_diff`` are avoided on purpose: they resolve a
+zone-less timestamp through the session zone and move wall-clock times that
+fall in a DST gap.
 """
 
 from __future__ import annotations
@@ -17,11 +19,14 @@ def _col(c: Column | str) -> Column:
 
 
 def truncate_to_second(ts: Column | str) -> Column:
-    """Drop any fraction of a second, keeping the wall-clock fields."""
+    """Drop any fraction of a second, keeping the wall-clock fields.
+
+    Subtracts the fractional seconds as a day-time interval, which is plain
+    microsecond arithmetic on a TIMESTAMP_NTZ.
+    """
     t = _col(ts)
-    return F.make_timestamp_ntz(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
-    )
+    fraction = F.date_part(F.lit("SECOND"), t) - F.second(t)
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -39,20 +44,20 @@ def month_start(year: Column | str, month: Column | str) -> Column:
     )
 
 
+def _minute_number(ts: Column) -> Column:
+    """Whole minutes since 1970-01-01 00:00 of a whole-second wall-clock time."""
+    return F.floor(F.unix_timestamp(ts) / F.lit(60))
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed from ``start`` to ``end`` (wall clock).
 
-    10:00:59 -> 10:01:01 counts 1, 10:00:01 -> 10:00:59 counts 0. Computed as
-    whole days between the dates times 1440 plus the hour and minute field
-    differences, so it is exact and zone-independent. Returns BIGINT.
+    10:00:59 -> 10:01:01 counts 1, 10:00:01 -> 10:00:59 counts 0. Computed
+    from the seconds since the epoch of the zone-less values, so it is exact
+    and zone-independent for whole-second timestamps (the conform step cuts
+    every raw timestamp to whole seconds). Returns BIGINT.
     """
-    s, e = _col(start), _col(end)
-    days = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint")
-    return (
-        days * F.lit(1440)
-        + (F.hour(e) - F.hour(s)).cast("bigint") * F.lit(60)
-        + (F.minute(e) - F.minute(s)).cast("bigint")
-    )
+    return (_minute_number(_col(end)) - _minute_number(_col(start))).cast("bigint")
 
 
 def date_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:

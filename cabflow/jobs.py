@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import analytics, deliveries, marts, profile, quality, reconcile, trips, views
+from cabflow.plans import (
+    analytics,
+    deliveries,
+    marts,
+    profile,
+    quality,
+    reconcile,
+    rollups,
+    trips,
+    views,
+)
 from cabflow.plans.pipeline import publish_marts
 from cabflow.plans.warehouse import Warehouse, create_layers, stored_docs, write_table
 from cabflow.session import new_run_dir
@@ -191,8 +201,11 @@ def raw_profile_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The 26 data checks on the staging trips and the three marts."""
-    return quality.check_suite(quality.models_from_staging(_clean(spark, folder)))
+    """The 26 data checks on the staging trips and the three marts.
+
+    All four models' figures come from one aggregation over one scan.
+    """
+    return rollups.check_suite_one_pass(_clean(spark, folder))
 
 
 def check_failing_rows(spark: SparkSession, folder: str) -> DataFrame:

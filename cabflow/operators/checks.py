@@ -123,11 +123,12 @@ def failing_rows(df: DataFrame, checks: Sequence[Check], name_col: str = "check_
     """One row per (row, row-level check it fails), tagged with the check name.
 
     A narrow transformation: each row is tagged with the array of checks it
-    fails and exploded; rows that fail nothing produce nothing.
+    fails and exploded; a row that fails nothing has an empty array and
+    produces nothing. No separate filter is needed, so the check conditions
+    are evaluated once per row.
     """
     row = [c for c in checks if c.row_level]
     tags = F.filter(
         F.array(*[F.when(c.failing(), F.lit(c.name)) for c in row]), lambda x: x.isNotNull()
     )
-    any_fail = reduce(lambda a, b: a | b, [c.failing() for c in row])
-    return df.where(any_fail).select(F.explode(tags).alias(name_col), *df.columns)
+    return df.select(F.explode(tags).alias(name_col), *df.columns)

@@ -10,7 +10,6 @@ from cabflow.functions.measures import safe_percent
 from cabflow.operators.profiling import (
     QUARTILE_PREFIXES,
     cardinality,
-    cardinality_aggs,
     completeness,
     completeness_aggs,
     describe,
@@ -148,15 +147,25 @@ def quality_rates(raw: DataFrame) -> DataFrame:
     return violation_rates(raw, quality_predicates()).withColumnRenamed("n_rows", "total_rows")
 
 
+def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Put two one-row aggregates next to each other (a one-to-one join)."""
+    key = F.lit(1).alias("_one")
+    return left.select(key, "*").join(right.select(key, "*"), "_one").drop("_one")
+
+
 def raw_profile_report(raw: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
     """All eight profiling statements in one pass, as (statement, metric, value) rows."""
     preds = quality_predicates()
     aggs = completeness_aggs(COMPLETENESS_ALIASES)
     aggs += numeric_aggs(NUMERIC_ALIASES)
     aggs += quartile_aggs(NUMERIC_ALIASES, accuracy)
-    aggs += cardinality_aggs(CODE_ALIASES)
     aggs += [F.count_if(p).alias(f"_v_{name}") for name, p in preds.items()]
-    wide = raw.agg(*aggs)
+    # Exact distinct counts are a second aggregation over the five code
+    # columns only: mixed into the first, the distinct rewrite would copy
+    # every row once per counted column and push the sketches onto their
+    # sort-based fallback.
+    distinct = profile_cardinality(raw)
+    wide = _side_by_side(raw.agg(*aggs), distinct)
     wide = wide.select(
         "*",
         *quartile_columns(NUMERIC_ALIASES),

@@ -20,16 +20,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabflow.functions.measures import EXACT_SUM_TYPE
-from cabflow.functions.timeparts import date_from_parts, hour_start
-from cabflow.operators.aggregates import with_share
-from cabflow.operators.checks import run_checks
-from cabflow.plans import quality
+from cabflow.functions.timeparts import hour_start
 from cabflow.plans.profile import quality_predicates
+from cabflow.plans.rollups import (
+    daily_from_totals,
+    hourly_from_totals,
+    kpis_from_totals,
+    model_totals,
+    pickup_date,
+    report_from_totals,
+    totals,
+    zone_from_totals,
+)
 from cabflow.plans.trips import clean_trips, rejected_trips
 from cabflow.sources.raw import RAW_SCHEMA
 
@@ -74,71 +80,6 @@ def start_clean_trips(
     return queries
 
 
-# --- running totals -------------------------------------------------------------
-
-
-def _dec_sum(col: str) -> Column:
-    return F.sum(F.col(col).cast(EXACT_SUM_TYPE)).alias(f"s_{col}")
-
-
-def _count(col: str) -> Column:
-    return F.count(col).alias(f"c_{col}")
-
-
-TOTALS = ("total_amount", "trip_distance", "avg_speed_mph")
-
-
-def _totals() -> list[Column]:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in TOTALS:
-        aggs += [_dec_sum(c), _count(c)]
-    return aggs
-
-
-def _mean(col: str) -> Column:
-    return F.try_divide(F.col(f"s_{col}").cast("double"), F.col(f"c_{col}").cast("double"))
-
-
-def daily_from_totals(t: DataFrame) -> DataFrame:
-    return t.select(
-        "pickup_date",
-        F.col("n").alias("nb_trajet"),
-        _mean("trip_distance").alias("avg_trip_distance"),
-        F.col("s_total_amount").cast("double").alias("total_revenue"),
-    )
-
-
-def hourly_from_totals(t: DataFrame) -> DataFrame:
-    return t.select(
-        "pickup_hour",
-        F.col("n").alias("nb_trajet"),
-        _mean("total_amount").alias("avg_revenue"),
-        _mean("avg_speed_mph").alias("avg_speed_mph"),
-    )
-
-
-def zone_from_totals(t: DataFrame) -> DataFrame:
-    zones = t.select(
-        "pulocationid",
-        F.col("n").alias("trip_volume"),
-        _mean("total_amount").alias("avg_revenue"),
-    )
-    return with_share(zones, "trip_volume", "popularity_pct")
-
-
-def kpis_from_totals(t: DataFrame) -> DataFrame:
-    return t.select(
-        "window_start",
-        F.col("n").alias("nb_trajet"),
-        F.col("s_total_amount").cast("double").alias("total_revenue"),
-        _mean("total_amount").alias("avg_revenue"),
-    )
-
-
-def _pickup_date() -> Column:
-    return date_from_parts("pickup_year", "pickup_month", "pickup_day")
-
-
 def _overwrite_with(finish: Callable[[DataFrame], DataFrame], out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -151,10 +92,10 @@ def _overwrite_with(finish: Callable[[DataFrame], DataFrame], out_path: str):
 
 
 def _start_totals(
-    totals: DataFrame, finish, out_path: str, checkpoint: str, trigger: dict | None
+    state: DataFrame, finish, out_path: str, checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
     writer = (
-        totals.writeStream.outputMode("complete")
+        state.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_with(finish, out_path))
         .option("checkpointLocation", checkpoint)
     )
@@ -164,21 +105,21 @@ def _start_totals(
 def start_daily_summary(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Keep the daily summary current; late rows update their own date."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    totals = clean.groupBy(_pickup_date().alias("pickup_date")).agg(*_totals())
+    totals = clean.groupBy(pickup_date().alias("pickup_date")).agg(*totals())
     return _start_totals(totals, daily_from_totals, out_path, checkpoint, trigger)
 
 
 def start_hourly_patterns(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Keep the hour-of-day patterns current."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    totals = clean.groupBy("pickup_hour").agg(*_totals())
+    totals = clean.groupBy("pickup_hour").agg(*totals())
     return _start_totals(totals, hourly_from_totals, out_path, checkpoint, trigger)
 
 
 def start_zone_analysis(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Keep per-zone volume, revenue and share of all trips seen current."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    totals = clean.groupBy("pulocationid").agg(*_totals())
+    totals = clean.groupBy("pulocationid").agg(*totals())
     return _start_totals(totals, zone_from_totals, out_path, checkpoint, trigger)
 
 
@@ -186,7 +127,7 @@ def start_live_trip_kpis(spark, raw_path, out_path, checkpoint, trigger=None) ->
     """Clean trips and revenue per one-hour window of pickup time."""
     clean = clean_trips(raw_stream(spark, raw_path))
     totals = clean.groupBy(hour_start("tpep_pickup_datetime").alias("window_start")).agg(
-        *_totals()
+        *totals()
     )
     return _start_totals(totals, kpis_from_totals, out_path, checkpoint, trigger)
 
@@ -214,63 +155,7 @@ def start_quality_rates(spark, raw_path, out_path, checkpoint, trigger=None) ->
     return _start_totals(totals, quality_from_totals, out_path, checkpoint, trigger)
 
 
-# --- data checks ------------------------------------------------------------------
-
-_GRAINS = ("rows", "daily", "hourly", "zone")
-
-
-def _check_totals(clean: DataFrame) -> DataFrame:
-    """One aggregation holding every model's state, keyed by (grain, key).
-
-    Each clean row is counted once per grain: in the row-level check counts,
-    under its pickup date, its pickup hour and its pickup zone.
-    """
-    row_checks = [c for c in quality.trip_checks() if c.model == quality.STAGING]
-    keys = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(g).alias("grain"),
-                    (_pickup_date() if g == "daily" else F.lit(None).cast("date")).alias("pickup_date"),
-                    (F.col("pickup_hour") if g == "hourly" else F.lit(None).cast("int")).alias(
-                        "pickup_hour"
-                    ),
-                    (F.col("pulocationid") if g == "zone" else F.lit(None).cast("bigint")).alias(
-                        "pulocationid"
-                    ),
-                )
-                for g in _GRAINS
-            ]
-        )
-    ).alias("k")
-    flagged = clean.select(
-        keys,
-        *TOTALS,
-        *[c.failing().alias(c.name) for c in row_checks],
-    ).select("k.*", *TOTALS, *[c.name for c in row_checks])
-    return flagged.groupBy("grain", "pickup_date", "pickup_hour", "pulocationid").agg(
-        *_totals(), *[F.count_if(F.col(c.name)).alias(c.name) for c in row_checks]
-    )
-
-
-def report_from_check_totals(t: DataFrame) -> DataFrame:
-    """The 26-check report from the combined state."""
-    row_names = [c.name for c in quality.trip_checks() if c.model == quality.STAGING]
-    grain = F.col("grain")
-    models = {
-        quality.STAGING: None,
-        "daily_summary": daily_from_totals(t.where(grain == "daily")),
-        "hourly_patterns": hourly_from_totals(t.where(grain == "hourly")),
-        "zone_analysis": zone_from_totals(t.where(grain == "zone")),
-    }
-    rows = t.where(grain == "rows").select(*row_names)
-    # With no trips yet the row grain is absent: every count is then zero.
-    zero = t.sparkSession.range(1).select(*[F.lit(0).cast("bigint").alias(n) for n in row_names])
-    counts = rows.unionByName(zero).agg(*[F.sum(n).alias(n) for n in row_names])
-    return run_checks(models, quality.trip_checks(), row_counts={quality.STAGING: counts})
-
-
 def start_check_suite(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Keep the 26-check report current as trips stream in; checks never raise."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    return _start_totals(_check_totals(clean), report_from_check_totals, out_path, checkpoint, trigger)
+    return _start_totals(model_totals(clean), report_from_totals, out_path, checkpoint, trigger)

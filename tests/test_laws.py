@@ -181,6 +181,13 @@ def test_plans(spark):
     assert "PythonUDF" not in clean_plan and "BatchEvalPython" not in clean_plan
     assert "PushedFilters: [IsNotNull" in clean_plan
     report_plan = _plan(jobs.raw_profile_report(spark, folder))
-    assert report_plan.count("FileScan parquet") == 2  # one scan per archive table
+    # One full scan per archive table for the one-pass profile, and one scan
+    # per table that reads only the five code columns for the exact distinct
+    # counts.
+    assert report_plan.count("FileScan parquet") == 4
+    narrow = [line for line in report_plan.splitlines()
+              if "FileScan parquet" in line and "ReadSchema: struct<VendorID" in line
+              and "tpep_pickup_datetime" not in line.split("ReadSchema")[1]]
+    assert len(narrow) == 2
     zone_plan = _plan(jobs.zone_analysis(spark, folder))
     assert "Window" not in zone_plan
