@@ -14,6 +14,7 @@ from cabflow.plans import (
     analytics,
     deliveries,
     marts,
+    planning,
     profile,
     quality,
     reconcile,
@@ -268,3 +269,26 @@ def out_of_period_pickups(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per monthly file: exact repeats among its raw rows."""
     return reconcile.duplicate_raw_rows(archive_raw_trips(spark, folder))
+
+
+# --- operations planning -------------------------------------------------------
+
+
+def traffic_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose city-wide trip count is far from the usual weekday-hour count."""
+    return planning.traffic_anomaly_alerts(_clean(spark, folder))
+
+
+def roi_by_zone_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Earnings per engaged hour and per mile by pickup zone and day period."""
+    return planning.roi_by_zone_period(_clean(spark, folder))
+
+
+def fleet_optimisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles needed per pickup zone, weekday and hour."""
+    return planning.fleet_optimisation(_clean(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly trips forecast for the week after the data ends."""
+    return planning.demand_forecast(_clean(spark, folder))
