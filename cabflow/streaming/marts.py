@@ -105,31 +105,31 @@ def _start_totals(
 def start_daily_summary(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Keep the daily summary current; late rows update their own date."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    totals = clean.groupBy(pickup_date().alias("pickup_date")).agg(*totals())
-    return _start_totals(totals, daily_from_totals, out_path, checkpoint, trigger)
+    state = clean.groupBy(pickup_date().alias("pickup_date")).agg(*totals())
+    return _start_totals(state, daily_from_totals, out_path, checkpoint, trigger)
 
 
 def start_hourly_patterns(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Keep the hour-of-day patterns current."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    totals = clean.groupBy("pickup_hour").agg(*totals())
-    return _start_totals(totals, hourly_from_totals, out_path, checkpoint, trigger)
+    state = clean.groupBy("pickup_hour").agg(*totals())
+    return _start_totals(state, hourly_from_totals, out_path, checkpoint, trigger)
 
 
 def start_zone_analysis(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Keep per-zone volume, revenue and share of all trips seen current."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    totals = clean.groupBy("pulocationid").agg(*totals())
-    return _start_totals(totals, zone_from_totals, out_path, checkpoint, trigger)
+    state = clean.groupBy("pulocationid").agg(*totals())
+    return _start_totals(state, zone_from_totals, out_path, checkpoint, trigger)
 
 
 def start_live_trip_kpis(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Clean trips and revenue per one-hour window of pickup time."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    totals = clean.groupBy(hour_start("tpep_pickup_datetime").alias("window_start")).agg(
+    state = clean.groupBy(hour_start("tpep_pickup_datetime").alias("window_start")).agg(
         *totals()
     )
-    return _start_totals(totals, kpis_from_totals, out_path, checkpoint, trigger)
+    return _start_totals(state, kpis_from_totals, out_path, checkpoint, trigger)
 
 
 def quality_from_totals(t: DataFrame) -> DataFrame:
@@ -148,11 +148,11 @@ def quality_from_totals(t: DataFrame) -> DataFrame:
 def start_quality_rates(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Running counts and rates of the four raw data-quality violations."""
     raw = raw_stream(spark, raw_path)
-    totals = raw.agg(
+    state = raw.agg(
         F.count(F.lit(1)).alias("total_rows"),
         *[F.count_if(p).alias(n) for n, p in quality_predicates().items()],
     )
-    return _start_totals(totals, quality_from_totals, out_path, checkpoint, trigger)
+    return _start_totals(state, quality_from_totals, out_path, checkpoint, trigger)
 
 
 def start_check_suite(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
