@@ -140,8 +140,42 @@ def report_from_totals(t: DataFrame) -> DataFrame:
     return run_checks(models, quality.trip_checks(), row_counts={quality.STAGING: counts})
 
 
+# The finest grain the marts are rolled up from: one row per pickup date,
+# hour and zone with trips, bounded by the calendar and the zone list.
+FINE_KEYS = ("pickup_date", "pickup_hour", "pulocationid")
+
+
+def fine_totals(clean: DataFrame) -> DataFrame:
+    """Totals and row-level check failures per (pickup date, hour, zone)."""
+    row_checks = [c for c in quality.trip_checks() if c.model == quality.STAGING]
+    return clean.groupBy(pickup_date().alias("pickup_date"), "pickup_hour", "pulocationid").agg(
+        *totals(), *[F.count_if(c.failing()).alias(c.name) for c in row_checks]
+    )
+
+
+def rollup(fine: DataFrame, *keys: str) -> DataFrame:
+    """Re-aggregate fine totals to coarser keys; sums stay exact."""
+    sums = [F.sum("n").alias("n")]
+    for c in TOTALS:
+        sums += [F.sum(f"s_{c}").alias(f"s_{c}"), F.sum(f"c_{c}").alias(f"c_{c}")]
+    return fine.groupBy(*keys).agg(*sums)
 
 
 def check_suite_one_pass(clean: DataFrame) -> DataFrame:
-    """The 26-check report of the clean trips and their marts from one scan."""
-    return report_from_totals(model_totals(clean))
+    """The 26-check report of the clean trips and their marts from one scan.
+
+    One aggregation at the (date, hour, zone) grain carries every figure; the
+    three marts are small re-aggregations of it and the row-level check
+    counts are its column sums. Spark reuses the fine aggregate's shuffle
+    output for all four.
+    """
+    fine = fine_totals(clean)
+    row_names = [c.name for c in quality.trip_checks() if c.model == quality.STAGING]
+    models = {
+        quality.STAGING: None,
+        "daily_summary": daily_from_totals(rollup(fine, "pickup_date")),
+        "hourly_patterns": hourly_from_totals(rollup(fine, "pickup_hour")),
+        "zone_analysis": zone_from_totals(rollup(fine, "pulocationid")),
+    }
+    counts = fine.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in row_names])
+    return run_checks(models, quality.trip_checks(), row_counts={quality.STAGING: counts})
