@@ -22,7 +22,7 @@ from cabflow.plans import (
     trips,
     views,
 )
-from cabflow.plans.pipeline import publish_marts
+from cabflow.plans.pipeline import build_trip_fact, publish_marts
 from cabflow.plans.warehouse import Warehouse, create_layers, stored_docs, write_table
 from cabflow.session import new_run_dir
 from cabflow.sources.archive import archive_raw_trips, delivery_log
@@ -35,9 +35,19 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 # --- staging and quarantine -------------------------------------------------
 
 
+def _published_staging(spark: SparkSession, folder: str) -> Warehouse:
+    """A fresh warehouse below the shared folder with the staging table rebuilt."""
+    wh = Warehouse.at(new_run_dir(spark, "warehouse"))
+    create_layers(spark, wh)
+    write_table(spark, _clean(spark, folder), wh.staging_table, wh.staging_path,
+                *views.STAGING_DOCS)
+    return wh
+
+
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid trips with duration, pickup time parts, speed and tip percentage."""
-    return _clean(spark, folder)
+    """Valid trips with duration, pickup time parts, speed and tip percentage,
+    written as the staging table and read back from it."""
+    return spark.table(_published_staging(spark, folder).staging_table)
 
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +66,10 @@ def retention_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean trips with distance band, day period and weekday/weekend labels."""
-    return trips.with_categories(_clean(spark, folder))
+    """Clean trips with distance band, day period and weekday/weekend labels,
+    written as the trip fact table and read back from it."""
+    wh = _published_staging(spark, folder)
+    return spark.table(build_trip_fact(spark, wh))
 
 
 # --- marts -------------------------------------------------------------------
@@ -243,12 +255,7 @@ def persist_docs(spark: SparkSession, folder: str) -> DataFrame:
     The warehouse is created in a fresh folder below the shared checkpoint
     folder, with the default layer names.
     """
-    wh = Warehouse.at(new_run_dir(spark, "warehouse"))
-    create_layers(spark, wh)
-    write_table(
-        spark, trips.clean_trips(archive_raw_trips(spark, folder)), wh.staging_table,
-        wh.staging_path, *views.STAGING_DOCS,
-    )
+    wh = _published_staging(spark, folder)
     publish_marts(spark, wh)
     return stored_docs(spark, [wh.staging_table] + [wh.view(m) for m in views.MART_SQL])
 

@@ -5,7 +5,8 @@ The steps run in this order as plain calls in one Spark application:
 1. create the layers if absent (existing raw files are kept);
 2. load the expected monthly files not yet in the raw table;
 3. rebuild ``staging.clean_trips`` in full from the whole raw table (a file
-   can hold trips of any date, so staging is never patched);
+   can hold trips of any date, so staging is never patched), and the trip
+   fact table from it;
 4. publish the three marts as views over it;
 5. run the 26 data checks and store their report.
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.plans import quality, views
-from cabflow.plans.trips import clean_trips
+from cabflow.plans.trips import clean_trips, with_categories
 from cabflow.plans.warehouse import (
     Warehouse,
     create_layers,
@@ -55,6 +56,21 @@ def build_staging(spark: SparkSession, wh: Warehouse) -> None:
     )
 
 
+def build_trip_fact(spark: SparkSession, wh: Warehouse) -> str:
+    """Rebuild the trip fact table (staging trips plus their categories) in full."""
+    description, column_docs = views.TRIP_FACT_DOCS
+    name = f"{wh.final_db}.trip_fact"
+    write_table(
+        spark,
+        with_categories(spark.table(wh.staging_table)),
+        name,
+        wh.table_path(wh.final_db, "trip_fact"),
+        description,
+        column_docs,
+    )
+    return name
+
+
 def publish_marts(spark: SparkSession, wh: Warehouse) -> None:
     """(Re)create the three mart views over the staging table."""
     for name, sql in views.MART_SQL.items():
@@ -94,6 +110,7 @@ def run_daily(
     load_report = load_missing(spark, landing, wh.raw_path, years)
     refresh_raw(spark, wh)
     build_staging(spark, wh)
+    build_trip_fact(spark, wh)
     publish_marts(spark, wh)
     return DailyRun(load_report, run_checks(spark, wh))
 

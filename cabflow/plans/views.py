@@ -75,6 +75,17 @@ STAGING_DOCS = (
     },
 )
 
+TRIP_FACT_DOCS = (
+    "Clean trips with pickup date, distance band, day period and day type",
+    {
+        **STAGING_DOCS[1],
+        "pickup_date": "Calendar date of the pickup",
+        "distance_band": "short (<= 1 mile), medium (<= 5), long (<= 10) or very_long",
+        "day_period": "night, morning_rush, daytime, evening_rush or evening",
+        "day_type": "weekend for Saturday and Sunday, else weekday",
+    },
+)
+
 MART_DOCS = {
     "daily_summary": (
         "Trips, mean distance and revenue per pickup date",
@@ -117,4 +128,4 @@ MART_SQL = {
     "zone_analysis": zone_analysis_sql,
 }
 
-__all__ = ["MART_COLUMNS", "MART_DOCS", "MART_SQL", "STAGING_DOCS"]
+__all__ = ["MART_COLUMNS", "MART_DOCS", "MART_SQL", "STAGING_DOCS", "TRIP_FACT_DOCS"]

@@ -81,15 +81,18 @@ def _quote(text: str) -> str:
 def create_layers(spark: SparkSession, wh: Warehouse) -> None:
     """Create the three databases and an empty typed raw table, if absent.
 
-    Existing raw files are kept: the table is registered over them and its
-    partitions recovered.
+    Existing raw files are kept: the external table is registered again over
+    this warehouse's raw folder (dropping an external table's entry leaves
+    its files) and its partitions recovered, so the catalog never points at
+    another warehouse's folder.
     """
     create_raw_table(spark, wh.raw_path, keep_rows=True)
     for db in (wh.raw_db, wh.staging_db, wh.final_db):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION {_quote(wh.db_path(db))}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {wh.raw_table}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.raw_table} ({columns}) USING parquet "
+        f"CREATE TABLE {wh.raw_table} ({columns}) USING parquet "
         f"PARTITIONED BY (file_name) LOCATION {_quote(wh.raw_path)}"
     )
     refresh_raw(spark, wh)

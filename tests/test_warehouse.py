@@ -81,3 +81,19 @@ def test_daily_refresh_twice_adds_nothing(spark):
     assert spark.table(wh.view("daily_summary")).count() == 1
     models = quality.models_from_staging(spark.table(wh.staging_table))
     assert models["zone_analysis"].count() == 1
+
+
+def test_a_second_warehouse_with_the_same_names_uses_its_own_folders(spark):
+    tag = uuid.uuid4().hex[:8]
+    first = Warehouse.at(tempfile.mkdtemp(prefix="cabflow-wh-a-"), f"raw_{tag}", f"st_{tag}", f"fi_{tag}")
+    second = Warehouse.at(tempfile.mkdtemp(prefix="cabflow-wh-b-"), f"raw_{tag}", f"st_{tag}", f"fi_{tag}")
+    landing = tempfile.mkdtemp(prefix="cabflow-landing-test-")
+    # A made-up monthly file.
+    pq.write_table(_trips(3, pa.int32(), pa.int64(), "Airport_fee", True),
+                   os.path.join(landing, NAME.format("2024-01")))
+    run_daily(spark, landing, first, years=(2024,))
+    assert spark.table(first.raw_table).count() == 3
+    create_layers(spark, second)
+    assert spark.table(second.raw_table).count() == 0
+    create_layers(spark, first)
+    assert spark.table(first.raw_table).count() == 3
