@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +137,21 @@ def loaded_files(raw: DataFrame) -> DataFrame:
     return raw.select("file_name").where(F.col("file_name").isNotNull()).distinct()
 
 
+def loaded_file_names(spark: SparkSession, raw_path: str) -> set[str]:
+    """Names of the files with rows in the raw table, from its partition folders.
+
+    The loaders write a ``file_name=<name>`` partition only for files with
+    rows, so the folder listing Spark already keeps answers the question
+    without reading any data file.
+    """
+    names = set()
+    for path in read_raw_table(spark, raw_path).inputFiles():
+        for part in path.split("/"):
+            if part.startswith("file_name="):
+                names.add(unquote(part[len("file_name="):]))
+    return names
+
+
 def missing_files(manifest: DataFrame, loaded: DataFrame) -> DataFrame:
     """Expected files not yet in the raw table (anti join on file_name).
 
@@ -291,7 +307,7 @@ def load_missing(
 ) -> DataFrame:
     """Load only expected files no raw row bears yet; a rerun adds nothing."""
     names = expected_file_names(years)
-    already = {r["file_name"] for r in loaded_files(read_raw_table(spark, raw_path)).collect()}
+    already = loaded_file_names(spark, raw_path)
     return report_frame(spark, load_expected(spark, landing, raw_path, names, skip=already))
 
 

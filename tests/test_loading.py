@@ -127,6 +127,8 @@ def test_load_statuses_and_conforming(spark, folders):
 def test_rerun_adds_nothing_and_retries_the_rest(spark, folders):
     landing, raw = folders
     first = _statuses(ld.load_missing(spark, landing, raw, years=(2022, 2025)))
+    from_rows = {r["file_name"] for r in ld.loaded_files(ld.read_raw_table(spark, raw)).collect()}
+    assert ld.loaded_file_names(spark, raw) == from_rows
     before = ld.read_raw_table(spark, raw).count()
     second = _statuses(ld.load_missing(spark, landing, raw, years=(2022, 2025)))
     assert ld.read_raw_table(spark, raw).count() == before == 10
