@@ -176,7 +176,7 @@ def _plan(df) -> str:
 
 def test_plans(spark):
     folder = data_dir("sf0.001")
-    clean_plan = _plan(jobs.clean_trips(spark, folder))
+    clean_plan = _plan(trips.clean_trips(archive_raw_trips(spark, folder)))
     assert "Exchange" not in clean_plan
     assert "PythonUDF" not in clean_plan and "BatchEvalPython" not in clean_plan
     assert "PushedFilters: [IsNotNull" in clean_plan
