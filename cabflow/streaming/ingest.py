@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BinaryType,
@@ -59,23 +60,38 @@ def start_file_ingest(
     *,
     years: Iterable[int] = LOAD_YEARS,
     trigger: dict | None = None,
+    report_path: str | None = None,
     on_report: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the ingestion stream; every batch loads pending expected files.
 
     Before the stream starts, one reconciliation load runs, so that files
-    replaced while the job was stopped are not missed. ``on_report`` receives
-    each batch's load report (for logging or storing).
+    replaced while the job was stopped are not missed. Each load report
+    (one row per expected file, failures included) is written below
+    ``report_path`` when given, one partition per batch replaced on replay,
+    and passed to ``on_report``.
     """
     years = tuple(years)
     create_raw_table(spark, raw_path, keep_rows=True)
-    load_missing(spark, landing, raw_path, years)
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        report = load_missing(spark, landing, raw_path, years)
+    def keep_report(report: DataFrame, batch_id: int) -> None:
+        if report_path:
+            (
+                report.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(report_path)
+            )
         if on_report is not None:
             on_report(report, batch_id)
 
+    # The reconciliation before the stream starts is recorded as batch -1.
+    keep_report(load_missing(spark, landing, raw_path, years), -1)
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        keep_report(load_missing(spark, landing, raw_path, years), batch_id)
+
     writer = (
         arrivals(spark, landing)
         .writeStream.foreachBatch(load_batch)
@@ -87,10 +103,12 @@ def start_file_ingest(
 
 def ingest_available(
     spark: SparkSession, landing: str, raw_path: str, checkpoint: str,
-    years: Iterable[int] = LOAD_YEARS,
+    years: Iterable[int] = LOAD_YEARS, report_path: str | None = None,
 ) -> None:
     """Process every file that has arrived so far, then stop."""
-    query = start_file_ingest(spark, landing, raw_path, checkpoint, years=years)
+    query = start_file_ingest(
+        spark, landing, raw_path, checkpoint, years=years, report_path=report_path
+    )
     query.awaitTermination()
 
 

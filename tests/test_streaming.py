@@ -78,13 +78,16 @@ def test_ingest_stream_survives_restarts_and_replacements(spark):
         f.write(b"made-up partial upload")
     pq.write_table(_trips(2, pa.int32(), pa.int64(), "Airport_fee", True),
                    os.path.join(landing, NAME.format("2024-02")))
-    ingest.ingest_available(spark, landing, raw, cp, years=(2024,))
+    reports = os.path.join(work, "reports")
+    ingest.ingest_available(spark, landing, raw, cp, years=(2024,), report_path=reports)
     assert read_raw_table(spark, raw).count() == 2
+    first = spark.read.parquet(reports).where(F.col("file_name") == NAME.format("2024-01"))
+    assert {r["status"] for r in first.collect()} == {"failed"}
     pq.write_table(_trips(5, pa.int32(), pa.int64(), "Airport_fee", True),
                    os.path.join(landing, NAME.format("2024-01")))
     pq.write_table(_trips(3, pa.int64(), pa.float64(), "airport_fee", False),
                    os.path.join(landing, NAME.format("2024-03")))
-    ingest.ingest_available(spark, landing, raw, cp, years=(2024,))
+    ingest.ingest_available(spark, landing, raw, cp, years=(2024,), report_path=reports)
     # A restart with nothing new adds nothing.
     ingest.ingest_available(spark, landing, raw, cp, years=(2024,))
     counts = {r["file_name"]: r["count"]
