@@ -13,10 +13,13 @@ def _c(c: Column | str) -> Column:
 def with_share(df: DataFrame, count_col: str, name: str) -> DataFrame:
     """Add ``name`` = 100 * count / sum of all counts.
 
-    The total is a scalar subquery over the same aggregated rows, so the rows
-    stay spread over their partitions; no single-partition window is needed.
+    The total is a window over the aggregated rows, so the input behind them
+    is read once. (A scalar subquery would be pruned to a different plan and
+    scan the input a second time.) The window gathers the aggregated rows in
+    one partition: use it on group counts bounded by a small domain - zones,
+    hours, distance bands, day periods - not on raw rows.
     """
-    total = df.select(F.sum(F.col(count_col))).scalar()
+    total = F.sum(F.col(count_col)).over(Window.partitionBy())
     return df.withColumn(
         name, F.try_divide(F.col(count_col).cast("double") * F.lit(100.0), total.cast("double"))
     )

@@ -36,7 +36,7 @@ def zone_analysis_sql(staging: str) -> str:
     return (
         "SELECT pulocationid, count(1) AS trip_volume, "
         f"{_exact_avg('total_amount')} AS avg_revenue, "
-        f"try_divide(count(1) * 100.0D, CAST((SELECT count(1) FROM {staging}) AS DOUBLE)) "
+        "try_divide(count(1) * 100.0D, CAST(sum(count(1)) OVER () AS DOUBLE)) "
         f"AS popularity_pct FROM {staging} GROUP BY pulocationid"
     )
 

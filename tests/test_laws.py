@@ -189,5 +189,8 @@ def test_plans(spark):
               if "FileScan parquet" in line and "ReadSchema: struct<VendorID" in line
               and "tpep_pickup_datetime" not in line.split("ReadSchema")[1]]
     assert len(narrow) == 2
-    zone_plan = _plan(jobs.zone_analysis(spark, folder))
-    assert "Window" not in zone_plan
+    zone = jobs.zone_analysis(spark, folder)
+    zone.collect()
+    final = _plan(zone).split("== Initial Plan ==")[0]
+    # The share of all trips comes from the aggregated rows: one scan per table.
+    assert final.count("FileScan parquet") == 2
