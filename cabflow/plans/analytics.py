@@ -17,6 +17,7 @@ from cabflow.functions.timeparts import iso_weekday
 from cabflow.operators.aggregates import with_rank_desc, with_share
 from cabflow.operators.profiling import quartiles
 from cabflow.plans.trips import with_categories
+from cabflow.session import materialize
 
 QUARTILES = [0.25, 0.5, 0.75]
 # percentile_approx accuracy: the rank error is at most n / accuracy.
@@ -114,7 +115,8 @@ def weekday_weekend_summary(clean: DataFrame) -> DataFrame:
 
 def hourly_patterns_by_day_type(clean: DataFrame) -> DataFrame:
     """Hour-of-day demand split by weekday and weekend, with trips per day."""
-    per_date = _per_date(clean, "pickup_hour")
+    # Read twice with different columns: materialise it so the trips are read once.
+    per_date = materialize(_per_date(clean, "pickup_hour"))
     hours = per_date.groupBy("day_type", "pickup_hour").agg(
         F.sum("n").alias("nb_trajet"),
         F.sum("s_total").alias("s_total"),
@@ -212,18 +214,25 @@ def zone_hour_heatmap(clean: DataFrame) -> DataFrame:
 def monthly_trend(clean: DataFrame) -> DataFrame:
     """Per pickup month: trips, mean revenue and distance, change on the month before.
 
-    The previous month is found by joining the monthly rows to themselves one
-    calendar month apart, so a gap month gives NULL rather than an older month.
+    The month before is the previous monthly row when it is exactly one
+    calendar month earlier; after a gap month it is NULL. The window runs
+    over the monthly rows, one per month with trips.
     """
     months = clean.groupBy("pickup_year", "pickup_month").agg(
         F.count(F.lit(1)).alias("nb_trajet"),
         exact_avg("total_amount").alias("avg_revenue"),
         exact_avg("trip_distance").alias("avg_trip_distance"),
     )
-    index = F.col("pickup_year") * 12 + F.col("pickup_month") - 1
-    cur = months.withColumn("_m", index)
-    prev = months.select((index + 1).alias("_m"), F.col("nb_trajet").alias("prev_nb_trajet"))
-    return cur.join(prev, "_m", "left").select(
+    index = F.col("pickup_year") * 12 + F.col("pickup_month")
+    order = Window.orderBy("_m")
+    prior = months.withColumn("_m", index).select(
+        "*",
+        F.lag("_m").over(order).alias("_prev_m"),
+        F.lag("nb_trajet").over(order).alias("_prev_n"),
+    )
+    return prior.withColumn(
+        "prev_nb_trajet", F.when(F.col("_prev_m") == F.col("_m") - 1, F.col("_prev_n"))
+    ).select(
         "pickup_year",
         "pickup_month",
         "nb_trajet",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.measures import day_period, exact_sum
 from cabflow.functions.timeparts import date_from_parts, iso_weekday
+from cabflow.session import materialize
 
 HOUR = 3600
 
@@ -102,18 +103,22 @@ def fleet_optimisation(clean: DataFrame) -> DataFrame:
     every date of that weekday in the data, including dates without trips
     from the zone. ``vehicles_needed`` rounds the busy vehicles up.
     """
-    dated = clean.select(
-        "pulocationid",
-        _pickup_date().alias("pickup_date"),
-        "pickup_hour",
-        "trip_duration_min",
-    ).withColumn("weekday", iso_weekday("pickup_date"))
-    slots = dated.groupBy("pulocationid", "weekday", "pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("trip_duration_min").alias("busy_minutes"),
+    # Per zone, date and hour (bounded by zones x calendar hours), read twice
+    # below: materialised so the trips are read once.
+    per_date = materialize(
+        clean.groupBy("pulocationid", _pickup_date().alias("pickup_date"), "pickup_hour")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("trip_duration_min").alias("busy_minutes"),
+        )
+        .withColumn("weekday", iso_weekday("pickup_date"))
+    )
+    slots = per_date.groupBy("pulocationid", "weekday", "pickup_hour").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("busy_minutes").alias("busy_minutes"),
     )
     # At most 7 rows: the number of distinct dates of each weekday.
-    days = dated.groupBy("weekday").agg(F.count_distinct("pickup_date").alias("n_days"))
+    days = per_date.groupBy("weekday").agg(F.count_distinct("pickup_date").alias("n_days"))
     joined = slots.join(F.broadcast(days), "weekday")
     busy = F.col("busy_minutes") / F.lit(60.0) / F.col("n_days")
     return joined.select(
@@ -144,7 +149,7 @@ def demand_forecast(clean: DataFrame, weeks: int = 4, min_share: float = 0.5) ->
     weekday and hour over the last ``weeks`` weeks (hours without trips count
     as zero).
     """
-    counts = hourly_counts(clean)
+    counts = materialize(hourly_counts(clean))
     daily = counts.groupBy("pickup_date").agg(F.sum("nb_trajet").alias("n"))
     anchor = _last_active_date(daily, min_share)
     history = counts.where(

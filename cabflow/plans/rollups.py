@@ -22,6 +22,7 @@ from cabflow.functions.timeparts import date_from_parts
 from cabflow.operators.aggregates import with_share
 from cabflow.operators.checks import run_checks
 from cabflow.plans import quality
+from cabflow.session import materialize
 
 
 def _dec_sum(col: str) -> Column:
@@ -166,10 +167,10 @@ def check_suite_one_pass(clean: DataFrame) -> DataFrame:
 
     One aggregation at the (date, hour, zone) grain carries every figure; the
     three marts are small re-aggregations of it and the row-level check
-    counts are its column sums. Spark reuses the fine aggregate's shuffle
-    output for all four.
+    counts are its column sums. The fine aggregate is materialised once, so
+    the raw trips are read a single time.
     """
-    fine = fine_totals(clean)
+    fine = materialize(fine_totals(clean))
     row_names = [c.name for c in quality.trip_checks() if c.model == quality.STAGING]
     models = {
         quality.STAGING: None,

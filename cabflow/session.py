@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +34,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext's RDD checkpoint folder at the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
+
+    Used for aggregates that several later steps read with different columns:
+    Spark cannot share their shuffle output, so without this each step would
+    read the raw data again. The reliable checkpoint writes below the shared
+    checkpoint folder and survives the loss of executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
