@@ -36,8 +36,14 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published_staging(spark: SparkSession, folder: str) -> Warehouse:
-    """A fresh warehouse below the shared folder with the staging table rebuilt."""
-    wh = Warehouse.at(new_run_dir(spark, "warehouse"))
+    """A fresh warehouse below the shared folder with the staging table rebuilt.
+
+    Its layers get names of their own, so publishing never re-points tables
+    of another warehouse registered in the same session.
+    """
+    root = new_run_dir(spark, "warehouse")
+    tag = root.rsplit("-", 1)[-1]
+    wh = Warehouse.at(root, f"raw_{tag}", f"staging_{tag}", f"final_{tag}")
     create_layers(spark, wh)
     write_table(spark, _clean(spark, folder), wh.staging_table, wh.staging_path,
                 *views.STAGING_DOCS)
@@ -253,7 +259,7 @@ def persist_docs(spark: SparkSession, folder: str) -> DataFrame:
     and return the comments as the catalog holds them.
 
     The warehouse is created in a fresh folder below the shared checkpoint
-    folder, with the default layer names.
+    folder, with layer names of its own.
     """
     wh = _published_staging(spark, folder)
     publish_marts(spark, wh)
