@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, mixing, ngram_join, quality, warc
+from cabflow.llm import contamination, mixing, ngram_join, pii, quality, warc
 from cabflow.session import new_run_dir
 
 
@@ -39,6 +39,17 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and positions of pattern matches, and all spans found."""
+    found = pii.find(_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(kind) for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"),
+    )
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into WARC archives in the shared work folder and read the captures back."""
     path = new_run_dir(spark, "warc")

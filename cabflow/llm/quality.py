@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cabflow.llm import textblocks as tb
 
@@ -147,7 +148,7 @@ def measure(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id"
     symbols = tb.members(*((ord(c), ord(c)) for c in SYMBOLS))
     hashes = _word_hashes(insults or ("",))
     kept = docs.select(*keep, F.col(text).alias("__text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1]] + [f"{m} long" for m in MEASURES])
+    schema = StructType([*kept.schema.fields[:-1], *(StructField(m, LongType()) for m in MEASURES)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,3 +202,10 @@ def ablation(ledger: DataFrame, policies: Sequence[Policy], rules: Sequence[Rule
             F.sum(F.when(failed == F.col("rule_bit"), F.col("n")).otherwise(0)).alias("n_only_this"),
         )
     )
+
+
+def keep_passing(docs: DataFrame, policy: Policy, *, rules: Sequence[Rule] | None = None, text: str = "text") -> DataFrame:
+    """The documents that pass the policy, with all their columns."""
+    rules = rules or default_rules()
+    packed = docs.select(F.struct("*").alias("__row"), F.col(text).alias("text"))
+    return add_failures(measure(packed, keep=["__row"]), rules).where(passes(policy, rules)).select("__row.*")
