@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, mixing, ngram_join, pii, quality, warc
+from cabflow.llm import contamination, mixing, ngram_join, paragraphs, pii, quality, warc
 from cabflow.session import new_run_dir
 
 
@@ -39,6 +39,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that repeat or nearly repeat an earlier one, with the place of the one to keep."""
+    return paragraphs.repeated_paragraphs(_table(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and positions of pattern matches, and all spans found."""
     found = pii.find(_table(spark, folder, "documents"))

@@ -13,7 +13,7 @@ segments of a useful size. A document near the upper end of its band is also loo
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from math import ceil, sqrt
@@ -27,14 +27,17 @@ from cabflow.llm import textblocks as tb
 from cabflow.llm.components import connected_components
 from cabflow.session import ensure_checkpoint_dir
 
+#: Sizes in one band differ by this factor at most, or by the largest between similar sets.
 BAND_WIDTH = 1.25
+#: Bins of the counts that tell most unlike sets apart before their shingles are compared.
+BINS = 64
 #: Segments with up to this many different sets are compared pair by pair, others in blocks.
-FEW = 6
+FEW = 24
 #: Shingles on either side of one block of comparisons.
 BLOCK_SHINGLES = 1 << 17
 #: For the cost of a plan: the chance that unrelated documents with a passage in common agree on a
 #: shingle, and how many documents share such a passage.
-SHARED, SHARING = 0.25, 300
+SHARED, SHARING = 0.25, 100
 
 
 @dataclass(frozen=True)
@@ -58,12 +61,15 @@ class Threshold:
         return (self.whole - self.part) * sizes // (self.whole + self.part)
 
 
-def band_starts(largest: int) -> np.ndarray:
-    """The smallest size of each band, up to the one after ``largest``."""
-    starts = [1]
-    while starts[-1] <= largest:
-        starts.append(max(starts[-1] + 1, int(starts[-1] * BAND_WIDTH)))
-    return np.array([*starts, max(starts[-1] + 1, int(starts[-1] * BAND_WIDTH))])
+def band_starts(largest: int, threshold: Threshold) -> np.ndarray:
+    """The smallest size of each band, up to the one after ``largest``.
+
+    Bands are wide enough that a set is similar to none beyond the next band.
+    """
+    width, starts = max(BAND_WIDTH, threshold.whole / threshold.part), [1]
+    while len(starts) < 3 or starts[-3] <= largest:
+        starts.append(ceil(starts[-1] * width))
+    return np.array(starts)
 
 
 @lru_cache(maxsize=4096)
@@ -135,7 +141,7 @@ def _band_keys(
 
 def lookup_keys(shingles: np.ndarray, rows: np.ndarray, sizes: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which similar sets have at least one in common, and the row of each."""
-    starts = band_starts(int(sizes.max(initial=0)))
+    starts = band_starts(int(sizes.max(initial=0)), threshold)
     own = np.where(sizes > 0, np.searchsorted(starts, sizes, side="right") - 1, -1)
     # The next band's sets can be similar to those at least ``threshold`` times as large as its smallest.
     reaches = (sizes > 0) & (threshold.whole * sizes >= threshold.part * starts[own + 1])
@@ -143,26 +149,39 @@ def lookup_keys(shingles: np.ndarray, rows: np.ndarray, sizes: np.ndarray, thres
     return np.concatenate([k for k, _ in found]), np.concatenate([r for _, r in found])
 
 
-def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+def bin_counts(shingles: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """How many of each row's shingles fall into each bin.
+
+    The counts of two sets differ by no more than the sets do, so a larger difference rules a pair out.
+    """
+    place = rows * BINS + (tb.mixed(~shingles) % np.uint64(BINS)).astype(np.int64)
+    counts = np.bincount(place, minlength=n * BINS).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BINS), pa.array(counts))
+
+
+def lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
     order = np.argsort(rows, kind="stable")
     offsets = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=n)))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[order].view(np.int64)))
 
 
+SIGNED = "n_shingles long, set_id long, keys array<long>, bins array<int>"
+
+
 def signatures(docs: DataFrame, key: str, text: str, size: int, threshold: Threshold) -> DataFrame:
-    """One row per document: key, ``n_shingles``, ``set_id`` and the ``keys`` it is looked up by."""
+    """One row per document: key, ``n_shingles``, ``set_id``, the ``keys`` it is looked up by and its ``bins``."""
     kept = docs.select(key, F.col(text).alias("__text"))
-    schema = f"`{key}` {kept.schema[0].dataType.simpleString()}, n_shingles long, set_id long, keys array<long>"
+    schema = f"`{key}` {kept.schema[0].dataType.simpleString()}, {SIGNED}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in tb.blocks(batch.column(1)):
                 shingles, rows = shingle_sets(data, offsets, size)
                 sizes, ids = set_ids(shingles, rows, high - low)
-                keys = _lists(*lookup_keys(shingles, rows, sizes, threshold), high - low)
+                keys = lists(*lookup_keys(shingles, rows, sizes, threshold), high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), keys],
-                    [key, "n_shingles", "set_id", "keys"],
+                    [batch.column(0).slice(low, high - low), pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), keys, bin_counts(shingles, rows, high - low)],
+                    [key, "n_shingles", "set_id", "keys", "bins"],
                 )
 
     return kept.mapInArrow(run, schema)
@@ -177,7 +196,7 @@ def _sets(docs: DataFrame, text: str, size: int) -> DataFrame:
                 shingles, rows = shingle_sets(data, offsets, size)
                 _, ids = set_ids(shingles, rows, high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids.view(np.int64)), _lists(shingles, rows, high - low)], ["set_id", "shingles"]
+                    [pa.array(ids.view(np.int64)), lists(shingles, rows, high - low)], ["set_id", "shingles"]
                 )
 
     return docs.select(text).mapInArrow(run, "set_id long, shingles array<long>")
@@ -284,24 +303,20 @@ def _links_of_families(families: DataFrame, sets: DataFrame, threshold: Threshol
     return blocks.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def similar_groups(
-    docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, threshold: Threshold = Threshold(80)
-) -> DataFrame:
-    """One row per document: key, ``n_shingles`` and ``component_id``.
+def linked_sets(signed: DataFrame, docs: DataFrame, key: str, build: Callable[[DataFrame], DataFrame], threshold: Threshold) -> DataFrame:
+    """(node, component) of all sets that are similar to another one, over links of any number.
 
-    Words are runs of characters other than ASCII white space, with A-Z in lower case. A document is the
-    set of its distinct runs of ``size`` words; one with fewer words is a single run, one without words
-    (or with a null text) is the empty set and links with nothing. Documents link when their sets are
-    similar; ``component_id`` is the smallest key that can be reached over links, including the own one.
-    Rows that repeat a key stay separate rows. A null key is never the smallest, so a document gets a
-    null component only if no key in its group is known. An empty table gives no rows.
+    ``signed`` has ``SIGNED`` columns and the key of the document each set comes from. Only sets that
+    share a lookup key with another are compared, and ``build`` makes their shingles again from the
+    documents: (``set_id``, ``shingles``).
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    signed = signatures(docs, key, text, size, threshold).checkpoint()
-    shared = shared_keys(signed.where("n_shingles > 0").select(F.explode("keys").alias("key"), "set_id")).checkpoint()
-
+    some = signed.where("n_shingles > 0")
+    shared = shared_keys(some.select(F.explode("keys").alias("key"), "set_id")).checkpoint()
     counts = shared.groupBy("key").agg(F.count("*").alias("sets"), F.min("set_id").alias("first"))
-    few = (
+    known = some.groupBy("set_id").agg(F.min(key).alias("__owner"), F.first("n_shingles").alias("n"), F.first("bins").alias("bins"))
+    known = known.join(shared.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
+
+    pairs = (
         shared.join(counts.where(F.col("sets") <= FEW), "key")
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("set_id")).alias("ids"))
@@ -311,26 +326,51 @@ def similar_groups(
         .select("p.a", "p.b")
         .distinct()
     )
+    differ = F.expr("aggregate(zip_with(x.bins, y.bins, (m, n) -> abs(m - n)), 0, (sum, n) -> sum + n)")
+    pairs = (
+        pairs.join(known.alias("x"), F.col("a") == F.col("x.set_id"))
+        .join(known.alias("y"), F.col("b") == F.col("y.set_id"))
+        .where((threshold.whole + threshold.part) * differ <= (threshold.whole - threshold.part) * (F.col("x.n") + F.col("y.n")))
+        .select("a", "b")
+        .checkpoint()
+    )
     many = shared.join(counts.where(F.col("sets") > FEW), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
     families = connected_components(many).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
-    # Only sets that share a segment are built again, each once, from the first document that has it.
-    owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("__owner"))
-    wanted = shared.select("set_id").distinct().join(owners, "set_id").select("__owner").distinct()
-    texts = docs.select(F.col(key).alias("__key"), text).join(wanted, F.col("__key").eqNullSafe(F.col("__owner")), "left_semi")
-    sets = _sets(texts, text, size).dropDuplicates(["set_id"]).checkpoint()
+    compared = families.select("set_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
+    owners = known.join(compared, "set_id").select("__owner").distinct()
+    texts = docs.join(owners, F.col(key).eqNullSafe(F.col("__owner")), "left_semi")
+    sets = build(texts).join(compared, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
 
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     union = F.size("x.shingles") + F.size("y.shingles") - common
     linked = (
-        few.join(sets.alias("x"), F.col("a") == F.col("x.set_id"))
+        pairs.join(sets.alias("x"), F.col("a") == F.col("x.set_id"))
         .join(sets.alias("y"), F.col("b") == F.col("y.set_id"))
         .where(threshold.whole * common >= threshold.part * union)
         .select("a", "b")
     )
-    groups = connected_components(linked.unionByName(_links_of_families(families, sets, threshold)))
+    return connected_components(linked.unionByName(_links_of_families(families, sets, threshold)))
+
 
-    # The smallest key of each group, counted over sets first so that copies never meet in one task.
+def similar_groups(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, threshold: Threshold = Threshold(80)
+) -> DataFrame:
+    """One row per document: key, ``n_shingles`` and ``component_id``.
+
+    Words are runs of characters other than ASCII white space, with A-Z in lower case. A document is the
+    set of its distinct runs of ``size`` words; one with fewer words is a single run, one without words
+    (or with a null text) is the empty set and links with nothing. Documents link when their sets are
+    similar; ``component_id`` is the smallest key that can be reached over links, including the own one.
+    Rows that repeat a key stay separate rows. A null key is never the smallest, so a document gets a
+    null component only if no key in its group is known. An empty table gives no rows.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    signed = signatures(docs, key, text, size, threshold).checkpoint()
+    groups = linked_sets(signed, docs.select(key, text), key, lambda texts: _sets(texts, text, size), threshold)
+
+    # The smallest key of each group, found over sets first so that copies never meet in one task.
+    owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("__owner"))
     placed = owners.join(groups, owners["set_id"] == groups["node"], "left").select(
         "set_id", "__owner", F.coalesce("component", "set_id").alias("group")
     )
