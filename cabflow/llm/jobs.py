@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, mixing, ngram_join, paragraphs, pii, quality, warc
+from cabflow.llm import contamination, mixing, ngram_join, pages, paragraphs, pii, quality, warc
 from cabflow.session import new_run_dir
 
 
@@ -44,6 +44,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return paragraphs.repeated_paragraphs(_table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return pages.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and positions of pattern matches, and all spans found."""
     found = pii.find(_table(spark, folder, "documents"))
