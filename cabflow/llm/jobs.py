@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, mixing, ngram_join, pages, paragraphs, pii, quality, warc
+from cabflow.llm import contamination, lm, mixing, ngram_join, pages, paragraphs, pii, quality, warc
 from cabflow.session import new_run_dir
 
 
@@ -60,6 +60,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under models that learn from six sevenths of the documents."""
+    return lm.score_texts(_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into WARC archives in the shared work folder and read the captures back."""
     path = new_run_dir(spark, "warc")
