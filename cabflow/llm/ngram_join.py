@@ -31,7 +31,7 @@ from cabflow.session import ensure_checkpoint_dir
 BAND_WIDTH = 1.25
 #: Bins of the counts that tell most unlike sets apart before their shingles are compared.
 BINS = 64
-#: Segments with up to this many different sets are compared pair by pair, others in blocks.
+#: Of keys with up to this many different sets, unlike pairs are ruled out one by one.
 FEW = 24
 #: Shingles on either side of one block of comparisons.
 BLOCK_SHINGLES = 1 << 17
@@ -277,13 +277,13 @@ def linked_in_block(sides: np.ndarray, sizes: np.ndarray, shingles: np.ndarray,
     return forest
 
 
-def _links_of_families(families: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Links within large families of sets that share segments, found block by block.
+def _links_of_families(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links within families of sets (``set_id``, ``shingles``, ``family``), found block by block.
 
     A family is dealt into chunks of bounded size. Each pair of chunks is one block, so a family of any
     size spreads over many tasks.
     """
-    members = families.join(sets, "set_id").withColumn("n", F.size("shingles"))
+    members = sets.withColumn("n", F.size("shingles"))
     chunks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("chunks"))
     blocks = (
         members.join(chunks, "family")
@@ -332,25 +332,16 @@ def linked_sets(signed: DataFrame, docs: DataFrame, key: str, build: Callable[[D
         .join(known.alias("y"), F.col("b") == F.col("y.set_id"))
         .where((threshold.whole + threshold.part) * differ <= (threshold.whole - threshold.part) * (F.col("x.n") + F.col("y.n")))
         .select("a", "b")
-        .checkpoint()
     )
-    many = shared.join(counts.where(F.col("sets") > FEW), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
-    families = connected_components(many).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    many = shared.join(counts.where(F.col("sets") > FEW), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    # Sets that may be similar form families, which are compared in blocks: so each set is sent once to
+    # a block and not once for every pair that it is in.
+    families = connected_components(pairs.union(many)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
-    compared = families.select("set_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    owners = known.join(compared, "set_id").select("__owner").distinct()
+    owners = known.join(families, "set_id").select("__owner").distinct()
     texts = docs.join(owners, F.col(key).eqNullSafe(F.col("__owner")), "left_semi")
-    sets = build(texts).join(compared, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
-
-    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    union = F.size("x.shingles") + F.size("y.shingles") - common
-    linked = (
-        pairs.join(sets.alias("x"), F.col("a") == F.col("x.set_id"))
-        .join(sets.alias("y"), F.col("b") == F.col("y.set_id"))
-        .where(threshold.whole * common >= threshold.part * union)
-        .select("a", "b")
-    )
-    return connected_components(linked.unionByName(_links_of_families(families, sets, threshold)))
+    sets = build(texts).join(families, "set_id").dropDuplicates(["set_id"]).checkpoint()
+    return connected_components(_links_of_families(sets, threshold))
 
 
 def similar_groups(
