@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, lm, mixing, ngram_join, pages, paragraphs, pii, quality, warc
+from cabflow.llm import contamination, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
 from cabflow.session import new_run_dir
 
 
@@ -39,6 +39,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have."""
+    return suffixes.without_repeats(_table(spark, folder, "documents"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs that repeat or nearly repeat an earlier one, with the place of the one to keep."""
     return paragraphs.repeated_paragraphs(_table(spark, folder, "documents"))
