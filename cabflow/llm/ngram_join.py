@@ -303,15 +303,16 @@ def _links_of_families(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return blocks.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def linked_sets(signed: DataFrame, docs: DataFrame, key: str, build: Callable[[DataFrame], DataFrame], threshold: Threshold) -> DataFrame:
+def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, key: str, build: Callable[[DataFrame], DataFrame], threshold: Threshold) -> DataFrame:
     """(node, component) of all sets that are similar to another one, over links of any number.
 
-    ``signed`` has ``SIGNED`` columns and the key of the document each set comes from. Only sets that
+    ``keyed`` has each set's lookup ``keys``; ``signed`` has its size, bins and the key of the document it comes
+    from. The keys are far larger than the rest, so they are dealt out once and never stored. Only sets that
     share a lookup key with another are compared, and ``build`` makes their shingles again from the
     documents: (``set_id``, ``shingles``).
     """
     some = signed.where("n_shingles > 0")
-    shared = shared_keys(some.select(F.explode("keys").alias("key"), "set_id")).checkpoint()
+    shared = shared_keys(keyed.where("n_shingles > 0").select(F.explode("keys").alias("key"), "set_id")).checkpoint()
     counts = shared.groupBy("key").agg(F.count("*").alias("sets"), F.min("set_id").alias("first"))
     known = some.groupBy("set_id").agg(F.min(key).alias("__owner"), F.first("n_shingles").alias("n"), F.first("bins").alias("bins"))
     known = known.join(shared.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
@@ -357,8 +358,9 @@ def similar_groups(
     null component only if no key in its group is known. An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    signed = signatures(docs, key, text, size, threshold).checkpoint()
-    groups = linked_sets(signed, docs.select(key, text), key, lambda texts: _sets(texts, text, size), threshold)
+    keyed = signatures(docs, key, text, size, threshold)
+    signed = keyed.drop("keys").checkpoint()
+    groups = linked_sets(keyed, signed, docs.select(key, text), key, lambda texts: _sets(texts, text, size), threshold)
 
     # The smallest key of each group, found over sets first so that copies never meet in one task.
     owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("__owner"))

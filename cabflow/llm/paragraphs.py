@@ -106,7 +106,7 @@ def repeated_paragraphs(
     signed = kept.mapInArrow(sign, schema).checkpoint()
     # Copies of a paragraph are one set, so a common line is signed often but looked up once.
     one = signed.groupBy("set_id").agg(*(F.first(c).alias(c) for c in (key, "n_shingles", "keys", "bins")))
-    groups = join.linked_sets(one, kept, key, lambda texts: texts.mapInArrow(build, "set_id long, shingles array<long>"), threshold)
+    groups = join.linked_sets(one, one.drop("keys"), kept, key, lambda texts: texts.mapInArrow(build, "set_id long, shingles array<long>"), threshold)
     places = signed.select("set_id", F.struct(F.col(key).alias("key"), "paragraph").alias("place"))
     first = places.groupBy("set_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     first = first.join(groups, first["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_id"))
