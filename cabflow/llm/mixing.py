@@ -136,10 +136,11 @@ def mix(
     )
     return (
         placed.join(F.broadcast(plan) if sources <= BROADCAST_SOURCES else plan, "__source")
-        .withColumn("__phase", F.expr("coalesce(get(filter(__phases, p -> mix_offset < p.stop), 0), element_at(__phases, -1))"))
+        .withColumn("__phase", F.expr("coalesce(get(filter(__phases, p -> mix_offset + 0.5D < p.stop), 0), element_at(__phases, -1))"))
+        # The middle of the row's first unit, which no rounding moves into another block.
         .withColumn(
             "__at",
-            F.expr("least(greatest((mix_offset - __phase.first) / (__phase.stop - __phase.first), 0D), 1 - 1e-12D) * __phase.periods"),
+            F.expr("least(greatest((mix_offset + 0.5D - __phase.first) / (__phase.stop - __phase.first), 0D), 1 - 1e-12D) * __phase.periods"),
         )
         .withColumns({
             "mix_phase": F.col("__phase.phase"),
