@@ -37,20 +37,18 @@ def _window_start(date_col: str, hour_col: str):
     )
 
 
-def traffic_anomaly_alerts(clean: DataFrame, threshold: float = 3.0, min_slots: int = 4) -> DataFrame:
+def traffic_anomaly_alerts(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Hours whose trip count is far from the usual count of that weekday-hour.
 
     The baseline of a weekday-hour slot is the mean and standard deviation of
     the hourly counts of every date with trips in that slot. An hour is an
-    alert when its z-score is at least ``threshold`` in absolute value and the
-    slot has at least ``min_slots`` observations. Hours without any trip have
-    no row and so are not judged.
+    alert when its z-score is at least ``threshold`` in absolute value. Hours
+    without any trip have no row and so are not judged.
     """
     counts = hourly_counts(clean)
     baseline = counts.groupBy("weekday", "pickup_hour").agg(
         F.avg("nb_trajet").alias("expected_trips"),
         F.stddev_samp("nb_trajet").alias("stddev_trips"),
-        F.count(F.lit(1)).alias("slot_days"),
     )
     # At most 7 x 24 rows: a broadcast bounded by the weekday-hour domain.
     scored = counts.join(F.broadcast(baseline), ["weekday", "pickup_hour"]).withColumn(
@@ -58,7 +56,7 @@ def traffic_anomaly_alerts(clean: DataFrame, threshold: float = 3.0, min_slots:
         F.try_divide(F.col("nb_trajet") - F.col("expected_trips"), F.col("stddev_trips")),
     )
     return scored.where(
-        (F.col("slot_days") >= min_slots) & (F.abs(F.col("z_score")) >= threshold)
+        F.abs(F.col("z_score")) >= threshold
     ).select(
         _window_start("pickup_date", "pickup_hour").alias("window_start"),
         "weekday",

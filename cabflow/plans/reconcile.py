@@ -23,15 +23,18 @@ def out_of_period_pickups(raw: DataFrame) -> DataFrame:
     """Per file: pickups before the month its name covers, and after it.
 
     Counts are taken per file in one aggregation; the month bounds come from
-    the file name, so the comparison is a narrow per-row expression.
+    the file name, so the comparison is a narrow per-row expression. A name
+    whose month isn't one of 1 to 12 has no bounds, so both counts are 0.
     """
     pickup = F.col("tpep_pickup_datetime")
-    start = month_start("file_year", "file_month")
-    nxt = F.add_months(F.make_date("file_year", "file_month", F.lit(1)), 1)
+    start = month_start("file_year", "month")
+    nxt = F.add_months(F.make_date("file_year", "month", F.lit(1)), 1)
     next_start = F.make_timestamp_ntz(
         F.year(nxt), F.month(nxt), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
-    dated = with_file_period(raw.select("file_name", "tpep_pickup_datetime"))
+    dated = with_file_period(raw.select("file_name", "tpep_pickup_datetime")).withColumn(
+        "month", F.when(F.col("file_month").between(1, 12), F.col("file_month"))
+    )
     return dated.groupBy("file_name", "file_year", "file_month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(pickup < start).alias("n_before"),

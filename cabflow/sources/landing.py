@@ -84,7 +84,7 @@ def with_file_period(df: DataFrame, col: str = "file_name") -> DataFrame:
     Surrounding white space is ignored; any other deviation from the name
     pattern (case, prefix, suffix) gives NULL for both.
     """
-    name = F.trim(F.col(col))
+    name = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
     matches = name.rlike(FILE_PATTERN)
     year = F.regexp_extract(name, FILE_PATTERN, 1)
     month = F.regexp_extract(name, FILE_PATTERN, 2)
@@ -174,8 +174,7 @@ def _first_line(e: BaseException) -> str:
         text = str(cause.getMessage() or cause.toString())
     if not text:
         text = str(e)
-    lines = text.strip().splitlines()
-    return (lines[0] if lines else type(e).__name__)[:500]
+    return text.strip() or type(e).__name__
 
 
 def _write_partitions(df: DataFrame, raw_path: str) -> None:
