@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from cabflow.llm import neural
 from cabflow.llm import textblocks as tb
-from cabflow.session import ensure_checkpoint_dir
+from cabflow.llm.steps import stored
 
 CONTEXT, OVERLAP = 32, 8
 #: Words with at least this share of all tokens are sent to every task, so there are at most 1 / share.
@@ -182,11 +182,10 @@ def score_texts(
     in a fixed pseudo-random order; the counts cover all of them. Null and empty texts are a single end.
     ``tokenizer`` is the path of a byte-level vocabulary on the calling machine.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         vocabulary = file.read()
     learned = docs.where(F.coalesce(trains, F.lit(False)))
-    counts = word_counts(learned, text).checkpoint()
+    counts = stored(word_counts(learned, text))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     table = counts.where(F.col("n") >= max(2, total * FREQUENT)).toArrow()
     order = np.argsort(known := table["word"].to_numpy().view(np.uint64))
@@ -226,7 +225,7 @@ def score_texts(
                 columns = [pa.array(counts + 1), pa.array(np.bincount(rows[found], minlength=high - low)), pa.array(gain), pa.array(scores), rare]
                 yield pa.RecordBatch.from_arrays([x.slice(low, high - low) for x in batch.columns[:2]] + columns, schema.names)
 
-    scored = kept.mapInArrow(run, schema).withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    scored = stored(kept.mapInArrow(run, schema).withColumn("__row", F.monotonically_increasing_id()))
     # A word that no training document has adds nothing, so only matches are needed.
     rare = (
         scored.select("__row", F.explode("rare").alias("word"))

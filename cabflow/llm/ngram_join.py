@@ -22,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabflow.llm import textblocks as tb
 from cabflow.llm.components import connected_components
-from cabflow.session import ensure_checkpoint_dir
+from cabflow.llm.steps import stored
 
 #: Sizes in one band differ by this factor at most, or by the largest between similar sets.
 BAND_WIDTH = 1.25
@@ -168,38 +169,55 @@ def lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
 SIGNED = "n_shingles long, set_id long, keys array<long>, bins array<int>"
 
 
+def with_origin(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Key, ``origin`` and text. The origin tells rows apart, those without a key too, but not repeated rows."""
+    return docs.select(key, F.xxhash64(key, text).alias("origin"), text)
+
+
 def signatures(docs: DataFrame, key: str, text: str, size: int, threshold: Threshold) -> DataFrame:
-    """One row per document: key, ``n_shingles``, ``set_id``, the ``keys`` it is looked up by and its ``bins``."""
-    kept = docs.select(key, F.col(text).alias("__text"))
-    schema = f"`{key}` {kept.schema[0].dataType.simpleString()}, {SIGNED}"
+    """One row per document: key, ``origin``, ``n_shingles``, ``set_id``, the ``keys`` it is looked up by and its ``bins``."""
+    kept = with_origin(docs, key, text)
+    schema = T.StructType([*kept.schema.fields[:2], *T.StructType.fromDDL(SIGNED).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in tb.blocks(batch.column(1)):
+            for low, high, data, offsets in tb.blocks(batch.column(2)):
                 shingles, rows = shingle_sets(data, offsets, size)
                 sizes, ids = set_ids(shingles, rows, high - low)
                 keys = lists(*lookup_keys(shingles, rows, sizes, threshold), high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), keys, bin_counts(shingles, rows, high - low)],
-                    [key, "n_shingles", "set_id", "keys", "bins"],
+                    [*(x.slice(low, high - low) for x in batch.columns[:2]), pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), keys, bin_counts(shingles, rows, high - low)],
+                    schema.names,
                 )
 
     return kept.mapInArrow(run, schema)
 
 
-def _sets(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """(set_id, shingles) of each text."""
+def set_arrays(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The id of each text's set, all shingles, and the set that each shingle belongs to."""
+    shingles, rows = shingle_sets(data, offsets, size)
+    return set_ids(shingles, rows, len(offsets) - 1)[1], shingles, rows
+
+
+def _wanted_sets(texts: DataFrame, build: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
+    """The sets listed in ``wanted`` with their shingles, made again from the texts beside them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in tb.blocks(batch.column(0)):
-                shingles, rows = shingle_sets(data, offsets, size)
-                _, ids = set_ids(shingles, rows, high - low)
+                ids, family, chunks = batch.column(1).slice(low, high - low).flatten().flatten()
+                found, shingles, rows = build(data, offsets)
+                both, here, listed = np.intersect1d(found.view(np.int64), ids.to_numpy(), return_indices=True)
+                number = np.full(len(found), -1)
+                number[here] = np.arange(len(here))
+                rows = number[rows]
+                kept = rows >= 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids.view(np.int64)), lists(shingles, rows, high - low)], ["set_id", "shingles"]
+                    [pa.array(both), family.take(pa.array(listed)), chunks.take(pa.array(listed)), lists(shingles[kept], rows[kept], len(here))],
+                    ["set_id", "family", "chunks", "shingles"],
                 )
 
-    return docs.select(text).mapInArrow(run, "set_id long, shingles array<long>")
+    return texts.mapInArrow(run, "set_id long, family long, chunks int, shingles array<long>")
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
@@ -278,16 +296,13 @@ def linked_in_block(sides: np.ndarray, sizes: np.ndarray, shingles: np.ndarray,
 
 
 def _links_of_families(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Links within families of sets (``set_id``, ``shingles``, ``family``), found block by block.
+    """Links within families of sets (``set_id``, ``family``, ``chunks``, ``shingles``), found block by block.
 
     A family is dealt into chunks of bounded size. Each pair of chunks is one block, so a family of any
     size spreads over many tasks.
     """
-    members = sets.withColumn("n", F.size("shingles"))
-    chunks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("chunks"))
     blocks = (
-        members.join(chunks, "family")
-        .withColumn("own", F.expr("int(pmod(xxhash64(set_id), chunks))"))
+        sets.withColumn("own", F.expr("int(pmod(xxhash64(set_id), chunks))"))
         .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
         .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "shingles")
     )
@@ -303,19 +318,20 @@ def _links_of_families(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return blocks.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, key: str, build: Callable[[DataFrame], DataFrame], threshold: Threshold) -> DataFrame:
+def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, text: str, build: Callable[..., tuple[np.ndarray, ...]], threshold: Threshold) -> DataFrame:
     """(node, component) of all sets that are similar to another one, over links of any number.
 
-    ``keyed`` has each set's lookup ``keys``; ``signed`` has its size, bins and the key of the document it comes
-    from. The keys are far larger than the rest, so they are dealt out once and never stored. Only sets that
-    share a lookup key with another are compared, and ``build`` makes their shingles again from the
-    documents: (``set_id``, ``shingles``).
+    ``keyed`` has each set's lookup ``keys``; ``signed`` has its size, bins and ``origin``, the row of ``docs`` it
+    comes from. The keys are far larger than the rest, so they are dealt out once and never stored. Only
+    sets that may be similar to another are compared: ``build`` makes their shingles again from the texts,
+    as ``set_arrays`` does, and they go straight to the blocks where they are needed.
     """
     some = signed.where("n_shingles > 0")
-    shared = shared_keys(keyed.where("n_shingles > 0").select(F.explode("keys").alias("key"), "set_id")).checkpoint()
+    shared = shared_keys(keyed.where("n_shingles > 0").select(F.explode("keys").alias("key"), "set_id"))
+    shared = stored(shared)
     counts = shared.groupBy("key").agg(F.count("*").alias("sets"), F.min("set_id").alias("first"))
-    known = some.groupBy("set_id").agg(F.min(key).alias("__owner"), F.first("n_shingles").alias("n"), F.first("bins").alias("bins"))
-    known = known.join(shared.select("set_id").distinct(), "set_id", "left_semi").checkpoint()
+    known = some.groupBy("set_id").agg(F.min("origin").alias("origin"), F.first("n_shingles").alias("n"), F.first("bins").alias("bins"))
+    known = stored(known.join(shared.select("set_id").distinct(), "set_id", "left_semi"))
 
     pairs = (
         shared.join(counts.where(F.col("sets") <= FEW), "key")
@@ -339,10 +355,11 @@ def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, key: str,
     # a block and not once for every pair that it is in.
     families = connected_components(pairs.union(many)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
-    owners = known.join(families, "set_id").select("__owner").distinct()
-    texts = docs.join(owners, F.col(key).eqNullSafe(F.col("__owner")), "left_semi")
-    sets = build(texts).join(families, "set_id").dropDuplicates(["set_id"]).checkpoint()
-    return connected_components(_links_of_families(sets, threshold))
+    members = stored(known.select("set_id", "origin", "n").join(families, "set_id"))
+    chunks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("chunks"))
+    wanted = members.join(chunks, "family").groupBy("origin").agg(F.collect_list(F.struct("set_id", "family", "chunks")).alias("wanted"))
+    texts = docs.join(wanted, "origin").dropDuplicates(["origin"]).select(text, "wanted")
+    return connected_components(_links_of_families(_wanted_sets(texts, build), threshold))
 
 
 def similar_groups(
@@ -357,10 +374,9 @@ def similar_groups(
     Rows that repeat a key stay separate rows. A null key is never the smallest, so a document gets a
     null component only if no key in its group is known. An empty table gives no rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     keyed = signatures(docs, key, text, size, threshold)
-    signed = keyed.drop("keys").checkpoint()
-    groups = linked_sets(keyed, signed, docs.select(key, text), key, lambda texts: _sets(texts, text, size), threshold)
+    signed = stored(keyed.drop("keys"))
+    groups = linked_sets(keyed, signed, with_origin(docs, key, text), text, lambda data, offsets: set_arrays(data, offsets, size), threshold)
 
     # The smallest key of each group, found over sets first so that copies never meet in one task.
     owners = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("__owner"))

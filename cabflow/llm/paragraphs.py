@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cabflow.llm import ngram_join as join
 from cabflow.llm import textblocks as tb
-from cabflow.session import ensure_checkpoint_dir
+from cabflow.llm.steps import stored
 
 
 def bands_for(threshold: join.Threshold, rows: int, recall: float) -> int:
@@ -79,34 +79,30 @@ def repeated_paragraphs(
     component with the smallest key and line number. Repeats within a document count as well. A null key
     comes first. Null and empty texts have no paragraphs.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     bands = bands_for(threshold, band_rows, recall)
-    kept = docs.select(key, text)
-    schema = T.StructType([kept.schema[0], T.StructField("paragraph", T.LongType()), *T.StructType.fromDDL(join.SIGNED).fields])
+    kept = join.with_origin(docs, key, text)
+    schema = T.StructType([*kept.schema.fields[:2], T.StructField("paragraph", T.LongType()), *T.StructType.fromDDL(join.SIGNED).fields])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in tb.blocks(batch.column(1)):
+            for low, high, data, offsets in tb.blocks(batch.column(2)):
                 shingles, at, rows, lines = paragraph_sets(data, offsets, size, least_words)
                 sizes, ids = join.set_ids(shingles, at, len(rows))
                 keys = minhash_keys(shingles, at, len(rows), bands, band_rows)
                 listed = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * bands), pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows + low)), pa.array(lines), pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), listed, join.bin_counts(shingles, at, len(rows))],
+                    [*(x.take(pa.array(rows + low)) for x in batch.columns[:2]), pa.array(lines), pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), listed, join.bin_counts(shingles, at, len(rows))],
                     schema.names,
                 )
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in tb.blocks(batch.column(1)):
-                shingles, at, rows, _ = paragraph_sets(data, offsets, size, least_words)
-                _, ids = join.set_ids(shingles, at, len(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), join.lists(shingles, at, len(rows))], ["set_id", "shingles"])
+    def build(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        shingles, at, rows, _ = paragraph_sets(data, offsets, size, least_words)
+        return join.set_ids(shingles, at, len(rows))[1], shingles, at
 
-    signed = kept.mapInArrow(sign, schema).checkpoint()
+    signed = stored(kept.mapInArrow(sign, schema))
     # Copies of a paragraph are one set, so a common line is signed often but looked up once.
-    one = signed.groupBy("set_id").agg(*(F.first(c).alias(c) for c in (key, "n_shingles", "keys", "bins")))
-    groups = join.linked_sets(one, one.drop("keys"), kept, key, lambda texts: texts.mapInArrow(build, "set_id long, shingles array<long>"), threshold)
+    one = signed.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("origin", "n_shingles", "keys", "bins")))
+    groups = join.linked_sets(one, one.drop("keys"), kept, text, build, threshold)
     places = signed.select("set_id", F.struct(F.col(key).alias("key"), "paragraph").alias("place"))
     first = places.groupBy("set_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     first = first.join(groups, first["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_id"))
