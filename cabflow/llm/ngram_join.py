@@ -31,9 +31,10 @@ from cabflow.llm.steps import stored
 #: Sizes in one band differ by this factor at most, or by the largest between similar sets.
 BAND_WIDTH = 1.25
 #: Bins of the counts that tell most unlike sets apart before their shingles are compared.
-BINS = 64
-#: Of keys with up to this many different sets, unlike pairs are ruled out one by one.
-FEW = 24
+BINS = 256
+#: Sets that share a key are told apart pair by pair up to the first number, group by group up to the
+#: second. Beyond it they form one family at once, whose sets are all compared in blocks.
+FEW, MANY = 7, 1 << 14
 #: Shingles on either side of one block of comparisons.
 BLOCK_SHINGLES = 1 << 17
 #: For the cost of a plan: the chance that unrelated documents with a passage in common agree on a
@@ -154,9 +155,10 @@ def bin_counts(shingles: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
     """How many of each row's shingles fall into each bin.
 
     The counts of two sets differ by no more than the sets do, so a larger difference rules a pair out.
+    Counts end at 127, which can only make a difference smaller.
     """
     place = rows * BINS + (tb.mixed(~shingles) % np.uint64(BINS)).astype(np.int64)
-    counts = np.bincount(place, minlength=n * BINS).astype(np.int32)
+    counts = np.minimum(np.bincount(place, minlength=n * BINS), 127).astype(np.int8)
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BINS), pa.array(counts))
 
 
@@ -166,7 +168,7 @@ def lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[order].view(np.int64)))
 
 
-SIGNED = "n_shingles long, set_id long, keys array<long>, bins array<int>"
+SIGNED = "n_shingles long, set_id long, keys array<long>, bins array<tinyint>"
 
 
 def with_origin(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -247,6 +249,22 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(run, "key long, set_id long")
 
 
+def alike_in_group(bins: np.ndarray, sizes: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
+    """A spanning forest of the sets that may be similar by their bins."""
+    forest, left, stack = [], np.arange(len(sizes)), []
+    while len(left):
+        if not stack:
+            stack, left = [int(left[0])], left[1:]
+        at = stack.pop()
+        differ = np.abs(bins[left] - bins[at]).sum(axis=1, dtype=np.int64)
+        near = (threshold.whole + threshold.part) * differ <= (threshold.whole - threshold.part) * (sizes[left] + sizes[at])
+        found = left[near].tolist()
+        forest += [(at, x) for x in found]
+        stack += found
+        left = left[~near]
+    return forest
+
+
 def linked_in_block(sides: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
     """A spanning forest of the links among the sets of a block.
 
@@ -329,7 +347,11 @@ def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, text: str,
     some = signed.where("n_shingles > 0")
     shared = shared_keys(keyed.where("n_shingles > 0").select(F.explode("keys").alias("key"), "set_id"))
     shared = stored(shared)
-    counts = shared.groupBy("key").agg(F.count("*").alias("sets"), F.min("set_id").alias("first"))
+    counts = shared.groupBy("key").agg(
+        F.count("*").alias("sets"), F.min("set_id").alias("first"), *(F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"mark{i}") for i in (0, 1))
+    )
+    # Copies with small changes share most of their keys: of keys with the same sets one is enough.
+    counts = stored(counts.groupBy("sets", "first", "mark0", "mark1").agg(F.min("key").alias("key")))
     known = some.groupBy("set_id").agg(F.min("origin").alias("origin"), F.first("n_shingles").alias("n"), F.first("bins").alias("bins"))
     known = stored(known.join(shared.select("set_id").distinct(), "set_id", "left_semi"))
 
@@ -350,7 +372,16 @@ def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, text: str,
         .where((threshold.whole + threshold.part) * differ <= (threshold.whole - threshold.part) * (F.col("x.n") + F.col("y.n")))
         .select("a", "b")
     )
-    many = shared.join(counts.where(F.col("sets") > FEW), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    groups = shared.join(counts.where(F.col("sets").between(FEW + 1, MANY)).select("key"), "key").join(known.select("set_id", "n", "bins"), "set_id")
+
+    def alike(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, bins = table["set_id"].to_numpy(), table["bins"].combine_chunks().flatten().to_numpy().reshape(-1, BINS)
+        forest = np.array(alike_in_group(bins, table["n"].to_numpy(), threshold), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[forest[:, 0]], "b": ids[forest[:, 1]]})
+
+    pairs = pairs.union(groups.groupBy("key").applyInArrow(alike, "a long, b long"))
+    many = shared.join(counts.where(F.col("sets") > MANY), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
     # Sets that may be similar form families, which are compared in blocks: so each set is sent once to
     # a block and not once for every pair that it is in.
     families = connected_components(pairs.union(many)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
