@@ -6,9 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Sums of DOUBLE columns are taken in this exact decimal type and cast back.
-# Decimal addition is associative, so a sum or mean does not change with the
-# number or order of partitions, which plain double addition does not promise.
+# Partial sums elsewhere are kept in this exact decimal type.
 EXACT_SUM_TYPE = DecimalType(38, 12)
 
 
@@ -16,18 +14,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a DOUBLE column computed exactly, returned as DOUBLE."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+def exact_sum_sql(col: str) -> str:
+    """SQL for the sum of a numeric column that no partitioning changes, as DOUBLE.
 
+    Values are split into whole part, millionths and the six digits after them. Each part is summed as
+    BIGINT, which is exact and far cheaper than a decimal sum. Values from 1e12 on, infinite ones among
+    them, are summed as they are and added. NULL when there are no values.
+    """
+    x = f"CAST({col} AS DOUBLE)"
+    small = f"IF(abs({x}) < 1e12D, {x}, NULL)"
+    millionths = f"(({small} - floor({small})) * 1e6D)"
+    parts = (
+        f"CAST(sum(floor({small})) AS DECIMAL(20,0)) + CAST(sum(floor({millionths})) AS DECIMAL(20,0)) * 0.000001BD"
+        f" + CAST(sum(CAST(rint(({millionths} - floor({millionths})) * 1e6D) AS BIGINT)) AS DECIMAL(20,0)) * 0.000000000001BD"
+    )
+    total, large = f"CAST({parts} AS DOUBLE)", f"sum(IF(abs({x}) < 1e12D, NULL, {x}))"
+    return f"coalesce({total} + {large}, {total}, {large})"
 
-def exact_avg(c: Column | str) -> Column:
-    """Mean of the non-NULL values of a DOUBLE column, summed exactly.
 
-    NULL when there are no values.
-    """
-    x = _col(c)
-    return (F.sum(x.cast(EXACT_SUM_TYPE)).cast("double") / F.count(x)).cast("double")
+def exact_avg_sql(col: str) -> str:
+    """SQL for the mean of the non-NULL values, summed as in ``exact_sum_sql``. NULL when there are none."""
+    return f"try_divide({exact_sum_sql(col)}, CAST(count({col}) AS DOUBLE))"
+
+
+def exact_sum(col: str) -> Column:
+    """Sum of a numeric column as DOUBLE, the same for every partitioning."""
+    return F.expr(exact_sum_sql(col))
+
+
+def exact_avg(col: str) -> Column:
+    """Mean of the non-NULL values of a numeric column, the same for every partitioning."""
+    return F.expr(exact_avg_sql(col))
 
 
 def speed_mph(distance: Column | str, minutes: Column | str) -> Column:

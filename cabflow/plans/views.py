@@ -1,41 +1,35 @@
 """The three marts as catalog views over the staging table, with their docs.
 
 The view text states the same aggregations as :mod:`cabflow.plans.marts`
-(exact decimal sums, mean = sum / non-NULL count) in Spark SQL, because a
+(exact sums, mean = sum / non-NULL count) in Spark SQL, because a
 catalog view is stored as SQL text; tests check that both give the same rows.
 """
 
 from __future__ import annotations
 
-
-def _exact_sum(col: str) -> str:
-    return f"CAST(sum(CAST({col} AS DECIMAL(38,12))) AS DOUBLE)"
-
-
-def _exact_avg(col: str) -> str:
-    return f"try_divide({_exact_sum(col)}, CAST(count({col}) AS DOUBLE))"
+from cabflow.functions.measures import exact_avg_sql, exact_sum_sql
 
 
 def daily_summary_sql(staging: str) -> str:
     return (
         "SELECT make_date(pickup_year, pickup_month, pickup_day) AS pickup_date, "
-        f"count(1) AS nb_trajet, {_exact_avg('trip_distance')} AS avg_trip_distance, "
-        f"{_exact_sum('total_amount')} AS total_revenue "
+        f"count(1) AS nb_trajet, {exact_avg_sql('trip_distance')} AS avg_trip_distance, "
+        f"{exact_sum_sql('total_amount')} AS total_revenue "
         f"FROM {staging} GROUP BY make_date(pickup_year, pickup_month, pickup_day)"
     )
 
 
 def hourly_patterns_sql(staging: str) -> str:
     return (
-        f"SELECT pickup_hour, count(1) AS nb_trajet, {_exact_avg('total_amount')} AS avg_revenue, "
-        f"{_exact_avg('avg_speed_mph')} AS avg_speed_mph FROM {staging} GROUP BY pickup_hour"
+        f"SELECT pickup_hour, count(1) AS nb_trajet, {exact_avg_sql('total_amount')} AS avg_revenue, "
+        f"{exact_avg_sql('avg_speed_mph')} AS avg_speed_mph FROM {staging} GROUP BY pickup_hour"
     )
 
 
 def zone_analysis_sql(staging: str) -> str:
     return (
         "SELECT pulocationid, count(1) AS trip_volume, "
-        f"{_exact_avg('total_amount')} AS avg_revenue, "
+        f"{exact_avg_sql('total_amount')} AS avg_revenue, "
         "try_divide(count(1) * 100.0D, CAST(sum(count(1)) OVER () AS DOUBLE)) "
         f"AS popularity_pct FROM {staging} GROUP BY pulocationid"
     )

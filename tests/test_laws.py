@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow import jobs
+from cabflow.functions.measures import exact_avg, exact_sum
 from cabflow.plans import analytics, marts, profile, quality, trips
 from cabflow.sources.archive import archive_raw_trips
 from tests.conftest import data_dir
@@ -194,3 +195,12 @@ def test_plans(spark):
     final = _plan(zone).split("== Initial Plan ==")[0]
     # The share of all trips comes from the aggregated rows: one scan per table.
     assert final.count("FileScan parquet") == 2
+
+
+def test_exact_sums_keep_infinite_and_large_values(spark):
+    table = spark.createDataFrame(
+        [("inf", 10.0), ("inf", 20.0), ("inf", float("inf")), ("large", 1e27), ("large", 0.5), ("cents", 0.1), ("cents", -0.3), ("cents", 1234.57), ("cents", None), ("none", None)],
+        "kind string, x double",
+    )
+    found = {r.kind: (r.total, r.mean) for r in table.groupBy("kind").agg(exact_sum("x").alias("total"), exact_avg("x").alias("mean")).collect()}
+    assert found == {"inf": (float("inf"),) * 2, "large": (1e27, 5e26), "cents": (1234.37, 1234.37 / 3), "none": (None, None)}
