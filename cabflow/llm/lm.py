@@ -1,9 +1,10 @@
 """Score texts with a small causal self-attention model, beside a word count model as a yardstick.
 
-The attention model reads subword ids in overlapping windows and predicts the class of the next id from
-the ids before it; within a class, ids have fixed shares. Each token is scored once, by the window that
-gives it the most context. The word counts cover all training documents. Frequent words, of which there
-can only be a bounded number, are sent to every task; the others are looked up by a join.
+The corpus tells how often subword ids follow each other. The attention model reads ids in overlapping
+windows and corrects those counts by what stands further back: it predicts the class of the next id, and
+within the class the counts decide. Each token is scored once, by the window that gives it the most
+context. All counts cover all training documents. Frequent words and pairs of ids, of which there can only
+be a bounded number, are sent to every task; other words are looked up by a join.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from cabflow.llm.steps import stored
 CONTEXT, OVERLAP = 32, 8
 #: Words with at least this share of all tokens are sent to every task, so there are at most 1 / share.
 FREQUENT = 1 / 200_000
+#: The same for pairs of neighbouring subword ids.
+FREQUENT_PAIR = 1 / 500_000
 #: Bytes of text whose distinct words are split into subwords together.
 WORD_BLOCK = 4 << 20
 #: The end of a text, as a token of its own in the word counts.
@@ -43,6 +46,8 @@ class Subwords:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.size = self.tokenizer.get_vocab_size() + 1
         self.end = self.size - 1
+        # Words are split with a blank before them, which byte-level vocabularies write as this letter.
+        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(self.end)] + [True])
 
     def split(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each word has. Each distinct word is split once."""
@@ -56,12 +61,67 @@ class Subwords:
         n = counts[which]
         return ids[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + begins[which].repeat(n)], n
 
+    def items(self, line: np.ndarray) -> np.ndarray:
+        """What to count in a line of whole texts: each id after the one before it, and each id by itself."""
+        after = np.where(self.begins[line], self.end, line)
+        return np.concatenate((np.append(self.end, line[:-1]) * self.size + after, line + self.size**2))
+
+
+@dataclass
+class Follows:
+    """How likely an id is after another one, from counts. The last id ends a text.
+
+    What begins a word hardly depends on the id before it. So a pair only says that a word begins, for which
+    the last id stands, and all beginnings share one set of counts.
+    """
+
+    size: int
+    begins: np.ndarray  # whether each id begins a word or ends a text
+    usual: np.ndarray  # share of each id in the corpus
+    first: np.ndarray  # share of each id in all beginnings
+    keys: np.ndarray  # id * size + next id, of the frequent pairs in order
+    shares: np.ndarray  # probability of each frequent pair's next id
+    rest: np.ndarray  # probability after each id that its frequent pairs leave open
+
+    @classmethod
+    def of(cls, counts: DataFrame, subwords: Subwords) -> Follows:
+        """``counts`` has rows (item, n) as ``Subwords.items`` makes them."""
+        size, begins = subwords.size, subwords.begins
+        pairs = counts.where(F.col("item") < size * size)
+        total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        frequent = pairs.where(F.col("n") >= max(2, total * FREQUENT_PAIR)).orderBy("item").toArrow()
+        keys, n = (frequent[name].to_numpy() for name in ("item", "n"))
+        before = pairs.groupBy(F.expr(f"item div {size}").alias("id")).agg((F.sum("n") + F.count("*")).alias("n")).toArrow()
+        single = counts.where(F.col("item") >= size * size).toArrow()
+        seen, usual = np.ones(size), np.full(size, 0.1)
+        seen[before["id"].to_numpy()] = before["n"].to_numpy()
+        usual[single["item"].to_numpy() - size * size] += single["n"].to_numpy()
+        shares = n / seen[keys // size]
+        first = usual * begins
+        return cls(size, begins, usual / usual.sum(), first / first.sum(), keys, shares, 1 - np.bincount(keys // size, shares, size))
+
+    def share(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        keys = before * self.size + np.where(self.begins[ids], self.size - 1, ids)
+        place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        found = np.where(self.keys[place] == keys, self.shares[place], 0.0) if len(self.keys) else np.zeros(len(keys))
+        return found * np.where(self.begins[ids], self.first[ids], 1.0) + self.rest[before] * self.usual[ids]
+
+    def class_shares(self, classes: np.ndarray, n: int) -> np.ndarray:
+        """Probability of each class of ids after each id."""
+        table = np.outer(self.rest, np.bincount(classes, self.usual, n))
+        before, ids = np.divmod(self.keys, self.size)
+        word = ids == self.size - 1
+        table[before[word]] += self.shares[word, None] * np.bincount(classes, self.first, n)
+        np.add.at(table, (before[~word], classes[ids[~word]]), self.shares[~word])
+        return table
+
 
 @dataclass
 class Model:
     params: neural.Params
+    follows: Follows
     classes: np.ndarray  # of each id
-    shares: np.ndarray  # log10 of each id's share of its class
+    counted: np.ndarray  # log of each class's counted probability after each id
 
     def predictions(self, ids: np.ndarray, keep: list | None = None) -> np.ndarray:
         """Scores of the next class after each id of the windows (windows, CONTEXT)."""
@@ -73,7 +133,12 @@ class Model:
         h = x + (a @ v) @ p["o"]
         if keep is not None:
             keep += [x, q, k, v, a, h]
-        return h @ p["out"] + p["last"][self.classes[ids]]
+        return h @ p["out"] + self.counted[ids]
+
+    def within_class(self, line: np.ndarray) -> np.ndarray:
+        """log10 probability of each id of a line but the first, given its class and the id before."""
+        before, ids = line[:-1], line[1:]
+        return np.log10(self.follows.share(before, ids)) - self.counted[before, self.classes[ids]] / np.log(10)
 
     def gradient(self, ids: np.ndarray, targets: np.ndarray) -> neural.Params:
         p, kept, scale = self.params, [], np.float32(self.params["q"].shape[1] ** -0.5)
@@ -84,7 +149,6 @@ class Model:
         flat = lambda m: m.reshape(-1, m.shape[-1])
         g = {name: np.zeros_like(value) for name, value in p.items()}
         g["out"] = flat(h).T @ flat(ds)
-        np.add.at(g["last"], self.classes[ids].ravel(), flat(ds))
         dh = ds @ p["out"].T
         g["o"] = flat(a @ v).T @ flat(dh)
         dc = dh @ p["o"].T
@@ -99,19 +163,19 @@ class Model:
         return g
 
 
-def train(ids: np.ndarray, size: int, *, classes: int = 64, width: int = 16, steps: int = 600, batch: int = 64, seed: int = 3) -> Model:
-    """Fit a model on a sequence of ids below ``size``. Classes hold about equal numbers of tokens."""
-    counts = np.bincount(ids, minlength=size) + 0.1
-    order = np.argsort(-counts, kind="stable")
-    group = np.empty(size, np.int64)
-    group[order] = np.minimum(np.cumsum(counts[order]) / counts.sum() * classes, classes - 1)
-    shares = np.log10(counts / np.bincount(group, counts, classes)[group]).astype(np.float32)
+def train(ids: np.ndarray, follows: Follows, *, classes: int = 64, width: int = 16, steps: int = 600, batch: int = 64, rate: float = 0.003, seed: int = 3) -> Model:
+    """Fit a model on a sequence of ids. Classes hold about equal numbers of tokens."""
+    order = np.argsort(-follows.usual, kind="stable")
+    group = np.empty(follows.size, np.int64)
+    group[order] = np.minimum(np.cumsum(follows.usual[order]) * classes, classes - 1)
     rng = np.random.default_rng(seed)
     make = lambda *shape: (rng.standard_normal(shape) * 0.2).astype(np.float32)
-    params = {"id": make(size, width), "place": make(CONTEXT, width), "out": make(width, classes), "last": np.zeros((classes, classes), np.float32)}
+    # With no output weights yet, the model begins as the counts alone.
+    params = {"id": make(follows.size, width), "place": make(CONTEXT, width), "out": np.zeros((width, classes), np.float32)}
     params |= {name: make(width, width) for name in "qkvo"}
-    model = Model(params, group, shares)
-    optimiser = neural.Adam(params, 0.02)
+    counted = np.log(follows.class_shares(group, classes) + 1e-12).astype(np.float32)
+    model = Model(params, follows, group, counted)
+    optimiser = neural.Adam(params, rate)
     padded = np.pad(ids, (0, CONTEXT + 2), mode="wrap")
     for step in range(steps if len(ids) else 0):
         at = rng.integers(0, len(ids), batch)[:, None] + np.arange(CONTEXT + 1)
@@ -127,6 +191,7 @@ def score(model: Model, ids: np.ndarray, offsets: np.ndarray, end: int, chunk: i
     line = np.full(len(ids) + len(counts) + CONTEXT + 1, end, np.int64)  # each text comes after an end
     line[np.arange(len(ids)) + rows + 1] = ids
     begins = offsets[:-1] + np.arange(len(counts))
+    within = model.within_class(line)
     step = CONTEXT - OVERLAP
     windows = np.maximum(0, -(-(counts + 1 - CONTEXT) // step)) + 1
     row = np.repeat(np.arange(len(counts)), windows)
@@ -141,7 +206,7 @@ def score(model: Model, ids: np.ndarray, offsets: np.ndarray, end: int, chunk: i
         s, target = model.predictions(line[at]), line[at + 1]
         top = s.max(2)
         chosen = np.take_along_axis(s, model.classes[target][:, :, None], 2)[:, :, 0]
-        logs = (chosen - top - np.log(np.exp(s - top[:, :, None]).sum(2))) / np.log(10) + model.shares[target]
+        logs = (chosen - top - np.log(np.exp(s - top[:, :, None]).sum(2))) / np.log(10) + within[at]
         out += np.bincount(r, (logs * counted).sum(1), len(counts))
     return out
 
@@ -152,16 +217,29 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return lower, starts, ends, tb.slice_hashes(tb.prefix_sums(lower), starts, ends), np.searchsorted(starts, offsets)
 
 
-def word_counts(docs: DataFrame, text: str) -> DataFrame:
-    """(word, n) over all texts: the words' hashes, and ``END`` once per text."""
+def _line(subwords: Subwords, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Subword ids of all texts one after the other, with an end after each."""
+    ids, n = subwords.split(data, starts, ends, words)
+    return np.insert(ids.astype(np.int64), np.concatenate(([0], np.cumsum(n)))[begins[1:]], subwords.end)
+
+
+def corpus_counts(docs: DataFrame, text: str, vocabulary: str) -> DataFrame:
+    """(pair, item, n) over all texts: words by their hashes with ``END`` once per text, and ``Subwords.items``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(vocabulary)
         for batch in batches:
-            found = [np.full(len(batch), END)] + [_words(data, offsets)[3] for _, _, data, offsets in tb.blocks(batch.column(0))]
-            words, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+            found, pairs = [np.full(len(batch), END)], [np.zeros(0, np.int64)]
+            for _, _, data, offsets in tb.blocks(batch.column(0), WORD_BLOCK):
+                lower, starts, ends, words, begins = _words(data, offsets)
+                line = _line(subwords, lower, starts, ends, words, begins)
+                found.append(words)
+                pairs.append(subwords.items(line))
+            for pair, items in ((False, np.concatenate(found).view(np.int64)), (True, np.concatenate(pairs))):
+                items, n = np.unique(items, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), pair)), pa.array(items), pa.array(n)], ["pair", "item", "n"])
 
-    return docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text).mapInArrow(run, "pair boolean, item long, n long").groupBy("pair", "item").agg(F.sum("n").alias("n"))
 
 
 def score_texts(
@@ -178,14 +256,15 @@ def score_texts(
     Documents where ``trains`` is true are learned from; null counts as false. Tokens are runs of characters
     other than ASCII white space, with A-Z in lower case, and one end per text. ``base_score`` is the log10
     probability under the training documents' word counts with one added to each, ``score`` that of the
-    attention model. The attention model is fitted on the ``sample`` training documents that come first
+    attention model with the counted pairs. The attention model is fitted on the ``sample`` training documents that come first
     in a fixed pseudo-random order; the counts cover all of them. Null and empty texts are a single end.
     ``tokenizer`` is the path of a byte-level vocabulary on the calling machine.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         vocabulary = file.read()
     learned = docs.where(F.coalesce(trains, F.lit(False)))
-    counts = stored(word_counts(learned, text))
+    seen = stored(corpus_counts(learned, text, vocabulary))
+    counts = seen.where("not pair").select(F.col("item").alias("word"), "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     table = counts.where(F.col("n") >= max(2, total * FREQUENT)).toArrow()
     order = np.argsort(known := table["word"].to_numpy().view(np.uint64))
@@ -196,10 +275,8 @@ def score_texts(
     parts = [np.array([subwords.end])]
     for _, _, data, offsets in tb.blocks(texts.combine_chunks() if len(texts) else pa.array([], pa.string())):
         lower, starts, ends, words, begins = _words(data, offsets)
-        ids, n = subwords.split(lower, starts, ends, words)
-        places = np.concatenate(([0], np.cumsum(n)))[begins[1:]]
-        parts.append(np.insert(ids, places, subwords.end))
-    model = train(np.concatenate(parts), subwords.size)
+        parts.append(_line(subwords, lower, starts, ends, words, begins))
+    model = train(np.concatenate(parts), Follows.of(seen.where("pair").select("item", "n"), subwords))
 
     kept = docs.select(key, (~F.coalesce(trains, F.lit(False))).alias("held_out"), F.col(text).alias("__text"))
     added = T.StructType.fromDDL("n_tokens long, known long, gain double, score double, rare array<long>")
