@@ -49,22 +49,32 @@ class Subwords:
         # Words are split with a blank before them, which byte-level vocabularies write as this letter.
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(self.end)] + [True])
 
-    def split(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after the other, and how many each word has. Each distinct word is split once."""
+    def distinct(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of all distinct words one after the other, how many each has, and which distinct word each word is."""
         _, first, which = np.unique(words, return_index=True, return_inverse=True)
         raw = data.tobytes()
-        distinct = [" " + raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        split = [x.ids for x in self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
+        texts = [" " + raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        split = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, split), np.int64, len(split))
-        ids = np.fromiter((x for part in split for x in part), np.int32, int(counts.sum()))
-        begins = np.cumsum(counts) - counts
-        n = counts[which]
+        return np.fromiter((x for part in split for x in part), np.int64, int(counts.sum())), counts, which
+
+    def split(self, *text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and how many each word has."""
+        ids, counts, which = self.distinct(*text)
+        begins, n = np.cumsum(counts) - counts, counts[which]
         return ids[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + begins[which].repeat(n)], n
 
-    def items(self, line: np.ndarray) -> np.ndarray:
-        """What to count in a line of whole texts: each id after the one before it, and each id by itself."""
-        after = np.where(self.begins[line], self.end, line)
-        return np.concatenate((np.append(self.end, line[:-1]) * self.size + after, line + self.size**2))
+    def items(self, texts: int, *text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What to count, and how often it occurs: each id with the one after it, and each id by itself.
+
+        After a word's last id, and at the start of a text, comes a beginning.
+        """
+        ids, counts, which = self.distinct(*text)
+        after = np.append(ids[1:], self.end)
+        after[np.cumsum(counts)[counts > 0] - 1] = self.end
+        times = np.bincount(which, minlength=len(counts)).repeat(counts)
+        ends = [self.end * self.size + self.end, self.end + self.size**2]
+        return np.concatenate((ids * self.size + after, ids + self.size**2, ends)), np.concatenate((times, times, [texts, texts]))
 
 
 @dataclass
@@ -81,6 +91,7 @@ class Follows:
     first: np.ndarray  # share of each id in all beginnings
     keys: np.ndarray  # id * size + next id, of the frequent pairs in order
     shares: np.ndarray  # probability of each frequent pair's next id
+    stops: np.ndarray  # the same after each id for a beginning
     rest: np.ndarray  # probability after each id that its frequent pairs leave open
 
     @classmethod
@@ -97,22 +108,24 @@ class Follows:
         seen[before["id"].to_numpy()] = before["n"].to_numpy()
         usual[single["item"].to_numpy() - size * size] += single["n"].to_numpy()
         shares = n / seen[keys // size]
-        first = usual * begins
-        return cls(size, begins, usual / usual.sum(), first / first.sum(), keys, shares, 1 - np.bincount(keys // size, shares, size))
+        first, word = usual * begins, keys % size == size - 1
+        stops = np.bincount(keys[word] // size, shares[word], size)
+        return cls(size, begins, usual / usual.sum(), first / first.sum(), keys[~word], shares[~word], stops, 1 - np.bincount(keys // size, shares, size))
 
     def share(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        keys = before * self.size + np.where(self.begins[ids], self.size - 1, ids)
-        place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
-        found = np.where(self.keys[place] == keys, self.shares[place], 0.0) if len(self.keys) else np.zeros(len(keys))
-        return found * np.where(self.begins[ids], self.first[ids], 1.0) + self.rest[before] * self.usual[ids]
+        found = self.stops[before] * self.first[ids]
+        inner = np.flatnonzero(~self.begins[ids])
+        if len(self.keys):
+            keys = before[inner] * self.size + ids[inner]
+            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            found[inner] = np.where(self.keys[place] == keys, self.shares[place], 0.0)
+        return found + self.rest[before] * self.usual[ids]
 
     def class_shares(self, classes: np.ndarray, n: int) -> np.ndarray:
         """Probability of each class of ids after each id."""
-        table = np.outer(self.rest, np.bincount(classes, self.usual, n))
+        table = np.outer(self.rest, np.bincount(classes, self.usual, n)) + np.outer(self.stops, np.bincount(classes, self.first, n))
         before, ids = np.divmod(self.keys, self.size)
-        word = ids == self.size - 1
-        table[before[word]] += self.shares[word, None] * np.bincount(classes, self.first, n)
-        np.add.at(table, (before[~word], classes[ids[~word]]), self.shares[~word])
+        np.add.at(table, (before, classes[ids]), self.shares)
         return table
 
 
@@ -163,7 +176,7 @@ class Model:
         return g
 
 
-def train(ids: np.ndarray, follows: Follows, *, classes: int = 64, width: int = 16, steps: int = 600, batch: int = 64, rate: float = 0.003, seed: int = 3) -> Model:
+def train(ids: np.ndarray, follows: Follows, *, classes: int = 16, width: int = 16, steps: int = 600, batch: int = 64, rate: float = 0.003, seed: int = 3) -> Model:
     """Fit a model on a sequence of ids. Classes hold about equal numbers of tokens."""
     order = np.argsort(-follows.usual, kind="stable")
     group = np.empty(follows.size, np.int64)
@@ -184,7 +197,7 @@ def train(ids: np.ndarray, follows: Follows, *, classes: int = 64, width: int =
     return model
 
 
-def score(model: Model, ids: np.ndarray, offsets: np.ndarray, end: int, chunk: int = 2048) -> np.ndarray:
+def score(model: Model, ids: np.ndarray, offsets: np.ndarray, end: int, chunk: int = 256) -> np.ndarray:
     """log10 probability of each text, its end included. ``offsets`` tells where each text's ids begin."""
     counts = np.diff(offsets)
     rows = np.repeat(np.arange(len(counts)), counts)
@@ -217,27 +230,26 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return lower, starts, ends, tb.slice_hashes(tb.prefix_sums(lower), starts, ends), np.searchsorted(starts, offsets)
 
 
-def _line(subwords: Subwords, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Subword ids of all texts one after the other, with an end after each."""
-    ids, n = subwords.split(data, starts, ends, words)
-    return np.insert(ids.astype(np.int64), np.concatenate(([0], np.cumsum(n)))[begins[1:]], subwords.end)
-
-
 def corpus_counts(docs: DataFrame, text: str, vocabulary: str) -> DataFrame:
     """(pair, item, n) over all texts: words by their hashes with ``END`` once per text, and ``Subwords.items``."""
 
+    names = ["pair", "item", "n"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(vocabulary)
         for batch in batches:
-            found, pairs = [np.full(len(batch), END)], [np.zeros(0, np.int64)]
-            for _, _, data, offsets in tb.blocks(batch.column(0), WORD_BLOCK):
-                lower, starts, ends, words, begins = _words(data, offsets)
-                line = _line(subwords, lower, starts, ends, words, begins)
+            found, items, times = [np.full(len(batch), END)], [], []
+            for low, high, data, offsets in tb.blocks(batch.column(0), WORD_BLOCK):
+                lower, starts, ends, words, _ = _words(data, offsets)
                 found.append(words)
-                pairs.append(subwords.items(line))
-            for pair, items in ((False, np.concatenate(found).view(np.int64)), (True, np.concatenate(pairs))):
-                items, n = np.unique(items, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), pair)), pa.array(items), pa.array(n)], ["pair", "item", "n"])
+                for part, new in zip((items, times), subwords.items(high - low, lower, starts, ends, words), strict=True):
+                    part.append(new)
+            words, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), False)), pa.array(words.view(np.int64)), pa.array(n)], names)
+            if items:
+                kinds, which = np.unique(np.concatenate(items), return_inverse=True)
+                n = np.bincount(which, np.concatenate(times)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), True)), pa.array(kinds), pa.array(n)], names)
 
     return docs.select(text).mapInArrow(run, "pair boolean, item long, n long").groupBy("pair", "item").agg(F.sum("n").alias("n"))
 
@@ -275,7 +287,8 @@ def score_texts(
     parts = [np.array([subwords.end])]
     for _, _, data, offsets in tb.blocks(texts.combine_chunks() if len(texts) else pa.array([], pa.string())):
         lower, starts, ends, words, begins = _words(data, offsets)
-        parts.append(_line(subwords, lower, starts, ends, words, begins))
+        ids, n = subwords.split(lower, starts, ends, words)
+        parts.append(np.insert(ids, np.concatenate(([0], np.cumsum(n)))[begins[1:]], subwords.end))
     model = train(np.concatenate(parts), Follows.of(seen.where("pair").select("item", "n"), subwords))
 
     kept = docs.select(key, (~F.coalesce(trains, F.lit(False))).alias("held_out"), F.col(text).alias("__text"))
