@@ -571,6 +571,60 @@ FROM c GROUP BY 1
 """.replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(n for n, _ in _RAW_TYPES))
 
 # Job name -> its SQL statement.
+_LABELS = """labels AS (
+  SELECT location_id, first(borough ORDER BY borough, zone_name, service_area) AS borough,
+         first(zone_name ORDER BY borough, zone_name, service_area) AS zone_name,
+         first(service_area ORDER BY borough, zone_name, service_area) AS service_area
+  FROM taxi_zones GROUP BY location_id)"""
+
+ZONE_REPORT_SQL = f"""
+WITH {_CLEAN}, {_LABELS},
+named AS (SELECT c.pulocationid, c.total_amount, l.* FROM clean c LEFT JOIN labels l ON l.location_id = c.pulocationid),
+city AS (SELECT count(*) AS n FROM clean),
+boroughs AS (SELECT borough, count(*) AS n, sum(total_amount) AS s, avg(total_amount) AS a FROM named GROUP BY borough)
+SELECT 'zone' AS level, z.borough, pulocationid, zone_name, service_area, count(*) AS nb_trajet,
+       sum(total_amount) AS total_revenue, avg(total_amount) AS avg_revenue, 100.0 * count(*) / any_value(b.n) AS share_pct
+FROM named z JOIN boroughs b ON b.borough IS NOT DISTINCT FROM z.borough
+GROUP BY z.borough, pulocationid, zone_name, service_area
+UNION ALL SELECT 'borough', borough, NULL, NULL, NULL, boroughs.n, s, a, 100.0 * boroughs.n / city.n FROM boroughs, city
+UNION ALL SELECT 'city', NULL, NULL, NULL, NULL, count(*), sum(total_amount), avg(total_amount), 100.0 FROM clean
+"""
+
+ZONE_FLOWS_SQL = f"""
+WITH {_CLEAN}, {_LABELS},
+pairs AS (
+  SELECT pulocationid, dolocationid, count(*) AS n, median(trip_duration_min) AS m, avg(trip_distance) AS d
+  FROM clean GROUP BY pulocationid, dolocationid),
+totals AS (SELECT pulocationid, count(*) AS n FROM clean GROUP BY pulocationid)
+SELECT p.pulocationid, p.dolocationid, p.n AS nb_trajet, coalesce(r.n, 0) AS return_trips, 100.0 * p.n / t.n AS share_pct,
+       p.m AS median_duration_min, p.d AS avg_trip_distance, a.borough <> b.borough AS crosses_borough
+FROM pairs p JOIN totals t ON t.pulocationid = p.pulocationid
+LEFT JOIN pairs r ON r.pulocationid = p.dolocationid AND r.dolocationid = p.pulocationid
+LEFT JOIN labels a ON a.location_id = p.pulocationid LEFT JOIN labels b ON b.location_id = p.dolocationid
+"""
+
+OPERATING_PROFIT_SQL = f"""
+WITH {_FACT},
+kinds AS (SELECT DISTINCT cost_kind FROM operating_costs WHERE cost_kind IS NOT NULL),
+days AS (SELECT DISTINCT pickup_date FROM fact),
+rates AS (
+  SELECT d.pickup_date, k.cost_kind,
+         (SELECT struct_pack(unit := o.unit, rate := o.rate) FROM operating_costs o
+          WHERE o.cost_kind = k.cost_kind AND o.valid_from <= d.pickup_date ORDER BY o.valid_from DESC, o.cost_id DESC LIMIT 1) AS e
+  FROM days d CROSS JOIN kinds k),
+daily AS (
+  SELECT pickup_date, count(*) = count(e.rate) AS costed, sum(CASE WHEN e.unit = 'mile' THEN e.rate ELSE 0 END) AS mile,
+         sum(CASE WHEN e.unit = 'hour' THEN e.rate ELSE 0 END) AS hour FROM rates GROUP BY pickup_date),
+sums AS (
+  SELECT pulocationid, day_period, count(*) AS n, count(*) FILTER (NOT costed) AS uncosted,
+         coalesce(sum(total_amount) FILTER (costed), 0) AS revenue,
+         coalesce(sum(trip_distance * mile + trip_duration_min / 60.0 * hour) FILTER (costed), 0) AS cost
+  FROM fact JOIN daily USING (pickup_date) GROUP BY pulocationid, day_period)
+SELECT pulocationid, day_period, n AS nb_trajet, uncosted AS uncosted_trips, revenue AS total_revenue, cost AS total_cost,
+       revenue - cost AS profit, CASE WHEN cost > 0 THEN 100 * (revenue - cost) / cost END AS roi_pct
+FROM sums
+"""
+
 EXPECTED_SQL = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "trip_fact": TRIP_FACT_SQL,
@@ -613,4 +667,7 @@ EXPECTED_SQL = {
     "raw_rows_by_file": RAW_ROWS_BY_FILE_SQL,
     "out_of_period_pickups": OUT_OF_PERIOD_PICKUPS_SQL,
     "duplicate_raw_rows": DUPLICATE_RAW_ROWS_SQL,
+    "zone_report": ZONE_REPORT_SQL,
+    "zone_flows": ZONE_FLOWS_SQL,
+    "operating_profit": OPERATING_PROFIT_SQL,
 }

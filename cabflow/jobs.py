@@ -21,11 +21,12 @@ from cabflow.plans import (
     rollups,
     trips,
     views,
+    zones,
 )
 from cabflow.plans.pipeline import build_trip_fact, publish_marts
 from cabflow.plans.warehouse import Warehouse, create_layers, stored_docs, write_table
 from cabflow.session import new_run_dir
-from cabflow.sources.archive import archive_raw_trips, delivery_log
+from cabflow.sources.archive import archive_raw_trips, delivery_log, operating_costs, taxi_zones
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,3 +306,26 @@ def fleet_optimisation(spark: SparkSession, folder: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly trips forecast for the week after the data ends."""
     return planning.demand_forecast(_clean(spark, folder))
+
+
+# --- zones ---------------------------------------------------------------------
+
+
+def zone_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue by pickup zone, borough and city, with names."""
+    return zones.zone_report(_clean(spark, folder), taxi_zones(spark, folder))
+
+
+def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips between every two zones, with the way back and typical duration."""
+    return zones.zone_flows(_clean(spark, folder), taxi_zones(spark, folder))
+
+
+def operating_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue against operating costs by pickup zone and day period."""
+    return zones.operating_profit(_clean(spark, folder), operating_costs(spark, folder))
+
+
+def zone_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly trips per pickup zone for a held-out week and the week to come."""
+    return zones.zone_forecast(_clean(spark, folder), archive_raw_trips(spark, folder))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +116,40 @@ def run_daily(
     return DailyRun(load_report, run_checks(spark, wh))
 
 
+class ChecksFailed(Exception):
+    """A daily run whose data checks found failures. The run is published and logged."""
+
+
+def log_run(spark: SparkSession, wh: Warehouse, result: DailyRun, *, raise_on_failure: bool = False) -> DataFrame:
+    """Append a run's loads, builds and checks to the lasting log table and return the whole log.
+
+    A run fails when one of its checks does; files that can't be loaded don't fail it. With
+    ``raise_on_failure`` a failed run raises ``ChecksFailed`` after it is logged.
+    """
+    name, path = f"{wh.final_db}.run_log", wh.table_path(wh.final_db, "run_log")
+    logged = spark.catalog.tableExists(name)
+    run = 1 + ((spark.table(name).select(F.max("run")).first()[0] or 0) if logged else 0)
+    none = F.lit(None).cast("string")
+    passed = F.when(F.col("failures") == 0, "passed").otherwise("failed")
+    checks = result.check_report
+    failed = F.count_if(F.col("failures") > 0)
+    parts = [
+        result.load_report.select(F.lit("load"), "file_name", "status", "n_rows", "error"),
+        checks.select(F.lit("test"), F.concat_ws(".", "model", "check_name"), passed, "failures", none),
+        checks.agg(failed.alias("failures")).select(F.lit("run"), F.lit("run"), passed, "failures", none),
+    ]
+    for model, rows in published_models(spark, wh).items():
+        parts.append(rows.agg(F.count("*").alias("n")).select(F.lit("build"), F.lit(model), F.lit("built"), "n", none))
+    log = reduce(DataFrame.union, parts).toDF("task", "item", "status", "n_rows", "error")
+    log.select(F.lit(run).alias("run"), "*").coalesce(1).write.mode("append").parquet(path)
+    if not logged:
+        spark.catalog.createTable(name, path=path, source="parquet", description="Every load, build and check of the daily runs")
+    spark.catalog.refreshTable(name)
+    if raise_on_failure and (n := checks.agg(failed).first()[0]):
+        raise ChecksFailed(f"{n} data checks failed in run {run}; see {name}")
+    return spark.table(name)
+
+
 def catch_up_summary(runs: DataFrame) -> DataFrame:
     """Per file over a series of incremental loads: when and from what it loaded.
 

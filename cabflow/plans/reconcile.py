@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.functions.measures import exact_sum
 from cabflow.functions.timeparts import month_start
+from cabflow.operators.cleaning import keep
+from cabflow.plans.trips import trip_rules
 from cabflow.sources.landing import with_file_period
 from cabflow.sources.raw import RAW_COLUMNS
 
@@ -66,3 +69,25 @@ def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
             (F.col("n_rows") - F.col("distinct_rows")).cast("bigint").alias("surplus_rows"),
         )
     )
+
+
+def restated_days(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """How each day's published trips and revenue changed as later files brought more of its trips.
+
+    ``loads`` names the day each file was loaded on (file_name, loaded_on). The trips are grouped by pickup
+    day and load first, so what follows is bounded by the calendar.
+    """
+    clean = keep(raw, trip_rules()).select("file_name", "total_amount", F.to_date("tpep_pickup_datetime").alias("pickup_date"))
+    # One row per monthly file.
+    dated = clean.join(F.broadcast(loads.select("file_name", "loaded_on")), "file_name")
+    parts = dated.groupBy("pickup_date", "loaded_on").agg(F.count("*").alias("n"), exact_sum("total_amount").alias("revenue"))
+    days = parts.groupBy("pickup_date").agg(
+        F.min("loaded_on").alias("first_published_on"),
+        F.min_by("n", "loaded_on").alias("first_nb_trajet"),
+        F.min_by("revenue", "loaded_on").alias("first_revenue"),
+        F.sum("n").alias("nb_trajet"),
+        exact_sum("revenue").alias("total_revenue"),
+        (F.count("*") - 1).alias("restatements"),
+        F.max("loaded_on").alias("last"),
+    )
+    return days.withColumn("last_restated_on", F.when(F.col("restatements") > 0, F.col("last"))).drop("last")

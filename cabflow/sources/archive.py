@@ -3,7 +3,8 @@
 An archive folder holds ``yellow_trips.parquet`` (newer monthly files,
 2024 onwards) and ``legacy_trips.parquet`` (older files), each with its own
 physical schema and a ``file_name`` column naming the monthly file every row
-arrived in, plus ``landing_files.parquet``, the landing folder's delivery log.
+arrived in, plus ``landing_files.parquet``, the landing folder's delivery log,
+``taxi_zones.parquet``, the zones' names, and ``operating_costs.parquet``, cost rates.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from cabflow.sources.raw import read_raw_trips
 
 TRIP_TABLES = ("yellow_trips", "legacy_trips")
 DELIVERY_LOG = "landing_files"
+ZONES = "taxi_zones"
+COSTS = "operating_costs"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,3 +34,11 @@ def archive_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, DELIVERY_LOG))
+
+
+def taxi_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, ZONES))
+
+
+def operating_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, COSTS))

@@ -8,12 +8,12 @@ import math
 import duckdb
 import pandas as pd
 
-from cabflow.sources.archive import DELIVERY_LOG, TRIP_TABLES, table_path
+from cabflow.sources.archive import COSTS, DELIVERY_LOG, TRIP_TABLES, ZONES, table_path
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in (*TRIP_TABLES, DELIVERY_LOG):
+    for name in (*TRIP_TABLES, DELIVERY_LOG, ZONES, COSTS):
         con.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')"
         )
