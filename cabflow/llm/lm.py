@@ -54,9 +54,18 @@ class Subwords:
         _, first, which = np.unique(words, return_index=True, return_inverse=True)
         raw = data.tobytes()
         texts = [" " + raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        split = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        return np.fromiter((x for part in split for x in part), np.int64, int(counts.sum())), counts, which
+        # Many words in one line cost far less than each by itself. Their blanks tell them apart again.
+        lines = ["".join(texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
+        ids = self._encoded(lines)
+        at = np.flatnonzero(self.begins[ids])
+        if len(at) == len(texts):
+            return ids, np.diff(np.append(at, len(ids))), which
+        split = [self._encoded([text]) for text in texts]
+        return np.concatenate(split), np.array([len(part) for part in split]), which
+
+    def _encoded(self, texts: list[str]) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.zeros(0, np.int64), *(np.array(x.ids, np.int64) for x in found)])
 
     def split(self, *text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after the other, and how many each word has."""
