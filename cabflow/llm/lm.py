@@ -4,7 +4,7 @@ The corpus tells how often subword ids follow each other. The attention model re
 windows and corrects those counts by what stands further back: it predicts the class of the next id, and
 within the class the counts decide. Each token is scored once, by the window that gives it the most
 context. All counts cover all training documents. Frequent words and pairs of ids, of which there can only
-be a bounded number, are sent to every task; other words are looked up by a join.
+be a bounded number, are sent to every task; the others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -98,44 +98,78 @@ class Follows:
     begins: np.ndarray  # whether each id begins a word or ends a text
     usual: np.ndarray  # share of each id in the corpus
     first: np.ndarray  # share of each id in all beginnings
-    keys: np.ndarray  # id * size + next id, of the frequent pairs in order
+    kinds: np.ndarray  # how many different ids come after each id
+    seen: np.ndarray  # how often each id has one after it, and its kinds
+    stops: np.ndarray  # probability after each id of a beginning
+    keys: np.ndarray  # id * size + next id, of the frequent pairs inside words in order
     shares: np.ndarray  # probability of each frequent pair's next id
-    stops: np.ndarray  # the same after each id for a beginning
-    rest: np.ndarray  # probability after each id that its frequent pairs leave open
+    least: float  # how often a frequent pair occurs at least
 
     @classmethod
     def of(cls, counts: DataFrame, subwords: Subwords) -> Follows:
         """``counts`` has rows (item, n) as ``Subwords.items`` makes them."""
         size, begins = subwords.size, subwords.begins
         pairs = counts.where(F.col("item") < size * size)
-        total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        frequent = pairs.where(F.col("n") >= max(2, total * FREQUENT_PAIR)).orderBy("item").toArrow()
-        keys, n = (frequent[name].to_numpy() for name in ("item", "n"))
-        before = pairs.groupBy(F.expr(f"item div {size}").alias("id")).agg((F.sum("n") + F.count("*")).alias("n")).toArrow()
+        before = pairs.groupBy(F.expr(f"item div {size}").alias("id")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()
         single = counts.where(F.col("item") >= size * size).toArrow()
-        seen, usual = np.ones(size), np.full(size, 0.1)
-        seen[before["id"].to_numpy()] = before["n"].to_numpy()
+        kinds, seen, stops, usual = np.ones(size), np.ones(size), np.zeros(size), np.full(size, 0.1)
+        kinds[before["id"].to_numpy()] = before["kinds"].to_numpy()
+        seen[before["id"].to_numpy()] = before["n"].to_numpy() + before["kinds"].to_numpy()
         usual[single["item"].to_numpy() - size * size] += single["n"].to_numpy()
-        shares = n / seen[keys // size]
-        first, word = usual * begins, keys % size == size - 1
-        stops = np.bincount(keys[word] // size, shares[word], size)
-        return cls(size, begins, usual / usual.sum(), first / first.sum(), keys[~word], shares[~word], stops, 1 - np.bincount(keys // size, shares, size))
-
-    def share(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        inside = F.col("item") % size != size - 1
+        word = pairs.where(~inside).toArrow()
+        stops[word["item"].to_numpy() // size] = word["n"].to_numpy()
+        least = float(before["n"].to_numpy().sum() * FREQUENT_PAIR)
+        frequent = pairs.where(inside & (F.col("n") >= least)).orderBy("item").toArrow()
+        keys = frequent["item"].to_numpy()
+        first = usual * begins
+        return cls(size, begins, usual / usual.sum(), first / first.sum(), kinds, seen, stops / seen, keys, frequent["n"].to_numpy() / seen[keys // size], least)
+
+    @property
+    def rest(self) -> np.ndarray:
+        """Probability after each id that its pairs leave open."""
+        return self.kinds / self.seen
+
+    def share(self, before: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each id after the one before it, and the places where a rare pair may add its ``gains``."""
         found = self.stops[before] * self.first[ids]
         inner = np.flatnonzero(~self.begins[ids])
+        known = np.zeros(len(inner), bool)
         if len(self.keys):
             keys = before[inner] * self.size + ids[inner]
             place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            found[inner] = np.where(self.keys[place] == keys, self.shares[place], 0.0)
-        return found + self.rest[before] * self.usual[ids]
+            known = self.keys[place] == keys
+            found[inner] = np.where(known, self.shares[place], 0.0)
+        return found + self.rest[before] * self.usual[ids], inner[~known]
+
+    def gains(self, counts: DataFrame) -> DataFrame:
+        """(item, gain) of the rare pairs: what each occurrence adds to the log10 probability without them."""
+        rare = counts.where((F.col("item") < self.size**2) & (F.col("item") % self.size != self.size - 1) & (F.col("n") < self.least))
+        size, kinds, usual = self.size, self.kinds, self.usual
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                before, ids = np.divmod(batch.column(0).to_numpy(), size)
+                gain = np.log10(1 + batch.column(1).to_numpy() / (kinds[before] * usual[ids]))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain)], ["item", "gain"])
+
+        return rare.select("item", "n").mapInArrow(run, "item long, gain double")
+
+    def class_shares(self, counts: DataFrame, classes: np.ndarray, n: int) -> np.ndarray:
+        """Probability of each class of ids after each id, from all pairs."""
+        size = self.size
 
-    def class_shares(self, classes: np.ndarray, n: int) -> np.ndarray:
-        """Probability of each class of ids after each id."""
-        table = np.outer(self.rest, np.bincount(classes, self.usual, n)) + np.outer(self.stops, np.bincount(classes, self.first, n))
-        before, ids = np.divmod(self.keys, self.size)
-        np.add.at(table, (before, classes[ids]), self.shares)
-        return table
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                before, ids = np.divmod(batch.column(0).to_numpy(), size)
+                yield pa.RecordBatch.from_arrays([pa.array(before * n + classes[ids]), batch.column(1)], ["cell", "n"])
+
+        inside = counts.where((F.col("item") < size * size) & (F.col("item") % size != size - 1)).select("item", "n")
+        cells = inside.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        table = np.zeros(size * n)
+        table[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+        table = table.reshape(size, n) / self.seen[:, None]
+        return table + np.outer(self.rest, np.bincount(classes, self.usual, n)) + np.outer(self.stops, np.bincount(classes, self.first, n))
 
 
 @dataclass
@@ -157,10 +191,11 @@ class Model:
             keep += [x, q, k, v, a, h]
         return h @ p["out"] + self.counted[ids]
 
-    def within_class(self, line: np.ndarray) -> np.ndarray:
-        """log10 probability of each id of a line but the first, given its class and the id before."""
+    def within_class(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each id of a line but the first, given its class and the id before, and places of rare pairs."""
         before, ids = line[:-1], line[1:]
-        return np.log10(self.follows.share(before, ids)) - self.counted[before, self.classes[ids]] / np.log(10)
+        share, rare = self.follows.share(before, ids)
+        return np.log10(share) - self.counted[before, self.classes[ids]] / np.log(10), rare
 
     def gradient(self, ids: np.ndarray, targets: np.ndarray) -> neural.Params:
         p, kept, scale = self.params, [], np.float32(self.params["q"].shape[1] ** -0.5)
@@ -185,7 +220,7 @@ class Model:
         return g
 
 
-def train(ids: np.ndarray, follows: Follows, *, classes: int = 16, width: int = 16, steps: int = 600, batch: int = 64, rate: float = 0.003, seed: int = 3) -> Model:
+def train(ids: np.ndarray, follows: Follows, counts: DataFrame, *, classes: int = 16, width: int = 16, steps: int = 600, batch: int = 64, rate: float = 0.003, seed: int = 3) -> Model:
     """Fit a model on a sequence of ids. Classes hold about equal numbers of tokens."""
     order = np.argsort(-follows.usual, kind="stable")
     group = np.empty(follows.size, np.int64)
@@ -195,7 +230,7 @@ def train(ids: np.ndarray, follows: Follows, *, classes: int = 16, width: int =
     # With no output weights yet, the model begins as the counts alone.
     params = {"id": make(follows.size, width), "place": make(CONTEXT, width), "out": np.zeros((width, classes), np.float32)}
     params |= {name: make(width, width) for name in "qkvo"}
-    counted = np.log(follows.class_shares(group, classes) + 1e-12).astype(np.float32)
+    counted = np.log(follows.class_shares(counts, group, classes) + 1e-12).astype(np.float32)
     model = Model(params, follows, group, counted)
     optimiser = neural.Adam(params, rate)
     padded = np.pad(ids, (0, CONTEXT + 2), mode="wrap")
@@ -206,14 +241,18 @@ def train(ids: np.ndarray, follows: Follows, *, classes: int = 16, width: int =
     return model
 
 
-def score(model: Model, ids: np.ndarray, offsets: np.ndarray, end: int, chunk: int = 256) -> np.ndarray:
-    """log10 probability of each text, its end included. ``offsets`` tells where each text's ids begin."""
+def score(model: Model, ids: np.ndarray, offsets: np.ndarray, end: int, chunk: int = 256) -> tuple[np.ndarray, pa.Array]:
+    """log10 probability of each text, its end included, and its pairs of ids that are not among the frequent ones.
+
+    ``offsets`` tells where each text's ids begin.
+    """
     counts = np.diff(offsets)
     rows = np.repeat(np.arange(len(counts)), counts)
     line = np.full(len(ids) + len(counts) + CONTEXT + 1, end, np.int64)  # each text comes after an end
     line[np.arange(len(ids)) + rows + 1] = ids
     begins = offsets[:-1] + np.arange(len(counts))
-    within = model.within_class(line)
+    within, rare = model.within_class(line)
+    pairs = _lists(line[rare] * model.follows.size + line[rare + 1], np.searchsorted(begins, rare, side="right") - 1, len(counts))
     step = CONTEXT - OVERLAP
     windows = np.maximum(0, -(-(counts + 1 - CONTEXT) // step)) + 1
     row = np.repeat(np.arange(len(counts)), windows)
@@ -230,7 +269,12 @@ def score(model: Model, ids: np.ndarray, offsets: np.ndarray, end: int, chunk: i
         chosen = np.take_along_axis(s, model.classes[target][:, :, None], 2)[:, :, 0]
         logs = (chosen - top - np.log(np.exp(s - top[:, :, None]).sum(2))) / np.log(10) + within[at]
         out += np.bincount(r, (logs * counted).sum(1), len(counts))
-    return out
+    return out, pairs
+
+
+def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """A list for each of ``n`` rows; ``rows`` is in order."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)), pa.array(values))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -298,10 +342,12 @@ def score_texts(
         lower, starts, ends, words, begins = _words(data, offsets)
         ids, n = subwords.split(lower, starts, ends, words)
         parts.append(np.insert(ids, np.concatenate(([0], np.cumsum(n)))[begins[1:]], subwords.end))
-    model = train(np.concatenate(parts), Follows.of(seen.where("pair").select("item", "n"), subwords))
+    pairs = seen.where("pair").select("item", "n")
+    follows = Follows.of(pairs, subwords)
+    model = train(np.concatenate(parts), follows, pairs)
 
     kept = docs.select(key, (~F.coalesce(trains, F.lit(False))).alias("held_out"), F.col(text).alias("__text"))
-    added = T.StructType.fromDDL("n_tokens long, known long, gain double, score double, rare array<long>")
+    added = T.StructType.fromDDL("n_tokens long, known long, gain double, score double, rare array<long>, rare_pairs array<long>")
     schema = T.StructType([*kept.schema.fields[:-1], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,31 +356,30 @@ def score_texts(
             for low, high, data, offsets in tb.blocks(batch.column(2), WORD_BLOCK):
                 lower, starts, ends, words, begins = _words(data, offsets)
                 ids, n = splitter.split(lower, starts, ends, words)
-                scores = score(model, ids, np.concatenate(([0], np.cumsum(n)))[begins], splitter.end)
+                scores, rare_pairs = score(model, ids, np.concatenate(([0], np.cumsum(n)))[begins], splitter.end)
                 counts = np.diff(begins)
                 words = np.insert(words, begins[1:], END)
                 rows = np.repeat(np.arange(high - low), counts + 1)
                 place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 found = known[place] == words if len(known) else np.zeros(len(words), bool)
                 gain = np.bincount(rows[found], gains[place[found]], high - low)
-                rare = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(np.bincount(rows[~found], minlength=high - low)))).astype(np.int32)),
-                    pa.array(words[~found].view(np.int64)),
-                )
-                columns = [pa.array(counts + 1), pa.array(np.bincount(rows[found], minlength=high - low)), pa.array(gain), pa.array(scores), rare]
+                rare = _lists(words[~found].view(np.int64), rows[~found], high - low)
+                columns = [pa.array(counts + 1), pa.array(np.bincount(rows[found], minlength=high - low)), pa.array(gain), pa.array(scores), rare, rare_pairs]
                 yield pa.RecordBatch.from_arrays([x.slice(low, high - low) for x in batch.columns[:2]] + columns, schema.names)
 
     scored = stored(kept.mapInArrow(run, schema).withColumn("__row", F.monotonically_increasing_id()))
-    # A word that no training document has adds nothing, so only matches are needed.
+    # What no training document has adds nothing, so only matches are needed.
+    rare_words = scored.select("__row", F.explode("rare").alias("word")).join(counts, "word")
+    rare_pairs = scored.select("__row", F.explode("rare_pairs").alias("item")).join(follows.gains(pairs), "item")
     rare = (
-        scored.select("__row", F.explode("rare").alias("word"))
-        .join(counts, "word")
+        rare_words.select("__row", F.lit(1).alias("word"), F.log10(F.col("n") + 1).alias("word_gain"), F.lit(0.0).alias("pair_gain"))
+        .union(rare_pairs.select("__row", F.lit(0), F.lit(0.0), "gain"))
         .groupBy("__row")
-        .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain"))
+        .agg(F.sum("word").alias("more"), F.sum("word_gain").alias("rare_gain"), F.sum("pair_gain").alias("pair_gain"))
     )
     zero = lambda c: F.coalesce(c, F.lit(0))
     base = F.col("gain") + zero("rare_gain") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return scored.join(rare, "__row", "left").select(
         key, "held_out", "n_tokens", (F.col("known") + zero("more")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), "score",
+        base.alias("base_score"), (F.col("score") + zero("pair_gain")).alias("score"),
     )

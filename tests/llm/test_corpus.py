@@ -166,6 +166,13 @@ def test_text_scores(docs, rows):
     assert {r.train_tokens for r in found} == {sum(len((t or "").encode().split()) + 1 for i, t, *_ in rows if i % 7 != 2)}
 
 
+def test_rare_pairs_count_as_much_as_frequent_ones(docs, monkeypatch):
+    scores = lambda: {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") % 7 != 2).collect()}
+    sent = scores()
+    monkeypatch.setattr(lm, "FREQUENT_PAIR", 1 / 20)
+    assert scores() == pytest.approx(sent, rel=1e-6)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert ngram_join.similar_groups(none).count() == 0
