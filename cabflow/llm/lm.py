@@ -29,6 +29,8 @@ CONTEXT, OVERLAP = 32, 8
 FREQUENT = 1 / 200_000
 #: The same for pairs of neighbouring subword ids.
 FREQUENT_PAIR = 1 / 500_000
+#: Subword ids that one task trains on, and weights that are averaged together.
+PART_IDS, PIECE = 1 << 22, 1 << 14
 #: Bytes of text whose distinct words are split into subwords together.
 WORD_BLOCK = 4 << 20
 #: The end of a text, as a token of its own in the word counts.
@@ -104,6 +106,7 @@ class Follows:
     keys: np.ndarray  # id * size + next id, of the frequent pairs inside words in order
     shares: np.ndarray  # probability of each frequent pair's next id
     least: float  # how often a frequent pair occurs at least
+    n_ids: int  # in the corpus
 
     @classmethod
     def of(cls, counts: DataFrame, subwords: Subwords) -> Follows:
@@ -122,8 +125,8 @@ class Follows:
         least = float(before["n"].to_numpy().sum() * FREQUENT_PAIR)
         frequent = pairs.where(inside & (F.col("n") >= least)).orderBy("item").toArrow()
         keys = frequent["item"].to_numpy()
-        first = usual * begins
-        return cls(size, begins, usual / usual.sum(), first / first.sum(), kinds, seen, stops / seen, keys, frequent["n"].to_numpy() / seen[keys // size], least)
+        first, n_ids = usual * begins, int(single["n"].to_numpy().sum())
+        return cls(size, begins, usual / usual.sum(), first / first.sum(), kinds, seen, stops / seen, keys, frequent["n"].to_numpy() / seen[keys // size], least, n_ids)
 
     @property
     def rest(self) -> np.ndarray:
@@ -197,15 +200,15 @@ class Model:
         share, rare = self.follows.share(before, ids)
         return np.log10(share) - self.counted[before, self.classes[ids]] / np.log(10), rare
 
-    def gradient(self, ids: np.ndarray, targets: np.ndarray) -> neural.Params:
+    def gradient(self, ids: np.ndarray, targets: np.ndarray) -> tuple[neural.Params, np.ndarray]:
+        """The gradient, where ``id`` has only the rows of the ids that occur, and these ids."""
         p, kept, scale = self.params, [], np.float32(self.params["q"].shape[1] ** -0.5)
         s = self.predictions(ids, kept)
         x, q, k, v, a, h = kept
         e = np.exp(s - s.max(2, keepdims=True))
         ds = (e / e.sum(2, keepdims=True) - np.eye(s.shape[2], dtype=np.float32)[targets]) / targets.size
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        g = {name: np.zeros_like(value) for name, value in p.items()}
-        g["out"] = flat(h).T @ flat(ds)
+        g = {"out": flat(h).T @ flat(ds)}
         dh = ds @ p["out"].T
         g["o"] = flat(a @ v).T @ flat(dh)
         dc = dh @ p["o"].T
@@ -216,12 +219,14 @@ class Model:
             g[name] = flat(x).T @ flat(d)
         dx = dh + dq @ p["q"].T + dk @ p["k"].T + dv @ p["v"].T
         g["place"] = dx.sum(0)
-        np.add.at(g["id"], ids.ravel(), flat(dx))
-        return g
+        order = np.argsort(ids, axis=None, kind="stable")
+        used, first = np.unique(ids.ravel()[order], return_index=True)
+        g["id"] = np.add.reduceat(flat(dx)[order], first)
+        return g, used
 
 
-def train(ids: np.ndarray, follows: Follows, counts: DataFrame, *, classes: int = 16, width: int = 16, steps: int = 600, batch: int = 64, rate: float = 0.003, seed: int = 3) -> Model:
-    """Fit a model on a sequence of ids. Classes hold about equal numbers of tokens."""
+def new_model(follows: Follows, counts: DataFrame, *, classes: int = 16, width: int = 16, seed: int = 3) -> Model:
+    """A model that knows the counts alone. Classes hold about equal numbers of tokens."""
     order = np.argsort(-follows.usual, kind="stable")
     group = np.empty(follows.size, np.int64)
     group[order] = np.minimum(np.cumsum(follows.usual[order]) * classes, classes - 1)
@@ -231,14 +236,66 @@ def train(ids: np.ndarray, follows: Follows, counts: DataFrame, *, classes: int
     params = {"id": make(follows.size, width), "place": make(CONTEXT, width), "out": np.zeros((width, classes), np.float32)}
     params |= {name: make(width, width) for name in "qkvo"}
     counted = np.log(follows.class_shares(counts, group, classes) + 1e-12).astype(np.float32)
-    model = Model(params, follows, group, counted)
-    optimiser = neural.Adam(params, rate)
-    padded = np.pad(ids, (0, CONTEXT + 2), mode="wrap")
-    for step in range(steps if len(ids) else 0):
-        at = rng.integers(0, len(ids), batch)[:, None] + np.arange(CONTEXT + 1)
-        window = padded[at]
-        optimiser.update(model.gradient(window[:, :-1], group[window[:, 1:]]), 1 - 0.95 * step / steps)
-    return model
+    return Model(params, follows, group, counted)
+
+
+def train(model: Model, ids: np.ndarray, *, steps: int = 600, batch: int = 64, rate: float = 0.003, seed: int = 3) -> None:
+    """Fit the model on all of a sequence of ids, in ``steps`` steps or as many as it takes to read it once."""
+    rng = np.random.default_rng(seed)
+    optimiser = neural.Adam(model.params, rate)
+    padded = np.pad(ids, (0, CONTEXT + 1), mode="wrap")
+    windows = np.arange(0, len(ids), CONTEXT)
+    steps = max(steps, -(-len(windows) // batch))
+    passes = -(-steps * batch // len(windows))
+    starts = np.concatenate([rng.permutation(windows) for _ in range(passes)])
+    for step in range(steps):
+        window = padded[starts[step * batch : (step + 1) * batch, None] + np.arange(CONTEXT + 1)]
+        found, used = model.gradient(window[:, :-1], model.classes[window[:, 1:]])
+        optimiser.update(found, 1 - 0.95 * step / steps, {"id": used})
+
+
+def sequence(texts: pa.Array, subwords: Subwords) -> np.ndarray:
+    """The ids of all texts one after the other, with an end before the first and after each."""
+    parts = [np.array([subwords.end])]
+    for _, _, data, offsets in tb.blocks(texts, WORD_BLOCK):
+        lower, starts, ends, words, begins = _words(data, offsets)
+        ids, n = subwords.split(lower, starts, ends, words)
+        parts.append(np.insert(ids, np.concatenate(([0], np.cumsum(n)))[begins[1:]], subwords.end))
+    return np.concatenate(parts)
+
+
+def fit(model: Model, docs: DataFrame, key: str, text: str, n_ids: int, vocabulary: str) -> None:
+    """Fit the model on every document, in parts of about ``PART_IDS`` ids that are trained side by side.
+
+    Each round has twice as many parts as the one before. They all begin with the weights found so far, and
+    their mean, by the number of ids, is what the next round begins with. So each document is read for
+    training in one part only, and the parts don't depend on how the table is stored.
+    """
+    parts = n_ids // PART_IDS + 1
+    order = F.xxhash64(key, text)
+    dealt = docs.where(F.length(text) > 0).select(F.pmod(order, F.lit(parts)).alias("part"), order.alias("order"), F.col(text).alias("text"))
+    shapes = {name: value.shape for name, value in model.params.items()}
+    done, many = 0, 1
+    while done < parts:
+
+        def run(table: pa.Table) -> pa.Table:
+            ids = sequence(table.sort_by([("order", "ascending"), ("text", "ascending")])["text"].combine_chunks(), Subwords(vocabulary))
+            train(model, ids)
+            flat = np.concatenate([value.ravel() for value in model.params.values()]).astype(np.float64) * len(ids)
+            pieces = [flat[low : low + PIECE] for low in range(0, len(flat), PIECE)]
+            return pa.table({"piece": pa.array(range(len(pieces)), pa.int64()), "n": pa.array([len(ids)] * len(pieces), pa.int64()), "sums": pa.array(pieces, pa.list_(pa.float64()))})
+
+        def add(table: pa.Table) -> pa.Table:
+            total = np.sum([x.values.to_numpy() for x in table["sums"]], axis=0) / table["n"].to_numpy().sum()
+            return pa.table({"piece": table["piece"][:1], "mean": pa.array([total], pa.list_(pa.float64()))})
+
+        trained = dealt.where(F.col("part").between(done, done + many - 1)).groupBy("part").applyInArrow(run, "piece long, n long, sums array<double>")
+        means = trained.groupBy("piece").applyInArrow(add, "piece long, mean array<double>").toArrow().sort_by("piece")
+        if len(means):
+            flat = means["mean"].combine_chunks().flatten().to_numpy().astype(np.float32)
+            ends = np.cumsum([int(np.prod(shape)) for shape in shapes.values()])
+            model.params = {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), np.split(flat, ends[:-1]), strict=True)}
+        done, many = done + many, 2 * many
 
 
 def score(model: Model, ids: np.ndarray, offsets: np.ndarray, end: int, chunk: int = 256) -> tuple[np.ndarray, pa.Array]:
@@ -314,15 +371,14 @@ def score_texts(
     key: str = "doc_id",
     text: str = "text",
     tokenizer: str | None = None,
-    sample: int = 500,
 ) -> DataFrame:
     """One row per document: key, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     Documents where ``trains`` is true are learned from; null counts as false. Tokens are runs of characters
     other than ASCII white space, with A-Z in lower case, and one end per text. ``base_score`` is the log10
     probability under the training documents' word counts with one added to each, ``score`` that of the
-    attention model with the counted pairs. The attention model is fitted on the ``sample`` training documents that come first
-    in a fixed pseudo-random order; the counts cover all of them. Null and empty texts are a single end.
+    attention model with the counted pairs. The attention model and the counts learn from all training documents.
+    Null and empty texts are a single end.
     ``tokenizer`` is the path of a byte-level vocabulary on the calling machine.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
@@ -336,15 +392,10 @@ def score_texts(
     known, gains = known[order], np.log10(table["n"].to_numpy()[order] + 1.0)
 
     subwords = Subwords(vocabulary)
-    texts = learned.select(text).where(F.length(text) > 0).orderBy(F.xxhash64(key), text).limit(sample).toArrow().column(0)
-    parts = [np.array([subwords.end])]
-    for _, _, data, offsets in tb.blocks(texts.combine_chunks() if len(texts) else pa.array([], pa.string())):
-        lower, starts, ends, words, begins = _words(data, offsets)
-        ids, n = subwords.split(lower, starts, ends, words)
-        parts.append(np.insert(ids, np.concatenate(([0], np.cumsum(n)))[begins[1:]], subwords.end))
     pairs = seen.where("pair").select("item", "n")
     follows = Follows.of(pairs, subwords)
-    model = train(np.concatenate(parts), follows, pairs)
+    model = new_model(follows, pairs)
+    fit(model, learned, key, text, follows.n_ids, vocabulary)
 
     kept = docs.select(key, (~F.coalesce(trains, F.lit(False))).alias("held_out"), F.col(text).alias("__text"))
     added = T.StructType.fromDDL("n_tokens long, known long, gain double, score double, rare array<long>, rare_pairs array<long>")

@@ -124,16 +124,20 @@ class Adam:
         self.first = {k: np.zeros_like(v) for k, v in params.items()}
         self.second = {k: np.zeros_like(v) for k, v in params.items()}
 
-    def update(self, grads: Params, share: float = 1.0) -> None:
-        """One step with ``share`` of the learning rate; long gradients are scaled down to length one."""
+    def update(self, grads: Params, share: float = 1.0, rows: dict[str, np.ndarray] | None = None) -> None:
+        """One step with ``share`` of the learning rate; long gradients are scaled down to length one.
+
+        ``rows`` tells which rows a gradient is for, if it doesn't cover all of them; the others stay as they are.
+        """
         self.step += 1
         length = np.sqrt(sum(float((g**2).sum()) for g in grads.values()))
         for k, g in grads.items():
             g = g / max(1.0, length)
-            self.first[k] += 0.1 * (g - self.first[k])
-            self.second[k] += 0.01 * (g**2 - self.second[k])
-            step = self.first[k] / (1 - 0.9**self.step) / (np.sqrt(self.second[k] / (1 - 0.99**self.step)) + 1e-6)
-            self.params[k] -= (self.rate * share * step).astype(np.float32)
+            at = (rows or {}).get(k, slice(None))
+            self.first[k][at] += 0.1 * (g - self.first[k][at])
+            self.second[k][at] += 0.01 * (g**2 - self.second[k][at])
+            step = self.first[k][at] / (1 - 0.9**self.step) / (np.sqrt(self.second[k][at] / (1 - 0.99**self.step)) + 1e-6)
+            self.params[k][at] -= (self.rate * share * step).astype(np.float32)
 
 
 def decode(s: np.ndarray, trans: np.ndarray) -> np.ndarray:

@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +175,23 @@ def test_rare_pairs_count_as_much_as_frequent_ones(docs, monkeypatch):
     assert scores() == pytest.approx(sent, rel=1e-6)
 
 
+def test_attention_model_is_fitted_on_every_training_document(docs, rows, monkeypatch):
+    monkeypatch.setattr(lm, "PART_IDS", 3000)
+    trained, average = [], lm.fit
+
+    def fit(model, learned, *rest):
+        before = model.params["id"].copy()
+        average(model, learned, *rest)
+        trained.append((model.params["id"] != before).any(axis=1))
+
+    monkeypatch.setattr(lm, "fit", fit)
+    assert all(r.score < 0 for r in lm.score_texts(docs, F.lit(True)).collect())
+    with open(lm.default_tokenizer(), encoding="utf-8") as file:
+        subwords = lm.Subwords(file.read())
+    ids = lm.sequence(pa.array([t for _, t, *_ in rows]), subwords)
+    assert len(ids) > 3 * 3000 and trained[0][np.unique(ids)].all()
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert ngram_join.similar_groups(none).count() == 0
