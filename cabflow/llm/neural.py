@@ -142,14 +142,18 @@ class Adam:
 
 def decode(s: np.ndarray, trans: np.ndarray) -> np.ndarray:
     """The most likely label sequences (steps, sequences) by the Viterbi algorithm."""
-    steps, n, _ = s.shape
+    steps, n, k = s.shape
+    s = np.ascontiguousarray(s.transpose(0, 2, 1))  # long rows of sequences make each step cheap
     best, back = s[0], np.zeros(s.shape, np.int8)
     for t in range(1, steps):
-        options = best[:, :, None] + trans
-        back[t] = options.argmax(1)
-        best = options.max(1) + s[t]
+        top = best[0] + trans[0][:, None]
+        for before in range(1, k):
+            option = best[before] + trans[before][:, None]
+            np.putmask(back[t], option > top, before)
+            np.maximum(top, option, out=top)
+        best = top + s[t]
     labels = np.empty((steps, n), np.int8)
-    labels[-1] = best.argmax(1)
+    labels[-1] = best.argmax(0)
     for t in range(steps - 1, 0, -1):
-        labels[t - 1] = back[t][np.arange(n), labels[t]]
+        labels[t - 1] = back[t][labels[t], np.arange(n)]
     return labels

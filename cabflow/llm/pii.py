@@ -1,9 +1,9 @@
 """Personal data in texts: patterns with check digits, and a character model for what they miss.
 
 The model is a bidirectional LSTM over characters with CRF transitions, trained from labelled spans. It
-reads overlapping windows. Every kind of span holds a digit or an at sign, so windows cover the text
-around those characters, and text far from any is not read. Where windows overlap, each character takes
-the label of the window in whose middle it stands, so a span is found once and whole.
+reads the whole text in overlapping windows, as spelled-out addresses and some passwords are letters only.
+Where windows overlap, each character takes the label of the window in whose middle it stands, so a span
+is found once and whole.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.llm import neural
-from cabflow.llm import textblocks as tb
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-WINDOW, STRIDE, REACH = 64, 32, 40
+#: Characters in a window for training and for reading, and those at either end that only give context.
+WINDOW, READ, MARGIN = 64, 256, 16
 
 Span = tuple[str, int, int]
 
@@ -91,6 +91,7 @@ def example(rng: random.Random) -> tuple[str, list[Span]]:
     personal = {
         "email": lambda: rng.choice([
             f"{word()}.{number(2)}@{word()}.{word()}.com", f"{word()}@{word()}.org", f"{word()} (at) {word()}{number(1)}.net", f"{word()}{number(2)}[at]{word()}.com",
+            f"{word()} {rng.choice(['(at)', '[at]'])} {word()}.{rng.choice(['com', 'org', 'net', 'example'])}", f"{word()}.{word()}{rng.choice(['(at)', '[at]'])}{word()}.{rng.choice(['com', 'org', 'net'])}",
         ]),
         "ip": lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
         "card": lambda: rng.choice(["", " ", "-"]).join(number(4) for _ in range(4)),
@@ -100,15 +101,19 @@ def example(rng: random.Random) -> tuple[str, list[Span]]:
         "secret": lambda: rng.choice([
             _pick(rng, "AKIS", 4, 4) + _pick(rng, string.ascii_uppercase + digits, 16, 16), f"password={_pick(rng, hexa, 10, 24)}", f"token = {quote}{_pick(rng, hexa, 32, 40)}{quote}",
             f"api_key: {_pick(rng, string.ascii_letters + digits, 20, 40)}", f"pwd={_pick(rng, string.ascii_letters + digits, 8, 16)}",
+            f"{rng.choice(['password', 'passwd', 'pwd'])}{rng.choice(['=', ': ', ' = '])}{quote}{_pick(rng, rng.choice([lower, string.ascii_letters]), 8, 20)}{quote}",
+            f"{rng.choice(['password', 'passwd', 'pwd'])}{rng.choice(['=', ': '])}{word()}{_pick(rng, lower, 6, 10)}",
         ]),
     }
     plain = [
         lambda: str(rng.randint(0, 2030)), lambda: f"{rng.randint(0, 12)}.{rng.randint(0, 99)}", lambda: f"{rng.randint(1, 9)}.", lambda: f"version {rng.randint(1, 9)}.{rng.randint(0, 9)}.{rng.randint(0, 9)}",
         lambda: f"{rng.randint(1900, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}", lambda: f"{rng.randint(0, 23)}:{number(2)}", lambda: f"${rng.randint(1, 999)},{number(3)}.{number(2)}", lambda: f"{word()}{rng.randint(1, 99)}",
         lambda: f"{rng.randint(1, 99)}%", lambda: f"[{rng.randint(1, 99)}]", lambda: f"{rng.randint(1, 400)}-{rng.randint(1, 400)}", lambda: f"@{word()}", lambda: f"{rng.randint(1, 99)}/{rng.randint(1, 99)}", lambda: f"{word()} = {rng.randint(0, 99)}",
-        lambda: f"{rng.randint(1, 999)},{number(3)},{number(3)}",
+        lambda: f"{rng.randint(1, 999)},{number(3)},{number(3)}", lambda: f"({word()})", lambda: f"[{word()}]", lambda: f"{word()}: {word()}", lambda: f"{word()} = {word()}", lambda: f"{word()}.{word()}",
+        lambda: f"{word()}={quote}{word()}{quote}", lambda: f"{word()}_{word()}({word()})", lambda: f"<{word()}>", lambda: _pick(rng, lower, 10, 24), lambda: rng.choice(["password", "at", "token", "(at)"]),
     ]
     text, spans = "", []
+    loud = rng.random() < 0.15  # some lines are all capitals
     for _ in range(rng.randint(8, 20)):
         choice = rng.random()
         if choice < 0.12:
@@ -117,8 +122,8 @@ def example(rng: random.Random) -> tuple[str, list[Span]]:
             spans.append((kind, len(text), len(text) + len(part)))
         else:
             part = rng.choice(plain)() if choice < 0.24 else word()
-            part = part.capitalize() if rng.random() < 0.15 else part
-        text += part + rng.choice([" "] * 8 + [", ", ". ", ".\n", "\n"])
+            part = part.upper() if loud else part.capitalize() if rng.random() < 0.15 else part
+        text += part + rng.choice([" ", "!! "] * 4 * loud or [" "] * 8 + [", ", ". ", ".\n", "\n"])
     return text, spans
 
 
@@ -152,29 +157,19 @@ def train(steps: int = 350, hidden: int = 24, batch: int = 40, seed: int = 7, ex
     return params
 
 
-def _starts(text: str) -> np.ndarray:
-    """Where the windows of a text begin, so that each digit and at sign has ``REACH`` characters around it."""
-    codes = encode(text)
-    anchors = np.flatnonzero(((codes >= 17) & (codes <= 26)) | (codes == 33))
-    slots = [np.arange((a - REACH) // STRIDE, (a + REACH) // STRIDE + 1) for a in anchors[np.r_[True, np.diff(anchors // 8) > 0]]] if len(anchors) else []
-    return np.unique(np.concatenate(slots)) * STRIDE - STRIDE // 2 if slots else np.zeros(0, np.int64)
-
-
-def model_spans(params: neural.Params, texts: Sequence[str], batch: int = 4096) -> list[list[Span]]:
+def model_spans(params: neural.Params, texts: Sequence[str], batch: int = 512) -> list[list[Span]]:
     """The spans that the model finds in each text."""
-    places = [(i, int(s)) for i, text in enumerate(texts) for s in _starts(text)]
-    margin = 2 * WINDOW  # windows may begin before a text and end after it
-    codes = [np.pad(encode(text), margin) for text in texts]
+    step = READ - 2 * MARGIN
+    places = [(i, at) for i, text in enumerate(texts) for at in range(0, len(text), step)]
+    codes = [np.pad(encode(text), (MARGIN, READ)) for text in texts]  # windows may begin before a text and end after it
     labels = [np.zeros(len(x), np.int8) for x in codes]
-    middle = (WINDOW - STRIDE) // 2
     for low in range(0, len(places), batch):
         part = places[low : low + batch]
-        x = np.stack([codes[i][s + margin : s + margin + WINDOW] for i, s in part], axis=1)
+        x = np.stack([codes[i][at : at + READ] for i, at in part], axis=1)
         found = neural.decode(neural.scores(params, x, np.ones(x.shape, np.float32)), params["trans"])
-        for (i, s), column in zip(part, found.T, strict=True):
-            at = s + margin + middle
-            labels[i][at : at + STRIDE] = column[middle : middle + STRIDE]
-    return [_runs(text, marks[margin:-margin]) for text, marks in zip(texts, labels, strict=True)]
+        for (i, at), column in zip(part, found.T, strict=True):
+            labels[i][at : at + step] = column[MARGIN:-MARGIN]
+    return [_runs(text, marks[: len(text)]) for text, marks in zip(texts, labels, strict=True)]
 
 
 def _runs(text: str, labels: np.ndarray) -> list[Span]:
@@ -194,7 +189,7 @@ def _runs(text: str, labels: np.ndarray) -> list[Span]:
         # A closing quote stays if the span holds its opening one.
         while low < high and (text[high - 1] in " \t\n,;:.!?>]" or text[high - 1] in "\"'" and text[low:high].count(text[high - 1]) % 2):
             high -= 1
-        if high - low >= 7 and re.search("[0-9@]", text[low:high]) and not (found and found[-1][2] > low):
+        if high - low >= 7 and not (found and found[-1][2] > low):
             found.append((kind, low, high))
     return found
 
@@ -209,14 +204,6 @@ def all_spans(params: neural.Params, texts: Sequence[str]) -> list[tuple[list[Sp
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
-ANCHORS = tb.members((0x30, 0x39), (0x40, 0x40))
-
-
-def _flagged(column: pa.Array) -> np.ndarray:
-    """The rows whose text has a digit or an at sign; no other can hold personal data."""
-    data, offsets = tb.buffers(column)
-    found = np.flatnonzero(ANCHORS[data[offsets[0] : offsets[-1]]]) + offsets[0]
-    return np.unique(np.searchsorted(offsets, found, side="right") - 1)
 
 
 def find(docs: DataFrame, *, keep: Sequence[str] = ("doc_id",), text: str = "text", params: neural.Params | None = None) -> DataFrame:
@@ -234,12 +221,11 @@ def find(docs: DataFrame, *, keep: Sequence[str] = ("doc_id",), text: str = "tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(len(keep))
-            rows = _flagged(column)
-            base, both = [[] for _ in range(len(column))], [[] for _ in range(len(column))]
-            for low in range(0, len(rows), 64):
-                part = rows[low : low + 64].tolist()
-                for i, (a, b) in zip(part, all_spans(params, [column[i].as_py() for i in part]), strict=True):
-                    base[i], both[i] = as_rows(a), as_rows(b)
+            base, both = [], []
+            for low in range(0, len(column), 64):
+                for a, b in all_spans(params, [text or "" for text in column.slice(low, 64).to_pylist()]):
+                    base.append(as_rows(a))
+                    both.append(as_rows(b))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(base, kind), pa.array(both, kind)], [*keep, "pattern_spans", "spans"])
 
     return kept.mapInArrow(run, schema)

@@ -148,6 +148,15 @@ def test_personal_data(spark):
     assert (masked[2].text, masked[3].text, masked[4].text) == (None, "", "plain words")
 
 
+def test_personal_data_without_digits(spark):
+    # Invented addresses and a made-up password.
+    texts = ["please write to jane (at) example.com about the lower meadow", "then log in with password=correcthorse and close the window"]
+    found = pii.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), params=pii.train()).collect()
+    assert {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.stop]) for s in r.spans] for r in found} == {
+        0: [("email", "jane (at) example.com")], 1: [("secret", "password=correcthorse")],
+    }
+
+
 def test_page_texts(spark):
     params = pages.train()
     rng = random.Random(77)
