@@ -83,13 +83,15 @@ class TestPart:
 
 def _longest(hits: np.ndarray, which: np.ndarray, suffixes: TestSuffixes) -> int:
     """Words of the longest passage that stands in one test text as it does here."""
-    best = length = 0
-    open_places, before = np.zeros(0, np.int64), -2
+    best, before = 0, -2
+    open_places = lengths = np.zeros(0, np.int64)
     for at, suffix in zip(hits.tolist(), which.tolist(), strict=True):
         places = suffixes.places[suffixes.first[suffix] : suffixes.first[suffix + 1]]
-        going = np.intersect1d(open_places + 1, places) if at == before + 1 else open_places[:0]
-        length = length + 1 if len(going) else suffixes.length
-        open_places, before, best = (going if len(going) else places), at, max(best, length)
+        reached = np.full(len(places), suffixes.length)
+        if at == before + 1:
+            _, old, new = np.intersect1d(open_places + 1, places, assume_unique=True, return_indices=True)
+            reached[new] = lengths[old] + 1
+        open_places, lengths, before, best = places, reached, at, max(best, int(reached.max()))
     return best
 
 

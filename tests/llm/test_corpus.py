@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.llm import contamination, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
+from cabflow.llm import textblocks as tb
 
 SCHEMA = "doc_id long, text string, source string, n_words long, spans string"
 
@@ -101,6 +102,12 @@ def test_benchmark_passages_are_found_in_parts_as_at_once(spark, docs, rows):
     assert {r.doc_id for r in contamination.without_passages(docs, benchmark).collect()} == {i for i, r in once.items() if not r.spans}
 
 
+def test_longest_match_may_begin_inside_that_of_another_item():
+    part = contamination.TestPart.of(["1", "2"], pa.array(["x s t", "s t u v"]), 2)
+    words, offsets = contamination._words(*tb.buffers(pa.array(["x s t u v"])))
+    assert contamination.search_shard(words, offsets, part)[0][0] == 4
+
+
 def test_mix_keeps_every_row_and_stays_within_a_block(spark):
     table = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("if(id % 10 < 7, 'big', if(id % 10 < 9, 'mid', null))").alias("source"))
     weights = {"big": 0.5, "mid": 0.3, "": 0.2}
