@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
+from cabflow.llm import contamination, infill, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
 from cabflow.session import new_run_dir
 
 
@@ -85,3 +85,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix that raises the share of small sources."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "n_chars")
     return mixing.mix(docs, size=F.col("n_chars"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of every document, and the texts rebuilt from them, by their hashes."""
+    made = infill.to_infill(_table(spark, folder, "documents"))
+    rebuilt = infill.original(F.col("form"), F.col("output"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"),
+    )
