@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, infill, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
+from cabflow.llm import contamination, infill, lines, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
 from cabflow.session import new_run_dir
 
 
@@ -95,3 +95,11 @@ def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"),
     )
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that at least three documents share."""
+    docs = _table(spark, folder, "documents")
+    index = lines.LineIndex(spark, new_run_dir(spark, "lines"))
+    index.add(docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
