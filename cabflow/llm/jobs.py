@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, infill, lines, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
+from cabflow.llm import alignment, contamination, infill, lines, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
 from cabflow.session import new_run_dir
 
 
@@ -103,3 +103,8 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     index = lines.LineIndex(spark, new_run_dir(spark, "lines"))
     index.add(docs)
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document, and how common the links are."""
+    return alignment.score_links(_table(spark, folder, "documents"))

@@ -17,7 +17,7 @@ FOOTER = "All rights are reserved, ça va de soi"
 TEXTS = [
     (1, f"one\n{FOOTER}\n{FOOTER}"), (2, f" {FOOTER.upper().replace('Ç', 'ç')}\t\ntwo\n"), (3, FOOTER), (4, ""), (5, None),
     (6, f"six\r\n\n{FOOTER}\r"), (6, f"six\r\n\n{FOOTER}\r"), (7, "short\n" * 4), (8, "short"), (9, "short"), (None, FOOTER), (10, "x" * 3_000_000 + "\nlong"),
-]
+]
 
 
 def key_of(line):
