@@ -14,24 +14,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum_sql(col: str) -> str:
-    """SQL for the sum of a numeric column that no partitioning changes, as DOUBLE.
+def sum_parts_sql(col: str) -> dict[str, str]:
+    """SQL for the parts that make up the exact sum of a numeric column, by name.
 
     Values are split into whole part, millionths and the six digits after them. Each part is summed as
     BIGINT, which is exact and far cheaper than a decimal sum. Values from 1e12 on, infinite ones among
-    them, are summed as they are and added. NULL when there are no values.
+    them, are summed as they are. Parts of several groups are added to get those of all.
     """
     x = f"CAST({col} AS DOUBLE)"
     small = f"IF(abs({x}) < 1e12D, {x}, NULL)"
     millionths = f"(({small} - floor({small})) * 1e6D)"
-    parts = (
-        f"CAST(sum(floor({small})) AS DECIMAL(20,0)) + CAST(sum(floor({millionths})) AS DECIMAL(20,0)) * 0.000001BD"
-        f" + CAST(sum(CAST(rint(({millionths} - floor({millionths})) * 1e6D) AS BIGINT)) AS DECIMAL(20,0)) * 0.000000000001BD"
-    )
-    total, large = f"CAST({parts} AS DOUBLE)", f"sum(IF(abs({x}) < 1e12D, NULL, {x}))"
+    return {
+        "whole": f"sum(floor({small}))",
+        "millionths": f"sum(floor({millionths}))",
+        "rest": f"sum(CAST(rint(({millionths} - floor({millionths})) * 1e6D) AS BIGINT))",
+        "large": f"sum(IF(abs({x}) < 1e12D, NULL, {x}))",
+    }
+
+
+def joined_sum_sql(whole: str, millionths: str, rest: str, large: str) -> str:
+    """SQL for a sum as DOUBLE from its parts. NULL when there are no values."""
+    whole, millionths, rest = (f"CAST({x} AS DECIMAL(20,0))" for x in (whole, millionths, rest))
+    total = f"CAST({whole} + {millionths} * 0.000001BD + {rest} * 0.000000000001BD AS DOUBLE)"
     return f"coalesce({total} + {large}, {total}, {large})"
 
 
+def exact_sum_sql(col: str) -> str:
+    """SQL for the sum of a numeric column that no partitioning changes, as DOUBLE. NULL when there are no values."""
+    return joined_sum_sql(**sum_parts_sql(col))
+
+
 def exact_avg_sql(col: str) -> str:
     """SQL for the mean of the non-NULL values, summed as in ``exact_sum_sql``. NULL when there are none."""
     return f"try_divide({exact_sum_sql(col)}, CAST(count({col}) AS DOUBLE))"

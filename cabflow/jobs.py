@@ -3,17 +3,20 @@
 Each job takes a SparkSession and the archive folder (see
 :mod:`cabflow.sources.archive`) and returns a DataFrame. Jobs only wire
 sources to the operators and presets in :mod:`cabflow.plans`; all the work is
-lazy Spark plans, nothing is collected.
+lazy Spark plans, nothing is collected. Staging trips, quarantine and marts are
+kept in a warehouse that lasts, and rebuilt when the archive's files change.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.plans import (
     analytics,
     deliveries,
-    marts,
     planning,
     profile,
     quality,
@@ -23,10 +26,10 @@ from cabflow.plans import (
     views,
     zones,
 )
-from cabflow.plans.pipeline import build_trip_fact, publish_marts
-from cabflow.plans.warehouse import Warehouse, create_layers, stored_docs, write_table
-from cabflow.session import new_run_dir
-from cabflow.sources.archive import archive_raw_trips, delivery_log, operating_costs, taxi_zones
+from cabflow.plans.pipeline import build_quarantine, build_staging, build_trip_fact, publish_marts
+from cabflow.plans.warehouse import Warehouse, create_layers, folder_state, is_current, note_source, stored_docs
+from cabflow.session import shared_root
+from cabflow.sources.archive import archive_raw_trips, delivery_log, operating_costs, taxi_zones, trip_table_paths
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,30 +39,44 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 # --- staging and quarantine -------------------------------------------------
 
 
-def _published_staging(spark: SparkSession, folder: str) -> Warehouse:
-    """A fresh warehouse below the shared folder with the staging table rebuilt.
+def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The lasting warehouse of an archive, below the shared folder, under names of its own.
 
-    Its layers get names of their own, so publishing never re-points tables
-    of another warehouse registered in the same session.
+    All jobs over the archive share it, so none leaves tables of its own behind.
     """
-    root = new_run_dir(spark, "warehouse")
-    tag = root.rsplit("-", 1)[-1]
-    wh = Warehouse.at(root, f"raw_{tag}", f"staging_{tag}", f"final_{tag}")
+    root = shared_root(spark)
+    tag = hashlib.sha256(f"{root} {folder}".encode()).hexdigest()[:12]
+    wh = Warehouse.at(f"{root}/cabflow-archive-{tag}", f"raw_{tag}", f"staging_{tag}", f"final_{tag}")
     create_layers(spark, wh)
-    write_table(spark, _clean(spark, folder), wh.staging_table, wh.staging_path,
-                *views.STAGING_DOCS)
+    return wh
+
+
+def _build(spark: SparkSession, folder: str, table: str, build: Callable[[DataFrame], object]) -> None:
+    """Build a table from the archived trips unless it was built from the very same files."""
+    state = folder_state(spark, trip_table_paths(folder))
+    if not is_current(spark, table, state):
+        build(archive_raw_trips(spark, folder))
+        note_source(spark, table, state)
+
+
+def _published(spark: SparkSession, folder: str) -> Warehouse:
+    """The archive's warehouse with current staging trips and the marts as views over them."""
+    wh = _warehouse(spark, folder)
+    _build(spark, folder, wh.staging_table, lambda raw: build_staging(spark, wh, raw))
+    publish_marts(spark, wh)
     return wh
 
 
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid trips with duration, pickup time parts, speed and tip percentage,
-    written as the staging table and read back from it."""
-    return spark.table(_published_staging(spark, folder).staging_table)
+    """Valid trips with duration, pickup time parts, speed and tip percentage: the staging table."""
+    return spark.table(_published(spark, folder).staging_table)
 
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw trips cleaning drops, each with every rule it fails."""
-    return trips.rejected_trips(archive_raw_trips(spark, folder))
+    """Raw trips cleaning drops, each with every rule it fails: the quarantine table beside staging."""
+    wh = _warehouse(spark, folder)
+    _build(spark, folder, wh.quarantine_table, lambda raw: build_quarantine(spark, wh, raw))
+    return spark.table(wh.quarantine_table)
 
 
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +92,7 @@ def retention_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips with distance band, day period and weekday/weekend labels,
     written as the trip fact table and read back from it."""
-    wh = _published_staging(spark, folder)
+    wh = _published(spark, folder)
     return spark.table(build_trip_fact(spark, wh))
 
 
@@ -83,15 +100,18 @@ def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.daily_summary(_clean(spark, folder))
+    """Trips, mean distance and revenue per pickup date: a view over the staging table."""
+    return spark.table(_published(spark, folder).view("daily_summary"))
 
 
 def hourly_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.hourly_patterns(_clean(spark, folder))
+    """Trips, mean revenue and mean speed per hour of day: a view over the staging table."""
+    return spark.table(_published(spark, folder).view("hourly_patterns"))
 
 
 def zone_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.zone_analysis(_clean(spark, folder))
+    """Trips, mean revenue and share of trips per pickup zone: a view over the staging table."""
+    return spark.table(_published(spark, folder).view("zone_analysis"))
 
 
 # --- analytics ---------------------------------------------------------------
@@ -256,14 +276,8 @@ def file_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def persist_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """Build staging and the mart views from the archive, store their comments,
-    and return the comments as the catalog holds them.
-
-    The warehouse is created in a fresh folder below the shared checkpoint
-    folder, with layer names of its own.
-    """
-    wh = _published_staging(spark, folder)
-    publish_marts(spark, wh)
+    """The comments of the staging table and the mart views, as the catalog holds them."""
+    wh = _published(spark, folder)
     return stored_docs(spark, [wh.staging_table] + [wh.view(m) for m in views.MART_SQL])
 
 

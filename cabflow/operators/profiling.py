@@ -107,11 +107,6 @@ def cardinality(
     return df.agg(*cardinality_aggs(columns, approximate, rsd))
 
 
-def violation_aggs(name: str, predicate: Column) -> list[Column]:
-    """Count of rows where the predicate is TRUE (NULL does not count)."""
-    return [F.count_if(predicate).alias(name)]
-
-
 def violation_rate(df: DataFrame, predicate: Column) -> DataFrame:
     """invalid_trips = rows matching, percent_invalid = their share of all rows.
 

@@ -89,10 +89,6 @@ RATE_STATEMENTS = {
 }
 
 
-def describe_raw(spark: SparkSession) -> DataFrame:
-    return describe(spark, RAW_SCHEMA)
-
-
 def profile_completeness(raw: DataFrame) -> DataFrame:
     return completeness(raw, COMPLETENESS_ALIASES)
 

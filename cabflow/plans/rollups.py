@@ -1,15 +1,10 @@
-"""Mergeable running totals behind the marts and the data-check report.
-
-A mart's figures are counts, exact decimal sums and non-NULL counts per
-group; means are derived from them at the end. Such totals can be computed
-in one pass over a batch, kept as Spark streaming state, and combined across
-groups, so batch and streaming jobs share them.
-
-``model_totals`` computes, in a single aggregation, the totals of every model
-the data checks need - the row-level check failures of the staging trips and
-the per-date, per-hour and per-zone marts - keyed by (grain, key). Each clean
-row is counted once per grain. The output has one row per date, hour and zone
-plus one, so it stays small however many trips there are.
+"""Running totals behind the streamed marts and the data-check report.
+
+A mart's figures are counts, the parts of exact sums and non-NULL counts per group; means are derived from
+them at the end. Such totals can be kept as Spark streaming state and combined across groups.
+
+The data checks need less: how many trips fail each row-level check, and which dates, hours and zones have
+trips. Both come from one aggregation, or the first from the job that writes the trips.
 """
 
 from __future__ import annotations
@@ -17,34 +12,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.measures import EXACT_SUM_TYPE
+from cabflow.functions.measures import joined_sum_sql, sum_parts_sql
 from cabflow.functions.timeparts import date_from_parts
 from cabflow.operators.aggregates import with_share
-from cabflow.operators.checks import run_checks
+from cabflow.operators.checks import Check, run_checks
 from cabflow.plans import quality
 from cabflow.session import materialize
 
 
-def _dec_sum(col: str) -> Column:
-    return F.sum(F.col(col).cast(EXACT_SUM_TYPE)).alias(f"s_{col}")
-
-
-def _count(col: str) -> Column:
-    return F.count(col).alias(f"c_{col}")
-
-
 TOTALS = ("total_amount", "trip_distance", "avg_speed_mph")
 
 
 def totals() -> list[Column]:
+    """Trips, and the exact sum's parts and the number of values of each measure."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for c in TOTALS:
-        aggs += [_dec_sum(c), _count(c)]
+        aggs += [F.expr(sql).alias(f"{c}_{part}") for part, sql in sum_parts_sql(c).items()]
+        aggs.append(F.count(c).alias(f"{c}_count"))
     return aggs
 
 
+def _sum(col: str) -> Column:
+    return F.expr(joined_sum_sql(**{part: f"{col}_{part}" for part in sum_parts_sql(col)}))
+
+
 def _mean(col: str) -> Column:
-    return F.try_divide(F.col(f"s_{col}").cast("double"), F.col(f"c_{col}").cast("double"))
+    return F.try_divide(_sum(col), F.col(f"{col}_count").cast("double"))
 
 
 def daily_from_totals(t: DataFrame) -> DataFrame:
@@ -52,7 +45,7 @@ def daily_from_totals(t: DataFrame) -> DataFrame:
         "pickup_date",
         F.col("n").alias("nb_trajet"),
         _mean("trip_distance").alias("avg_trip_distance"),
-        F.col("s_total_amount").cast("double").alias("total_revenue"),
+        _sum("total_amount").alias("total_revenue"),
     )
 
 
@@ -78,7 +71,7 @@ def kpis_from_totals(t: DataFrame) -> DataFrame:
     return t.select(
         "window_start",
         F.col("n").alias("nb_trajet"),
-        F.col("s_total_amount").cast("double").alias("total_revenue"),
+        _sum("total_amount").alias("total_revenue"),
         _mean("total_amount").alias("avg_revenue"),
     )
 
@@ -87,96 +80,76 @@ def pickup_date() -> Column:
     return date_from_parts("pickup_year", "pickup_month", "pickup_day")
 
 
-_GRAINS = ("rows", "daily", "hourly", "zone")
+_GRAINS = {"daily_summary": "pickup_date", "hourly_patterns": "pickup_hour", "zone_analysis": "pulocationid"}
+
 
+def _row_checks() -> list[Check]:
+    return [c for c in quality.trip_checks() if c.model == quality.STAGING]
 
-def model_totals(clean: DataFrame) -> DataFrame:
-    """One aggregation holding every model's state, keyed by (grain, key).
 
-    Each clean row is counted once per grain: in the row-level check counts,
-    under its pickup date, its pickup hour and its pickup zone.
+def stream_check_totals(clean: DataFrame) -> DataFrame:
+    """Failures of the row-level checks and trips per date, hour and zone, in one small aggregation.
+
+    Each trip counts once for its date, hour and zone each, and once for the checks. The result has a row
+    for every date, hour and zone and one more (``grain`` NULL), so a stream can keep it as its state.
     """
-    row_checks = [c for c in quality.trip_checks() if c.model == quality.STAGING]
-    keys = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(g).alias("grain"),
-                    (pickup_date() if g == "daily" else F.lit(None).cast("date")).alias("pickup_date"),
-                    (F.col("pickup_hour") if g == "hourly" else F.lit(None).cast("int")).alias(
-                        "pickup_hour"
-                    ),
-                    (F.col("pulocationid") if g == "zone" else F.lit(None).cast("bigint")).alias(
-                        "pulocationid"
-                    ),
-                )
-                for g in _GRAINS
-            ]
-        )
-    ).alias("k")
-    flagged = clean.select(
-        keys,
-        *TOTALS,
-        *[c.failing().alias(c.name) for c in row_checks],
-    ).select("k.*", *TOTALS, *[c.name for c in row_checks])
-    return flagged.groupBy("grain", "pickup_date", "pickup_hour", "pulocationid").agg(
-        *totals(), *[F.count_if(F.col(c.name)).alias(c.name) for c in row_checks]
-    )
+    place = {"pickup_date": pickup_date(), "pickup_hour": F.col("pickup_hour"), "pulocationid": F.col("pulocationid")}
+    no_key = F.lit(None).cast("string")
+    keys = [F.struct(F.lit(model).alias("grain"), place[key].cast("string").alias("key")) for model, key in _GRAINS.items()]
+    checks = _row_checks()
+    failed = [c.failing().alias(c.name) for c in checks]
+    copies = clean.select(F.explode(F.array(F.struct(no_key.alias("grain"), no_key.alias("key")), *keys)).alias("k"), *failed)
+    counts = [F.count_if(F.col("k.grain").isNull() & F.col(c.name)).alias(c.name) for c in checks]
+    return copies.groupBy("k.grain", "k.key").agg(F.count("*").alias("n"), *counts)
 
 
-def report_from_totals(t: DataFrame) -> DataFrame:
-    """The 26-check report from the combined state."""
-    row_names = [c.name for c in quality.trip_checks() if c.model == quality.STAGING]
-    grain = F.col("grain")
-    models = {
-        quality.STAGING: None,
-        "daily_summary": daily_from_totals(t.where(grain == "daily")),
-        "hourly_patterns": hourly_from_totals(t.where(grain == "hourly")),
-        "zone_analysis": zone_from_totals(t.where(grain == "zone")),
-    }
-    rows = t.where(grain == "rows").select(*row_names)
-    # With no trips yet the row grain is absent: every count is then zero.
-    zero = t.sparkSession.range(1).select(*[F.lit(0).cast("bigint").alias(n) for n in row_names])
-    counts = rows.unionByName(zero).agg(*[F.sum(n).alias(n) for n in row_names])
-    return run_checks(models, quality.trip_checks(), row_counts={quality.STAGING: counts})
+def _report(row_failures: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
+    return run_checks({quality.STAGING: None, **marts}, quality.trip_checks(), row_counts={quality.STAGING: row_failures})
 
 
-# The finest grain the marts are rolled up from: one row per pickup date,
-# hour and zone with trips, bounded by the calendar and the zone list.
-FINE_KEYS = ("pickup_date", "pickup_hour", "pulocationid")
+def _summed(failures: DataFrame) -> DataFrame:
+    return failures.agg(*[F.coalesce(F.sum(c.name), F.lit(0)).cast("bigint").alias(c.name) for c in _row_checks()])
 
 
-def fine_totals(clean: DataFrame) -> DataFrame:
-    """Totals and row-level check failures per (pickup date, hour, zone)."""
-    row_checks = [c for c in quality.trip_checks() if c.model == quality.STAGING]
-    return clean.groupBy(pickup_date().alias("pickup_date"), "pickup_hour", "pulocationid").agg(
-        *totals(), *[F.count_if(c.failing()).alias(c.name) for c in row_checks]
-    )
+def report_from_stream(t: DataFrame) -> DataFrame:
+    """The 26-check report from what ``stream_check_totals`` keeps."""
+    volume = {"daily_summary": "nb_trajet", "hourly_patterns": "nb_trajet", "zone_analysis": "trip_volume"}
+    marts = {model: t.where(F.col("grain") == model).select(F.col("key").alias(key), F.col("n").alias(volume[model])) for model, key in _GRAINS.items()}
+    return _report(_summed(t), marts)
 
 
-def rollup(fine: DataFrame, *keys: str) -> DataFrame:
-    """Re-aggregate fine totals to coarser keys; sums stay exact."""
-    sums = [F.sum("n").alias("n")]
-    for c in TOTALS:
-        sums += [F.sum(f"s_{c}").alias(f"s_{c}"), F.sum(f"c_{c}").alias(f"c_{c}")]
-    return fine.groupBy(*keys).agg(*sums)
+def key_counts(clean: DataFrame, *others: Column) -> DataFrame:
+    """Trips, and other aggregates, per pickup date, hour and zone: bounded by the calendar and the zone list."""
+    return clean.groupBy(pickup_date().alias("pickup_date"), "pickup_hour", "pulocationid").agg(F.count("*").alias("n"), *others)
+
+
+def mart_keys(counts: DataFrame) -> dict[str, DataFrame]:
+    """The keys and volumes of the three marts, from ``key_counts``."""
+    n = F.sum("n")
+    return {
+        "daily_summary": counts.groupBy("pickup_date").agg(n.alias("nb_trajet")),
+        "hourly_patterns": counts.groupBy("pickup_hour").agg(n.alias("nb_trajet")),
+        "zone_analysis": counts.groupBy("pulocationid").agg(n.alias("trip_volume")),
+    }
+
+
+def row_failures() -> list[Column]:
+    """An aggregate for each row-level check: the trips that fail it."""
+    return [F.count_if(c.failing()).alias(c.name) for c in _row_checks()]
 
 
 def check_suite_one_pass(clean: DataFrame) -> DataFrame:
     """The 26-check report of the clean trips and their marts from one scan.
 
-    One aggregation at the (date, hour, zone) grain carries every figure; the
-    three marts are small re-aggregations of it and the row-level check
-    counts are its column sums. The fine aggregate is materialised once, so
-    the raw trips are read a single time.
+    One aggregation per date, hour and zone carries the failures of the row-level checks and the trips, from
+    which the keys of the three marts follow. It is materialised once, so the trips are read a single time.
     """
-    fine = materialize(fine_totals(clean))
-    row_names = [c.name for c in quality.trip_checks() if c.model == quality.STAGING]
-    models = {
-        quality.STAGING: None,
-        "daily_summary": daily_from_totals(rollup(fine, "pickup_date")),
-        "hourly_patterns": hourly_from_totals(rollup(fine, "pickup_hour")),
-        "zone_analysis": zone_from_totals(rollup(fine, "pulocationid")),
-    }
-    counts = fine.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in row_names])
-    return run_checks(models, quality.trip_checks(), row_counts={quality.STAGING: counts})
+    counts = materialize(key_counts(clean, *row_failures()))
+    return _report(_summed(counts), mart_keys(counts))
+
+
+def check_suite_after_write(counts: DataFrame, failures: dict[str, int]) -> DataFrame:
+    """The 26-check report from ``key_counts`` of the staging trips and the ``row_failures`` seen while they were written."""
+    names = [c.name for c in _row_checks()]
+    row = counts.sparkSession.createDataFrame([tuple(failures[x] for x in names)], ", ".join(f"`{x}` bigint" for x in names))
+    return _report(row, mart_keys(counts))

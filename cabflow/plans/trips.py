@@ -11,9 +11,7 @@ stage: no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.measures import day_period, day_type, distance_band, percent_of, speed_mph
@@ -30,7 +28,7 @@ from cabflow.operators.cleaning import (
     present,
     reject,
 )
-from cabflow.sources.raw import RAW_COLUMNS, TRIP_COLUMNS, read_raw_trips
+from cabflow.sources.raw import RAW_COLUMNS, TRIP_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -147,17 +145,11 @@ def with_categories(clean: DataFrame) -> DataFrame:
     )
 
 
-def read_clean_trips(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
-    """Clean trips straight from raw trip tables."""
-    return clean_trips(read_raw_trips(spark, sources))
-
-
 __all__ = [
     "CLEAN_COLUMNS",
     "RULE_NAMES",
     "clean_trips",
     "enrich",
-    "read_clean_trips",
     "rejected_trips",
     "rejection_summary",
     "retention_by_file",

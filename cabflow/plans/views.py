@@ -69,6 +69,11 @@ STAGING_DOCS = (
     },
 )
 
+QUARANTINE_DOCS = (
+    "Raw yellow-cab trips that cleaning left out, with the reasons",
+    {"file_name": "Monthly delivery the trip came in", "reasons": "Cleaning rules the trip fails, in their order"},
+)
+
 TRIP_FACT_DOCS = (
     "Clean trips with pickup date, distance band, day period and day type",
     {
@@ -122,4 +127,4 @@ MART_SQL = {
     "zone_analysis": zone_analysis_sql,
 }
 
-__all__ = ["MART_COLUMNS", "MART_DOCS", "MART_SQL", "STAGING_DOCS", "TRIP_FACT_DOCS"]
+__all__ = ["MART_COLUMNS", "MART_DOCS", "MART_SQL", "QUARANTINE_DOCS", "STAGING_DOCS", "TRIP_FACT_DOCS"]

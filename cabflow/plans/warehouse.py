@@ -2,13 +2,16 @@
 
 * ``raw.yellow_tripdata`` - external Parquet table partitioned by
   ``file_name``, written by the loaders in :mod:`cabflow.sources.landing`.
-* ``staging.clean_trips`` - external Parquet table, rebuilt in full.
+* ``staging.clean_trips`` - external Parquet table, rebuilt in full, and beside it
+  ``staging.rejected_trips``, the raw trips that it leaves out, with reasons.
 * ``final.<mart>`` - catalog views over the staging table, so they always
   show the current staging rows.
 
-Every table has an explicit location below the warehouse root, so a new
-session can register the same tables again over the existing files.
-Descriptions are stored as table and column comments.
+Every table has an explicit location below the warehouse root. A table that is
+rebuilt has two folders there: the new rows go to the one not in use, and only
+when all are written does the catalog switch to it. Until then, and if the
+rebuild fails, readers and views see the old rows. Descriptions are stored as
+table and column comments.
 """
 
 from __future__ import annotations
@@ -16,12 +19,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cabflow.sources.landing import create_raw_table
-from cabflow.sources.raw import RAW_SCHEMA
+from cabflow.sources.tables import quoted, table_location
 
 
 def layer_name(custom: str | None, default: str) -> str:
@@ -64,20 +68,18 @@ class Warehouse:
         return f"{self.staging_db}.clean_trips"
 
     @property
-    def staging_path(self) -> str:
-        return f"{self.db_path(self.staging_db)}/clean_trips"
+    def quarantine_table(self) -> str:
+        return f"{self.staging_db}.rejected_trips"
 
-    def table_path(self, db: str, name: str) -> str:
-        return f"{self.db_path(db)}/{name}"
+    def table_path(self, name: str) -> str:
+        """Where the rows of ``database.table`` are kept."""
+        db, table = name.split(".")
+        return f"{self.db_path(db)}/{table}"
 
     def view(self, name: str) -> str:
         return f"{self.final_db}.{name}"
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_layers(spark: SparkSession, wh: Warehouse) -> None:
     """Create the three databases and an empty typed raw table, if absent.
 
@@ -86,22 +88,9 @@ def create_layers(spark: SparkSession, wh: Warehouse) -> None:
     its files) and its partitions recovered, so the catalog never points at
     another warehouse's folder.
     """
-    create_raw_table(spark, wh.raw_path, keep_rows=True)
     for db in (wh.raw_db, wh.staging_db, wh.final_db):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION {_quote(wh.db_path(db))}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {wh.raw_table}")
-    spark.sql(
-        f"CREATE TABLE {wh.raw_table} ({columns}) USING parquet "
-        f"PARTITIONED BY (file_name) LOCATION {_quote(wh.raw_path)}"
-    )
-    refresh_raw(spark, wh)
-
-
-def refresh_raw(spark: SparkSession, wh: Warehouse) -> None:
-    """Make readers of the raw table see partitions written by the loaders."""
-    spark.catalog.recoverPartitions(wh.raw_table)
-    spark.catalog.refreshTable(wh.raw_table)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION {quoted(wh.db_path(db))}")
+    create_raw_table(spark, wh.raw_table, wh.raw_path, keep_rows=True)
 
 
 def with_comments(df: DataFrame, column_docs: Mapping[str, str]) -> DataFrame:
@@ -112,6 +101,10 @@ def with_comments(df: DataFrame, column_docs: Mapping[str, str]) -> DataFrame:
     return df
 
 
+def _columns(schema: StructType) -> list[tuple]:
+    return [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in schema.fields]
+
+
 def write_table(
     spark: SparkSession,
     df: DataFrame,
@@ -120,16 +113,54 @@ def write_table(
     description: str | None = None,
     column_docs: Mapping[str, str] | None = None,
 ) -> None:
-    """Rebuild an external Parquet table in full and register it with comments."""
+    """Rebuild an external Parquet table in full and register it with comments.
+
+    Rows go to one of two folders below ``path`` in turn. The table moves to the new one
+    once it is complete, so a failed rebuild leaves the old rows in place. Queries that are under
+    way keep reading the old folder, which the next rebuild but one writes over.
+    """
     documented = with_comments(df, column_docs or {})
-    documented.write.mode("overwrite").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(
-        name, path=path, source="parquet", schema=documented.schema, description=description
-    )
+    current = table_location(spark, name)
+    following = f"{path}/{'b' if current and current.endswith('/a') else 'a'}"
+    documented.write.mode("overwrite").parquet(following)
+    same = current and _columns(spark.table(name).schema) == _columns(documented.schema) and spark.catalog.getTable(name).description == description
+    if same:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(following)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=following, source="parquet", schema=documented.schema, description=description)
     spark.catalog.refreshTable(name)
 
 
+BUILT_FROM = "built_from"
+
+
+def note_source(spark: SparkSession, name: str, state: str) -> None:
+    """Remember with a table which state of its source it was built from."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({quoted(BUILT_FROM)} = {quoted(state)})")
+
+
+def is_current(spark: SparkSession, name: str, state: str) -> bool:
+    """Was the table built from this state of its source, and are its files still there?"""
+    folder = table_location(spark, name)
+    if folder is None:
+        return False
+    noted = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == BUILT_FROM).first()
+    return noted is not None and noted["value"] == state and folder_state(spark, [folder]) is not None
+
+
+def folder_state(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """A text that changes when the files at the paths do; None if a path doesn't exist. Reads no content."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    marks = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(tuple(files.agg(F.count("*"), F.sum("length"), marks).first()))
+
+
 def publish_view(
     spark: SparkSession,
     name: str,
@@ -141,9 +172,9 @@ def publish_view(
     """Create or replace a catalog view with table and column comments."""
     docs = column_docs or {}
     cols = ", ".join(
-        f"`{c}`" + (f" COMMENT {_quote(docs[c])}" if c in docs else "") for c in columns
+        f"`{c}`" + (f" COMMENT {quoted(docs[c])}" if c in docs else "") for c in columns
     )
-    comment = f" COMMENT {_quote(description)}" if description else ""
+    comment = f" COMMENT {quoted(description)}" if description else ""
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({cols}){comment} AS {select_sql}")
 
 

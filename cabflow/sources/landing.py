@@ -1,29 +1,26 @@
-"""Loading monthly trip files from a landing folder into the raw table.
-
-The raw table is a Parquet folder partitioned by ``file_name``: one partition
-per monthly file. Loading a file writes that file's partition with dynamic
-partition overwrite, so retrying a file, rerunning a load or restarting after
-a crash can never duplicate rows, and every other file's rows stay as they
-were.
-
-Only file names, schemas and the per-file report pass through the driver.
-Files are grouped by their footer schema and each group is read, conformed
-and written by executors in one job, so the number of jobs grows with the
-number of physical schemas, not of files. A group that fails is retried file
-by file, so one bad file never stops the others.
-
-Statuses: ``loaded`` (rows appended), ``skipped`` (already in the raw table),
-``missing`` (no such file), ``empty`` (no rows) and ``failed`` (unreadable,
-or holding a column outside the raw schema).
+"""Loading monthly trip deliveries from a landing folder into the raw table.
+
+A delivery bears the name of its month. It is one Parquet file, or a folder of part files, and has to
+appear in the landing folder as a whole, as by a rename. The raw table is a catalog table partitioned by
+``file_name``: one partition per delivery. Loading a delivery overwrites that partition, so retrying it,
+rerunning a load or restarting after a crash can never duplicate rows, and all other rows stay as they
+were. Readers of the table see the new rows at once.
+
+Which deliveries are loaded is answered by the catalog's list of partitions. Only names of deliveries and
+the report pass through the driver. Deliveries with the same schema are read, conformed, counted and
+written by one job, so the number of jobs grows with the number of physical schemas. If such a job fails,
+its deliveries are retried one by one, so a bad one never stops the others.
+
+Statuses: ``loaded`` (rows written), ``skipped`` (already in the raw table), ``missing`` (no such
+delivery), ``empty`` (no rows) and ``failed`` (unreadable, or holding a column outside the raw schema).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -34,10 +31,9 @@ from pyspark.sql.types import (
 )
 
 from cabflow.sources.raw import RAW_SCHEMA, conform, unknown_columns
+from cabflow.sources.tables import quoted, table_location
 
-# Monthly file names, as the trip files are published: year, zero-padded month.
-FILE_TEMPLATE = "yellow_tripdata_{year:04d}-{month:02d}.parquet"
-# The same name read back: any digits for year and month, nothing else around.
+# Names of monthly deliveries: any digits for year and month, nothing else around.
 FILE_PATTERN = r"^yellow_tripdata_(\d+)-(\d+)\.parquet$"
 
 REPORT_SCHEMA = StructType(
@@ -61,11 +57,6 @@ class FileOutcome:
 # --- names -------------------------------------------------------------------
 
 
-def expected_file_names(years: Iterable[int], template: str = FILE_TEMPLATE) -> list[str]:
-    """Monthly file names for every month of the given years, in order."""
-    return [template.format(year=y, month=m) for y in years for m in range(1, 13)]
-
-
 def monthly_manifest(spark: SparkSession, years: Iterable[int]) -> DataFrame:
     """year, month, file_name for every month of the given years."""
     years_df = spark.createDataFrame([(int(y),) for y in years], "year int")
@@ -96,71 +87,60 @@ def with_file_period(df: DataFrame, col: str = "file_name") -> DataFrame:
     )
 
 
-# --- folders -----------------------------------------------------------------
+# --- the landing folder --------------------------------------------------------
+
 
+def delivery_name(path: Column) -> Column:
+    """The delivery a file belongs to: its folder if that is named like a Parquet file, else itself."""
+    parts = F.split(path, "/")
+    folder = F.try_element_at(parts, F.lit(-2))
+    return F.when(folder.endswith(".parquet"), folder).otherwise(F.element_at(parts, -1))
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """file_name, path, size and modified time of the files in a folder.
+
+def deliveries_in(spark: SparkSession, landing: str) -> DataFrame:
+    """file_name, number of files, size and modified time of the deliveries in a landing folder.
 
     The binary-file source lists the folder without reading any content.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.col("path"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    return files.groupBy(delivery_name(F.col("path")).alias("file_name")).agg(
+        F.count("*").alias("files"), F.sum("length").alias("size"), F.max("modificationTime").alias("modified")
     )
 
 
-def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """The raw trips table at ``path`` with the raw schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+# --- the raw table ---------------------------------------------------------------
 
 
-def create_raw_table(spark: SparkSession, path: str, *, keep_rows: bool = False) -> None:
-    """Create the raw table folder at ``path``.
+def create_raw_table(spark: SparkSession, table: str, path: str, *, keep_rows: bool = False) -> None:
+    """Register the raw table over the folder ``path``.
 
-    By default an existing table is emptied (static overwrite of every
-    partition); with ``keep_rows`` existing rows are left as they are.
+    By default its rows are deleted; with ``keep_rows`` the partitions that the folder has are kept.
     """
-    empty = spark.createDataFrame([], RAW_SCHEMA)
-    writer = empty.write.partitionBy("file_name")
+    writer = spark.createDataFrame([], RAW_SCHEMA).write.partitionBy("file_name")
     if keep_rows:
         writer.mode("append").parquet(path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+        f"PARTITIONED BY (file_name) LOCATION {quoted(path)}"
+    )
+    spark.catalog.recoverPartitions(table)
 
 
-def loaded_files(raw: DataFrame) -> DataFrame:
-    """Distinct file names borne by at least one raw row."""
-    return raw.select("file_name").where(F.col("file_name").isNotNull()).distinct()
-
-
-def loaded_file_names(spark: SparkSession, raw_path: str) -> set[str]:
-    """Names of the files with rows in the raw table, from its partition folders.
-
-    The loaders write a ``file_name=<name>`` partition only for files with
-    rows, so the folder listing Spark already keeps answers the question
-    without reading any data file.
-    """
-    names = set()
-    for path in read_raw_table(spark, raw_path).inputFiles():
-        for part in path.split("/"):
-            if part.startswith("file_name="):
-                names.add(unquote(part[len("file_name="):]))
-    return names
+def loaded_files(spark: SparkSession, table: str) -> DataFrame:
+    """Names of the deliveries with rows in the raw table, from the catalog's partitions."""
+    return spark.sql(f"SHOW PARTITIONS {table}").select(F.substring_index("partition", "=", -1).alias("file_name"))
 
 
 def missing_files(manifest: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Expected files not yet in the raw table (anti join on file_name).
-
-    ``loaded`` holds one row per monthly file, so it is small by nature.
-    """
-    return manifest.join(F.broadcast(loaded), "file_name", "left_anti")
+    """Expected deliveries that are not in the raw table."""
+    return manifest.join(loaded, "file_name", "left_anti")
 
 
-# --- loading -----------------------------------------------------------------
+# --- loading -----------------------------------------------------------------------
 
 
 def _first_line(e: BaseException) -> str:
@@ -177,143 +157,93 @@ def _first_line(e: BaseException) -> str:
     return text.strip() or type(e).__name__
 
 
-def _write_partitions(df: DataFrame, raw_path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(raw_path)
-    )
-
-
-def _conformed_files(spark: SparkSession, paths: Sequence[str], drop_unknown: bool) -> DataFrame:
-    files = spark.read.parquet(*paths)
-    return conform(files, RAW_SCHEMA, drop_unknown=drop_unknown, file_name=F.col("_metadata.file_name"))
-
-
-def _row_counts(spark: SparkSession, raw_path: str, names: Sequence[str]) -> dict[str, int]:
-    if not names:
-        return {}
-    counts = (
-        read_raw_table(spark, raw_path)
-        .where(F.col("file_name").isin(list(names)))
-        .groupBy("file_name")
-        .count()
-        .collect()
-    )
-    return {r["file_name"]: int(r["count"]) for r in counts}
+def _load_together(spark: SparkSession, landing: str, table: str, names: Sequence[str], drop_unknown: bool) -> dict[str, int]:
+    """Overwrite the deliveries' partitions; returns the rows of each, counted while they were written."""
+    files = spark.read.parquet(*[f"{landing}/{name}" for name in names])
+    rows = conform(files, drop_unknown=drop_unknown, file_name=delivery_name(F.col("_metadata.file_path")))
+    written = Observation()
+    counts = [F.count_if(F.col("file_name") == name).alias(name) for name in names]
+    rows.observe(written, *counts).write.insertInto(table, overwrite=True)
+    return written.get
 
 
 def load_files(
-    spark: SparkSession,
-    files: Sequence[tuple[str, str]],
-    raw_path: str,
-    *,
-    drop_unknown: bool = False,
-) -> list[FileOutcome]:
-    """Load (file_name, path) pairs into the raw table; one outcome per file.
-
-    Each file's partition is replaced, never appended to twice. Unknown
-    columns fail the file unless ``drop_unknown`` is set.
+    spark: SparkSession, landing: str, table: str, names: Sequence[str], *, drop_unknown: bool = False
+) -> dict[str, FileOutcome]:
+    """Load the named deliveries into the raw table; one outcome for each.
+
+    A delivery's partition is replaced, never appended to. If it has no rows or fails, the table stays as
+    it was. Unknown columns fail the delivery unless ``drop_unknown`` is set.
     """
     outcomes: dict[str, FileOutcome] = {}
-    groups: dict[str, list[tuple[str, str]]] = {}
-    for name, path in files:
+    groups: dict[str, list[str]] = {}
+    for name in names:
         try:
-            schema = spark.read.parquet(path).schema
+            schema = spark.read.parquet(f"{landing}/{name}").schema
         except Exception as e:  # unreadable: not Parquet, truncated, ...
             outcomes[name] = FileOutcome(name, "failed", 0, _first_line(e))
             continue
         extra = unknown_columns(schema.fieldNames())
         if extra and not drop_unknown:
-            msg = f"columns outside the raw schema: {sorted(extra)}"
-            outcomes[name] = FileOutcome(name, "failed", 0, msg)
+            outcomes[name] = FileOutcome(name, "failed", 0, f"columns outside the raw schema: {sorted(extra)}")
             continue
-        groups.setdefault(schema.json(), []).append((name, path))
+        groups.setdefault(schema.json(), []).append(name)
 
-    written: list[str] = []
-    for members in groups.values():
+    tries = list(groups.values())
+    while tries:
+        members = tries.pop()
         try:
-            _write_partitions(
-                _conformed_files(spark, [p for _, p in members], drop_unknown), raw_path
-            )
-            written += [n for n, _ in members]
-        except Exception:
-            for name, path in members:
-                try:
-                    _write_partitions(_conformed_files(spark, [path], drop_unknown), raw_path)
-                    written.append(name)
-                except Exception as e:
-                    outcomes[name] = FileOutcome(name, "failed", 0, _first_line(e))
-
-    counts = _row_counts(spark, raw_path, written)
-    for name in written:
-        n = counts.get(name, 0)
-        outcomes[name] = FileOutcome(name, "loaded" if n > 0 else "empty", n, None)
-    return [outcomes[name] for name, _ in files]
-
-
-def report_frame(spark: SparkSession, outcomes: Sequence[FileOutcome]) -> DataFrame:
-    rows = [(o.file_name, o.status, int(o.n_rows), o.error) for o in outcomes]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
-def _present(spark: SparkSession, landing: str) -> dict[str, str]:
-    """file name -> path of the files currently in the landing folder."""
-    listing = list_folder(spark, landing).select("file_name", "path").collect()
-    return {r["file_name"]: r["path"] for r in listing}
+            counts = _load_together(spark, landing, table, members, drop_unknown)
+        except Exception as e:
+            if len(members) > 1:
+                tries += [[name] for name in members]
+            else:
+                outcomes[members[0]] = FileOutcome(members[0], "failed", 0, _first_line(e))
+            continue
+        outcomes |= {name: FileOutcome(name, "loaded" if n else "empty", n) for name, n in counts.items()}
+    return outcomes
 
 
 def load_expected(
-    spark: SparkSession,
-    landing: str,
-    raw_path: str,
-    names: Sequence[str],
-    skip: Iterable[str] = (),
-    *,
-    drop_unknown: bool = False,
-) -> list[FileOutcome]:
-    """Load the named files found in the landing folder; report every name."""
-    skip = set(skip)
-    present = _present(spark, landing)
-    to_load = [(n, present[n]) for n in names if n not in skip and n in present]
-    loaded = {o.file_name: o for o in load_files(spark, to_load, raw_path, drop_unknown=drop_unknown)}
-    report = []
-    for n in names:
-        if n in skip:
-            report.append(FileOutcome(n, "skipped"))
-        elif n in loaded:
-            report.append(loaded[n])
-        else:
-            report.append(FileOutcome(n, "missing", 0, "no such file in the landing folder"))
-    return report
-
-
-def full_load(
-    spark: SparkSession, landing: str, raw_path: str, years: Iterable[int] = (2024, 2025)
+    spark: SparkSession, landing: str, table: str, manifest: DataFrame, *, again: bool = False, drop_unknown: bool = False
 ) -> DataFrame:
+    """Load the expected deliveries that the raw table lacks, or with ``again`` all; report every one.
+
+    ``manifest`` has a ``file_name`` for each expected month, so it is small. The report has ``file_name``,
+    ``status``, ``n_rows`` and ``error``, in order of names.
+    """
+    expected = manifest.select("file_name").distinct()
+    wanted = expected if again else missing_files(expected, loaded_files(spark, table))
+    there = deliveries_in(spark, landing).select("file_name", F.lit(True).alias("there"))
+    found = {r["file_name"]: r["there"] for r in wanted.join(there, "file_name", "left").collect()}
+    outcomes = load_files(spark, landing, table, sorted(name for name, there in found.items() if there), drop_unknown=drop_unknown)
+    for row in expected.collect():
+        name = row["file_name"]
+        if name not in found:
+            outcomes[name] = FileOutcome(name, "skipped")
+        elif not found[name]:
+            outcomes[name] = FileOutcome(name, "missing", 0, "no such delivery in the landing folder")
+    rows = [(o.file_name, o.status, int(o.n_rows), o.error) for _, o in sorted(outcomes.items())]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def full_load(spark: SparkSession, landing: str, table: str, years: Iterable[int] = (2024, 2025)) -> DataFrame:
     """Empty the raw table, then load every expected month of ``years``."""
-    create_raw_table(spark, raw_path)
-    names = expected_file_names(years)
-    return report_frame(spark, load_expected(spark, landing, raw_path, names))
+    create_raw_table(spark, table, table_location(spark, table))
+    return load_expected(spark, landing, table, monthly_manifest(spark, years))
 
 
 def load_missing(
-    spark: SparkSession,
-    landing: str,
-    raw_path: str,
-    years: Iterable[int] = (2022, 2023, 2024, 2025),
+    spark: SparkSession, landing: str, table: str, years: Iterable[int] = (2022, 2023, 2024, 2025)
 ) -> DataFrame:
-    """Load only expected files no raw row bears yet; a rerun adds nothing."""
-    names = expected_file_names(years)
-    already = loaded_file_names(spark, raw_path)
-    return report_frame(spark, load_expected(spark, landing, raw_path, names, skip=already))
+    """Load only expected deliveries that no raw row bears yet; a rerun adds nothing."""
+    return load_expected(spark, landing, table, monthly_manifest(spark, years))
 
 
-def reload_file(spark: SparkSession, landing: str, raw_path: str, file_name: str) -> DataFrame:
-    """Replace one file's raw rows with the file's current content.
+def reload_file(spark: SparkSession, landing: str, table: str, file_name: str) -> DataFrame:
+    """Replace one delivery's raw rows with its current content.
 
-    Only that file's partition is rewritten. If the file is missing, empty or
-    unreadable the table is left unchanged.
+    If it is missing, empty or unreadable the table is left unchanged.
     """
-    return report_frame(spark, load_expected(spark, landing, raw_path, [file_name]))
+    manifest = spark.createDataFrame([(file_name,)], "file_name string")
+    return load_expected(spark, landing, table, manifest, again=True)

@@ -118,8 +118,3 @@ def read_raw_trips(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def empty_raw(spark: SparkSession) -> DataFrame:
-    """An empty DataFrame with the raw schema."""
-    return spark.createDataFrame([], RAW_SCHEMA)

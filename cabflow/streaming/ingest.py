@@ -1,20 +1,17 @@
-"""Stream newly arrived monthly files from a landing folder into the raw table.
-
-The stream's source is the landing folder listed by the binary-file source
-(paths only, never content), so each micro-batch is the set of newly arrived
-files and the checkpoint remembers which files were seen across stops and
-restarts. Each micro-batch then runs the incremental loader over the expected
-names: names already in the raw table are skipped, so no file is loaded
-twice, and names whose earlier delivery was corrupt or empty are retried.
-
-A delivery that replaces a file under the same name keeps its path, which the
-file source has already seen; such a file is picked up by the next batch (any
-later arrival) and by the reconciliation every start performs.
+"""Stream newly delivered months from a landing folder into the raw table.
+
+The stream's source is the landing folder, listed by the binary-file source (paths only, never content).
+The checkpoint remembers which files were seen, across stops and restarts. Each micro-batch loads the
+deliveries that its own files belong to and reports them. A delivery of a month that is already in the raw
+table is skipped, so no month is loaded twice.
+
+A corrupt or empty delivery is reported and stays wanted: it is tried again with every later micro-batch, as
+a file that is replaced under its own name is no new file to the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +25,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from cabflow.sources.landing import create_raw_table, load_missing
+from cabflow.sources.landing import REPORT_SCHEMA, delivery_name, load_expected, monthly_manifest
 
 LOAD_YEARS = (2022, 2023, 2024, 2025)
 
@@ -43,73 +40,63 @@ BINARY_FILE_SCHEMA = StructType(
     ]
 )
 
+# The load report with the micro-batch that wrote it.
+STREAM_REPORT_SCHEMA = StructType([*REPORT_SCHEMA.fields, StructField("batch_id", LongType())])
+
 
 def arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of (path, modificationTime, length) for files landing in a folder."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    """A stream of (path, modificationTime, length) for files landing in a folder or its subfolders."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing).select("path", "modificationTime", "length")
 
 
+def read_reports(spark: SparkSession, report_path: str) -> DataFrame:
+    """What every micro-batch loaded: a row for each delivery it was given or tried again."""
+    return spark.read.schema(STREAM_REPORT_SCHEMA).parquet(report_path)
+
+
 def start_file_ingest(
     spark: SparkSession,
     landing: str,
-    raw_path: str,
+    table: str,
     checkpoint: str,
+    report_path: str,
     *,
     years: Iterable[int] = LOAD_YEARS,
     trigger: dict | None = None,
-    report_path: str | None = None,
-    on_report: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the ingestion stream; every batch loads pending expected files.
+    """Start the ingestion stream into the raw table; every micro-batch loads what it delivers.
 
-    Before the stream starts, one reconciliation load runs, so that files
-    replaced while the job was stopped are not missed. Each load report
-    (one row per expected file, failures included) is written below
-    ``report_path`` when given, one partition per batch replaced on replay,
-    and passed to ``on_report``.
+    Deliveries of other years or under other names are ignored. Reports are written below
+    ``report_path``, one partition for each micro-batch, which a replay of that batch replaces.
     """
     years = tuple(years)
-    create_raw_table(spark, raw_path, keep_rows=True)
-
-    def keep_report(report: DataFrame, batch_id: int) -> None:
-        if report_path:
-            (
-                report.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(report_path)
-            )
-        if on_report is not None:
-            on_report(report, batch_id)
-
-    # The reconciliation before the stream starts is recorded as batch -1.
-    keep_report(load_missing(spark, landing, raw_path, years), -1)
+    spark.createDataFrame([], STREAM_REPORT_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(report_path)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        keep_report(load_missing(spark, landing, raw_path, years), batch_id)
-
-    writer = (
-        arrivals(spark, landing)
-        .writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+        delivered = batch.select(delivery_name(F.col("path")).alias("file_name"))
+        latest = read_reports(spark, report_path).where(F.col("batch_id") < batch_id).groupBy("file_name").agg(F.max_by("status", "batch_id").alias("status"))
+        wanted = delivered.union(latest.where("status IN ('failed', 'empty')").select("file_name"))
+        report = load_expected(spark, landing, table, monthly_manifest(spark, years).join(wanted, "file_name", "left_semi"))
+        (
+            report.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(report_path)
+        )
+
+    writer = arrivals(spark, landing).writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def ingest_available(
-    spark: SparkSession, landing: str, raw_path: str, checkpoint: str,
-    years: Iterable[int] = LOAD_YEARS, report_path: str | None = None,
+    spark: SparkSession, landing: str, table: str, checkpoint: str, report_path: str, years: Iterable[int] = LOAD_YEARS
 ) -> None:
     """Process every file that has arrived so far, then stop."""
-    query = start_file_ingest(
-        spark, landing, raw_path, checkpoint, years=years, report_path=report_path
-    )
-    query.awaitTermination()
+    start_file_ingest(spark, landing, table, checkpoint, report_path, years=years).awaitTermination()
 
 
-__all__ = ["arrivals", "ingest_available", "start_file_ingest"]
+__all__ = ["arrivals", "ingest_available", "read_reports", "start_file_ingest"]

@@ -7,7 +7,7 @@ records which files were consumed.
 
 * Staging and quarantine use the Parquet file sink, which commits each batch
   atomically through its metadata log.
-* Aggregates keep running totals (counts and exact decimal sums) in Spark's
+* Aggregates keep running totals (counts and the parts of exact sums) in Spark's
   state store. No watermark is set, so late rows - whose pickup precedes rows
   already seen - are never dropped; they update their own group. The state
   holds one row per group (dates, hours, zones, hourly windows), which is
@@ -30,9 +30,9 @@ from cabflow.plans.rollups import (
     daily_from_totals,
     hourly_from_totals,
     kpis_from_totals,
-    model_totals,
     pickup_date,
-    report_from_totals,
+    report_from_stream,
+    stream_check_totals,
     totals,
     zone_from_totals,
 )
@@ -158,4 +158,4 @@ def start_quality_rates(spark, raw_path, out_path, checkpoint, trigger=None) ->
 def start_check_suite(spark, raw_path, out_path, checkpoint, trigger=None) -> StreamingQuery:
     """Keep the 26-check report current as trips stream in; checks never raise."""
     clean = clean_trips(raw_stream(spark, raw_path))
-    return _start_totals(model_totals(clean), report_from_totals, out_path, checkpoint, trigger)
+    return _start_totals(stream_check_totals(clean), report_from_stream, out_path, checkpoint, trigger)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -85,9 +86,13 @@ def folders(spark):
     # 2025-06: valid and empty.
     pq.write_table(_trips(0, pa.int32(), pa.int64(), "Airport_fee", True),
                    os.path.join(landing, NAME.format("2025-06")))
-    raw = os.path.join(root, "raw")
-    ld.create_raw_table(spark, raw)
-    return landing, raw
+    table = f"raw_{uuid.uuid4().hex[:8]}"
+    ld.create_raw_table(spark, table, os.path.join(root, "raw"))
+    return landing, table
+
+
+def _manifest(spark, names):
+    return spark.createDataFrame([(name,) for name in names], "file_name string")
 
 
 def _statuses(report):
@@ -95,10 +100,10 @@ def _statuses(report):
 
 
 def test_load_statuses_and_conforming(spark, folders):
-    landing, raw = folders
+    landing, table = folders
     names = [NAME.format(m) for m in ("2022-01", "2025-01", "2025-02", "2025-03",
                                       "2025-04", "2025-05", "2025-06")]
-    report = ld.report_frame(spark, ld.load_expected(spark, landing, raw, names))
+    report = ld.load_expected(spark, landing, table, _manifest(spark, names))
     got = _statuses(report)
     assert got == {
         NAME.format("2022-01"): ("loaded", 3),
@@ -113,65 +118,81 @@ def test_load_statuses_and_conforming(spark, folders):
     assert errors[NAME.format("2025-01")] is None
     assert "surprise_column" in errors[NAME.format("2025-05")]
 
-    table = ld.read_raw_table(spark, raw)
-    assert table.count() == 10
-    old = table.where(F.col("file_name") == NAME.format("2022-01"))
+    rows = spark.table(table)
+    assert rows.count() == 10
+    old = rows.where(F.col("file_name") == NAME.format("2022-01"))
     assert old.where(F.col("cbd_congestion_fee").isNull()).count() == 3
     assert old.where(F.col("airport_fee") == 0.0).count() == 3
-    odd = table.where(F.col("file_name") == NAME.format("2025-02")).collect()
+    odd = rows.where(F.col("file_name") == NAME.format("2025-02")).collect()
     assert sum(r["fare_amount"] is None for r in odd) == 1
     assert all(r["tpep_pickup_datetime"].microsecond == 0 for r in odd)
     assert sorted(r["tpep_pickup_datetime"].year for r in odd) == [2009, 2025, 2025]
 
 
 def test_rerun_adds_nothing_and_retries_the_rest(spark, folders):
-    landing, raw = folders
-    first = _statuses(ld.load_missing(spark, landing, raw, years=(2022, 2025)))
-    from_rows = {r["file_name"] for r in ld.loaded_files(ld.read_raw_table(spark, raw)).collect()}
-    assert ld.loaded_file_names(spark, raw) == from_rows
-    before = ld.read_raw_table(spark, raw).count()
-    second = _statuses(ld.load_missing(spark, landing, raw, years=(2022, 2025)))
-    assert ld.read_raw_table(spark, raw).count() == before == 10
+    landing, table = folders
+    first = _statuses(ld.load_missing(spark, landing, table, years=(2022, 2025)))
+    from_rows = {r["file_name"] for r in spark.table(table).select("file_name").distinct().collect()}
+    assert {r["file_name"] for r in ld.loaded_files(spark, table).collect()} == from_rows
+    second = _statuses(ld.load_missing(spark, landing, table, years=(2022, 2025)))
+    assert spark.table(table).count() == 10
     for name, (status, _) in first.items():
-        if status == "loaded":
-            assert second[name] == ("skipped", 0)
-        else:
-            assert second[name][0] == status
+        assert second[name] == (("skipped", 0) if status == "loaded" else (status, 0))
     assert len(second) == 24
 
 
 def test_reload_replaces_only_that_file(spark, folders):
-    landing, raw = folders
-    ld.load_missing(spark, landing, raw, years=(2022, 2025))
+    landing, table = folders
+    ld.load_missing(spark, landing, table, years=(2022, 2025))
+    assert spark.table(table).count() == 10  # the catalog has listed the old files now
     target = NAME.format("2025-01")
     pq.write_table(_trips(7, pa.int32(), pa.int64(), "Airport_fee", True),
                    os.path.join(landing, target))
     for _ in range(2):
-        ld.reload_file(spark, landing, raw, target)
-    counts = {
-        r["file_name"]: r["count"]
-        for r in ld.read_raw_table(spark, raw).groupBy("file_name").count().collect()
-    }
+        assert _statuses(ld.reload_file(spark, landing, table, target)) == {target: ("loaded", 7)}
+    counts = {r["file_name"]: r["count"] for r in spark.table(table).groupBy("file_name").count().collect()}
     assert counts == {NAME.format("2022-01"): 3, target: 7, NAME.format("2025-02"): 3}
     # An unreadable replacement leaves the table as it was.
     with open(os.path.join(landing, target), "wb") as f:
         f.write(b"made-up broken upload")
-    assert _statuses(ld.reload_file(spark, landing, raw, target))[target][0] == "failed"
-    assert ld.read_raw_table(spark, raw).count() == 13
+    assert _statuses(ld.reload_file(spark, landing, table, target))[target][0] == "failed"
+    # So does an empty one, which is reported as such and not by the rows of before.
+    pq.write_table(_trips(0, pa.int32(), pa.int64(), "Airport_fee", True), os.path.join(landing, target))
+    assert _statuses(ld.reload_file(spark, landing, table, target)) == {target: ("empty", 0)}
+    assert spark.table(table).count() == 13
+
+
+def test_month_in_several_parts_loads_whole_under_its_own_name(spark, folders):
+    landing, table = folders
+    target = NAME.format("2025-07")
+    os.makedirs(os.path.join(landing, target))
+    for part, n in (("part-0.parquet", 2), ("part-1.parquet", 5)):
+        pq.write_table(_trips(n, pa.int32(), pa.int64(), "Airport_fee", True), os.path.join(landing, target, part))
+    listed = {r["file_name"]: r["files"] for r in ld.deliveries_in(spark, landing).collect()}
+    assert listed[target] == 2 and listed[NAME.format("2025-01")] == 1
+    manifest = _manifest(spark, [target, NAME.format("2025-01")])
+    assert _statuses(ld.load_expected(spark, landing, table, manifest)) == {target: ("loaded", 7), NAME.format("2025-01"): ("loaded", 4)}
+    assert spark.table(table).where(F.col("file_name") == target).count() == 7
+    # A part that can't be read fails its month alone.
+    with open(os.path.join(landing, target, "part-2.parquet"), "wb") as f:
+        f.write(b"made-up broken upload")
+    report = _statuses(ld.load_expected(spark, landing, table, manifest, again=True))
+    assert report[target][0] == "failed" and report[NAME.format("2025-01")] == ("loaded", 4)
+    assert spark.table(table).count() == 11
 
 
 def test_full_load_empties_the_table_first(spark, folders):
-    landing, raw = folders
-    ld.load_expected(spark, landing, raw, [NAME.format("2022-01")])
-    report = _statuses(ld.full_load(spark, landing, raw, years=(2025,)))
+    landing, table = folders
+    ld.reload_file(spark, landing, table, NAME.format("2022-01"))
+    report = _statuses(ld.full_load(spark, landing, table, years=(2025,)))
     assert len(report) == 12
-    files = {r["file_name"] for r in ld.loaded_files(ld.read_raw_table(spark, raw)).collect()}
+    files = {r["file_name"] for r in spark.table(table).select("file_name").distinct().collect()}
     assert files == {NAME.format("2025-01"), NAME.format("2025-02")}
 
 
 def test_manifest_and_file_period(spark):
     manifest = ld.monthly_manifest(spark, [2024]).collect()
-    assert [r["file_name"] for r in manifest] == ld.expected_file_names([2024])
+    assert [r["month"] for r in manifest] == list(range(1, 13))
     assert manifest[6]["file_name"] == "yellow_tripdata_2024-07.parquet"
     # Made-up delivered names, some malformed on purpose.
     names = spark.createDataFrame(
