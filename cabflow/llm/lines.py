@@ -135,7 +135,7 @@ class LineIndex:
         changes.write.parquet(f"{self.path}/{following}/references")
         log = self.spark.read.parquet(f"{self.path}/{following}/references").withColumn("generation", F.lit(following))
         if self.generation:
-            log = log.unionByName(self._log().join(log.select("line").distinct(), "line", "left_semi"))
+            log = log.unionByName(self._log())
         pairs = log.groupBy("line", "doc").agg(
             F.max_by("has", "generation").alias("has"), F.coalesce(F.expr(f"max_by(has, generation) FILTER (WHERE generation < {following})"), F.lit(False)).alias("had")
         )
@@ -173,8 +173,9 @@ class LineIndex:
             yield pa.RecordBatch.from_arrays([found], ["line"])
 
         possible = self._by_shard(lines.withColumn("enters", F.lit(None).cast("boolean")), look_up, lambda *_: iter(()), "line binary")
-        counts = self.references().join(possible, "line", "left_semi").groupBy("line").agg(F.count("*").alias("docs"), F.max("doc").alias("keeps"))
-        return counts.where(F.col("docs") >= self.least_docs).select("line", "keeps")
+        # Counted before the join, so that no task gets all references of a very common line.
+        counts = self.references().groupBy("line").agg(F.count("*").alias("docs"), F.max("doc").alias("keeps"))
+        return counts.where(F.col("docs") >= self.least_docs).join(possible, "line", "left_semi").select("line", "keeps")
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """One row per document: key, ``text`` without common lines, ``n_lines`` before, ``n_dropped``.
@@ -183,7 +184,7 @@ class LineIndex:
         keeps every copy. Documents need not be in the index. Null texts become empty ones and have one line.
         """
         lines = stored(self._lines(docs))
-        common = self._common(lines.select("line").distinct())
+        common = stored(self._common(lines.select("line").distinct()))
         drops = lines.join(common, "line").where("doc <> keeps").groupBy("doc").agg(F.collect_list("line").alias("drops"))
         joined = docs.select(F.col(self.key).alias("key"), F.col(self.text).alias("text")).join(drops, F.col("key") == F.col("doc"), "left").select("key", "text", "drops")
         schema = T.StructType([T.StructField(self.key, docs.schema[self.key].dataType), *T.StructType.fromDDL("text string, n_lines long, n_dropped long").fields])
