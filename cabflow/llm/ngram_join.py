@@ -201,25 +201,27 @@ def set_arrays(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     return set_ids(shingles, rows, len(offsets) - 1)[1], shingles, rows
 
 
-def _wanted_sets(texts: DataFrame, build: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
-    """The sets listed in ``wanted`` with their shingles, made again from the texts beside them."""
+def _sets_at(places: DataFrame, docs: DataFrame, text: str, build: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
+    """Send sets with their shingles to the groups that compare them.
+
+    ``places`` has ``set_id``, its ``origin``, ``family``, ``part`` and ``side``, once for each place a set is needed at.
+    The shingles are made again from the texts.
+    """
+    spot = ["family", "part", "side", "set_id"]
+    wanted = places.groupBy("origin").agg(F.collect_list(F.struct(*spot)).alias("wanted"))
+    texts = docs.join(wanted, "origin").dropDuplicates(["origin"]).select(text, "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in tb.blocks(batch.column(0)):
-                ids, family, chunks = batch.column(1).slice(low, high - low).flatten().flatten()
+                columns = batch.column(1).slice(low, high - low).flatten().flatten()
                 found, shingles, rows = build(data, offsets)
-                both, here, listed = np.intersect1d(found.view(np.int64), ids.to_numpy(), return_indices=True)
-                number = np.full(len(found), -1)
-                number[here] = np.arange(len(here))
-                rows = number[rows]
-                kept = rows >= 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(both), family.take(pa.array(listed)), chunks.take(pa.array(listed)), lists(shingles[kept], rows[kept], len(here))],
-                    ["set_id", "family", "chunks", "shingles"],
-                )
+                found, ids = found.view(np.int64), columns[3].to_numpy()
+                order = np.argsort(found)
+                at = order[np.minimum(np.searchsorted(found, ids, sorter=order), len(found) - 1)]
+                yield pa.RecordBatch.from_arrays([*columns, lists(shingles, rows, len(found)).take(pa.array(at))], [*spot, "shingles"])
 
-    return texts.mapInArrow(run, "set_id long, family long, chunks int, shingles array<long>")
+    return texts.mapInArrow(run, "family long, part long, side int, set_id long, shingles array<long>")
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
@@ -249,8 +251,12 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(run, "key long, set_id long")
 
 
-def alike_in_group(bins: np.ndarray, sizes: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
-    """A spanning forest of the sets that may be similar by their bins."""
+def alike_in_group(bins: np.ndarray, sizes: np.ndarray, threshold: Threshold, leaders: np.ndarray, leads: np.ndarray) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs that may be similar by their bins, without those that are settled.
+
+    ``leaders`` numbers the leader of each set (0: none), and ``leads`` tells which sets are leaders. Sets with
+    the same leader are known to belong together, and leaders not to be similar to each other.
+    """
     forest, left, stack = [], np.arange(len(sizes)), []
     while len(left):
         if not stack:
@@ -258,6 +264,7 @@ def alike_in_group(bins: np.ndarray, sizes: np.ndarray, threshold: Threshold) ->
         at = stack.pop()
         differ = np.abs(bins[left] - bins[at]).sum(axis=1, dtype=np.int64)
         near = (threshold.whole + threshold.part) * differ <= (threshold.whole - threshold.part) * (sizes[left] + sizes[at])
+        near &= ((leaders[left] != leaders[at]) | (leaders[at] == 0)) & ~(leads[left] & leads[at])
         found = left[near].tolist()
         forest += [(at, x) for x in found]
         stack += found
@@ -313,27 +320,80 @@ def linked_in_block(sides: np.ndarray, sizes: np.ndarray, shingles: np.ndarray,
     return forest
 
 
-def _links_of_families(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Links within families of sets (``set_id``, ``family``, ``chunks``, ``shingles``), found block by block.
+def _with_parts(members: DataFrame) -> DataFrame:
+    """Adds ``parts``, into which a family is dealt so that each has a bounded number of shingles, and the ``own`` part of a set."""
+    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    return members.join(parts, "family").withColumn("own", F.expr("pmod(xxhash64(set_id), parts)"))
+
+
+def follow_leaders(members: DataFrame, docs: DataFrame, text: str, build: Callable[..., tuple[np.ndarray, ...]], threshold: Threshold) -> DataFrame:
+    """Compare the sets of each family with its first one: ``set_id``, ``family`` and ``leader``.
 
-    A family is dealt into chunks of bounded size. Each pair of chunks is one block, so a family of any
-    size spreads over many tasks.
+    ``members`` has ``set_id``, ``family``, ``origin``, ``n`` and ``first``, true for one set of each family. A leader is a
+    set of the family that the set is similar to, or the set itself. In a family that fits into one part, sets that
+    the first one doesn't lead get leaders in the same way, so leaders are unlike each other. In a larger family
+    they have none yet (NULL). Each set is sent once, whatever the size of its family.
     """
-    blocks = (
-        sets.withColumn("own", F.expr("int(pmod(xxhash64(set_id), chunks))"))
-        .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
-        .select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set_id", "shingles")
+    every = F.when(F.col("first"), F.expr("sequence(0L, parts - 1)")).otherwise(F.array("own"))
+    side = F.when(F.col("first"), 0).when(F.col("parts") > 1, 2).otherwise(1)
+    places = _with_parts(members).select("set_id", "family", "origin", F.explode(every).alias("part"), side.alias("side"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, leaders = None, []
+        for batch in batches:
+            family, part, side, ids = (batch.column(i).to_numpy() for i in range(4))
+            sizes, values = batch.column(4).value_lengths().to_numpy(), batch.column(4).flatten().to_numpy()
+            ends = np.cumsum(sizes)
+            leader, known = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
+
+            def follow(one: tuple[int, np.ndarray], left: np.ndarray) -> np.ndarray:
+                """Give the leader the sets that are similar to it and return the others."""
+                if not len(left):
+                    return left
+                own = np.concatenate([values[ends[i] - sizes[i] : ends[i]] for i in left])
+                common = np.add.reduceat(np.isin(own, one[1]).astype(np.int64), np.cumsum(sizes[left]) - sizes[left])
+                near = threshold.whole * common >= threshold.part * (sizes[left] + len(one[1]) - common)
+                leader[left[near]], known[left[near]] = one[0], True
+                return left[~near]
+
+            edges = np.flatnonzero(np.r_[True, (family[1:] != family[:-1]) | (part[1:] != part[:-1]), True]) if len(ids) else []
+            for low, high in zip(edges[:-1], edges[1:], strict=True):
+                if place != (family[low], part[low]):
+                    place, leaders = (family[low], part[low]), []
+                left = np.arange(low, high)
+                for one in leaders:
+                    left = follow(one, left)
+                while len(left) and side[left[0]] < 2:
+                    at = left[0]
+                    leader[at], known[at] = ids[at], True
+                    leaders.append((ids[at], values[ends[at] - sizes[at] : ends[at]].copy()))
+                    left = follow(leaders[-1], left[1:])
+            once = (side > 0) | (part == 0)
+            columns = pa.array(ids), pa.array(family), pa.array(leader, mask=~known)
+            yield pa.RecordBatch.from_arrays([x.filter(pa.array(once)) for x in columns], ["set_id", "family", "leader"])
+
+    sets = _sets_at(places, docs, text, build)
+    return sets.repartition("family", "part").sortWithinPartitions("family", "part", "side", "set_id").mapInArrow(run, "set_id long, family long, leader long")
+
+
+def _links_of_families(members: DataFrame, docs: DataFrame, text: str, build: Callable[..., tuple[np.ndarray, ...]], threshold: Threshold) -> DataFrame:
+    """All links within families of sets (``set_id``, ``family``, ``origin``, ``n``), found block by block.
+
+    Each pair of a family's parts is one block, so a family of any size spreads over many tasks.
+    """
+    blocks = _with_parts(members).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)"))).select(
+        "set_id", "family", "origin", (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("part"),
+        (F.col("own") > F.col("other")).cast("int").alias("side"),
     )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        own, first = table["own"].to_numpy(), table["i"].to_numpy()
         lists = table["shingles"].combine_chunks()
         sizes, ids = lists.value_lengths().to_numpy(), table["set_id"].to_numpy()
-        forest = linked_in_block((own != first).astype(int), sizes, lists.flatten().to_numpy(), threshold)
+        forest = linked_in_block(table["side"].to_numpy(), sizes, lists.flatten().to_numpy(), threshold)
         return pa.table({"a": pa.array([ids[a] for a, _ in forest], pa.int64()), "b": pa.array([ids[b] for _, b in forest], pa.int64())})
 
-    return blocks.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
+    return _sets_at(blocks, docs, text, build).groupBy("family", "part").applyInArrow(compare, "a long, b long")
 
 
 def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, text: str, build: Callable[..., tuple[np.ndarray, ...]], threshold: Threshold) -> DataFrame:
@@ -355,42 +415,49 @@ def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, text: str,
     known = some.groupBy("set_id").agg(F.min("origin").alias("origin"), F.first("n_shingles").alias("n"), F.first("bins").alias("bins"))
     known = stored(known.join(shared.select("set_id").distinct(), "set_id", "left_semi"))
 
-    pairs = (
-        shared.join(counts.where(F.col("sets") <= FEW), "key")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list("set_id")).alias("ids"))
-        .select("ids")
-        .distinct()
-        .select(F.explode(F.expr("flatten(transform(ids, (a, i) -> transform(slice(ids, i + 2, size(ids)), b -> struct(a, b))))")).alias("p"))
-        .select("p.a", "p.b")
-        .distinct()
-    )
     differ = F.expr("aggregate(zip_with(x.bins, y.bins, (m, n) -> abs(m - n)), 0, (sum, n) -> sum + n)")
-    pairs = (
-        pairs.join(known.alias("x"), F.col("a") == F.col("x.set_id"))
-        .join(known.alias("y"), F.col("b") == F.col("y.set_id"))
-        .where((threshold.whole + threshold.part) * differ <= (threshold.whole - threshold.part) * (F.col("x.n") + F.col("y.n")))
-        .select("a", "b")
-    )
-    groups = shared.join(counts.where(F.col("sets").between(FEW + 1, MANY)).select("key"), "key").join(known.select("set_id", "n", "bins"), "set_id")
 
     def alike(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, bins = table["set_id"].to_numpy(), table["bins"].combine_chunks().flatten().to_numpy().reshape(-1, BINS)
-        forest = np.array(alike_in_group(bins, table["n"].to_numpy(), threshold), np.int64).reshape(-1, 2)
+        leaders = table["leader"].to_numpy()
+        forest = np.array(alike_in_group(bins, table["n"].to_numpy(), threshold, leaders, leaders == ids), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[forest[:, 0]], "b": ids[forest[:, 1]]})
 
-    pairs = pairs.union(groups.groupBy("key").applyInArrow(alike, "a long, b long"))
-    many = shared.join(counts.where(F.col("sets") > MANY), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-    # Sets that may be similar form families, which are compared in blocks: so each set is sent once to
-    # a block and not once for every pair that it is in.
-    families = connected_components(pairs.union(many)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-
-    members = stored(known.select("set_id", "origin", "n").join(families, "set_id"))
-    chunks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("chunks"))
-    wanted = members.join(chunks, "family").groupBy("origin").agg(F.collect_list(F.struct("set_id", "family", "chunks")).alias("wanted"))
-    texts = docs.join(wanted, "origin").dropDuplicates(["origin"]).select(text, "wanted")
-    return connected_components(_links_of_families(_wanted_sets(texts, build), threshold))
+    def families(shared: DataFrame, known: DataFrame) -> DataFrame:
+        """Sets that may be similar and whose ``leader`` doesn't settle it: ``set_id``, ``family``, ``origin``, ``n``."""
+        pairs = (
+            shared.join(counts.where(F.col("sets") <= FEW), "key")
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list("set_id")).alias("ids"))
+            .select("ids")
+            .distinct()
+            .select(F.explode(F.expr("flatten(transform(ids, (a, i) -> transform(slice(ids, i + 2, size(ids)), b -> struct(a, b))))")).alias("p"))
+            .select("p.a", "p.b")
+            .distinct()
+        )
+        pairs = (
+            pairs.join(known.alias("x"), F.col("a") == F.col("x.set_id"))
+            .join(known.alias("y"), F.col("b") == F.col("y.set_id"))
+            .where("(x.leader <> y.leader OR x.leader = 0) AND NOT (x.leader = a AND y.leader = b)")
+            .where((threshold.whole + threshold.part) * differ <= (threshold.whole - threshold.part) * (F.col("x.n") + F.col("y.n")))
+            .select("a", "b")
+        )
+        groups = shared.join(counts.where(F.col("sets").between(FEW + 1, MANY)).select("key"), "key").join(known.select("set_id", "n", "bins", "leader"), "set_id")
+        pairs = pairs.union(groups.groupBy("key").applyInArrow(alike, "a long, b long"))
+        many = shared.join(counts.where(F.col("sets") > MANY), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+        found = connected_components(pairs.union(many)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+        return stored(known.select("set_id", "origin", "n").join(found, "set_id"))
+
+    members = families(shared, known.withColumn("leader", F.lit(0).cast("long")))
+    led = stored(follow_leaders(members.withColumn("first", F.col("set_id") == F.col("family")), docs, text, build, threshold))
+    # Most families are copies with small changes, all led by one set. Only in the others further links are possible,
+    # and none of them has the first set, which was compared with all.
+    split = led.groupBy("family").agg(F.count_if(F.col("leader").isNull() | (F.col("leader") == F.col("set_id"))).alias("leaders")).where("leaders > 1")
+    left = led.join(split, "family", "left_semi").where("set_id <> family").select("set_id", F.coalesce("leader", F.lit(0).cast("long")).alias("leader"))
+    again = families(shared.join(left.select("set_id"), "set_id", "left_semi").select("key", "set_id"), stored(known.join(left, "set_id")))
+    links = _links_of_families(again, docs, text, build, threshold)
+    return connected_components(links.union(led.where("leader <> set_id").select("set_id", "leader")))
 
 
 def similar_groups(
@@ -423,10 +490,33 @@ def similar_groups(
     )
 
 
-def one_of_each_group(docs: DataFrame, *, key: str = "doc_id", **options) -> DataFrame:
-    """The documents without those that are similar to one kept: of each group the smallest key stays.
+def one_of_each_group(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, threshold: Threshold = Threshold(80)
+) -> DataFrame:
+    """The documents without those that are similar to one kept.
 
-    Rows without words stay. Repeated rows of the kept key stay too. Options are those of ``similar_groups``.
+    Of each group of ``similar_groups`` the smallest key stays. Where links form a chain, its far end is not
+    similar to that document, so further ones stay until each one removed is similar to one kept. Documents are
+    told apart by key and text: of rows that share a key, only copies go. Rows that repeat a kept document in both stay,
+    as do those without words. A null key counts as the largest.
     """
-    drop = similar_groups(docs, key=key, **options).where(f"`{key}` <> component_id").select(F.col(key).alias("__drop")).distinct()
-    return docs.join(drop, F.col(key) == F.col("__drop"), "left_anti")
+    source = with_origin(docs, key, text)
+    build = lambda data, offsets: set_arrays(data, offsets, size)
+    keyed = signatures(docs, key, text, size, threshold)
+    signed = stored(keyed.drop("keys"))
+    groups = linked_sets(keyed, signed, source, text, build, threshold)
+    place = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "origin")
+    sets = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(place).alias("place"), F.first("n_shingles").alias("n")))
+    left = stored(sets.join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id").withColumn("origin", F.col("place.origin")))
+    gone = []
+    while not left.isEmpty():
+        first = left.groupBy("family").agg(F.min(F.struct("place", "set_id")).alias("smallest"))
+        members = left.join(first, "family").withColumn("first", F.col("set_id") == F.col("smallest.set_id"))
+        led = stored(follow_leaders(members.select("set_id", "family", "origin", "n", "first"), source, text, build, threshold))
+        gone.append(led.where("leader <> set_id").select("set_id"))
+        left = stored(left.join(led.where("leader IS NULL").select("set_id"), "set_id", "left_semi"))
+    stays = sets.select("set_id", F.col("place.origin").alias("stays"))
+    for part in gone:
+        stays = stays.join(part, "set_id", "left_anti")
+    drop = signed.where("n_shingles > 0").join(stays, "set_id", "left").where("stays IS NULL OR stays <> origin").select(F.col("origin").alias("__drop")).distinct()
+    return docs.join(drop, F.xxhash64(key, text) == F.col("__drop"), "left_anti")

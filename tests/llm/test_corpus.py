@@ -59,6 +59,37 @@ def test_similar_groups_are_the_components_of_all_links(docs, rows, size, part):
     assert sorted(map(tuple, found)) == sorted((i, len(sets[i]), group[i]) for i, *_ in rows)
 
 
+def test_only_documents_similar_to_a_kept_one_go(spark, docs, rows):
+    # Invented texts: two with one key, and a chain in which each text shares most words with the next one.
+    rng = random.Random(2)
+    chain = words(rng, 400).split()
+    texts = [(1, "a b c d e f g"), (5, "a b c d e f g"), (5, "z y x w v u"), (None, "a b c d e f g")] + [(10 + i, " ".join(chain[8 * i : 8 * i + 100])) for i in range(12)]
+    for table, given in ((spark.createDataFrame(texts, "doc_id long, text string"), texts), (docs, [r[:2] for r in rows])):
+        kept = [(r.doc_id, r.text) for r in ngram_join.one_of_each_group(table).collect()]
+        assert given is not texts or {(1, "a b c d e f g"), (5, "z y x w v u"), (10, texts[4][1])} <= set(kept)
+        sets = {row: shingles(row[1], 5) for row in given}
+        similar = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+        for row in given:
+            others = [x for x in set(kept) if x != row and sets[x] and similar(x, row)]
+            assert bool(others) != (row in kept), row
+
+
+def test_large_families_spread_over_parts(spark, monkeypatch):
+    # Invented near copies of three texts.
+    rng = random.Random(3)
+    base = [words(rng, 300).split() for _ in range(3)]
+    texts = []
+    for i in range(60):
+        copy = list(base[i % 3])
+        copy[i % 50] = f"new{i}"
+        texts.append((i, " ".join(copy)))
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 2000)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(docs).collect()}
+    assert found == {i: i % 3 for i in range(60)}
+    assert sorted(r.doc_id for r in ngram_join.one_of_each_group(docs).collect()) == [0, 1, 2]
+
+
 def test_repeated_bytes_match_a_scan_in_key_order(docs, rows):
     first: dict[bytes, int] = {}
     expected = []
