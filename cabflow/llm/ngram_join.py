@@ -20,7 +20,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,8 @@ BINS = 256
 #: Sets that share a key are told apart pair by pair up to the first number, group by group up to the
 #: second. Beyond it they form one family at once, whose sets are all compared in blocks.
 FEW, MANY = 7, 1 << 14
+#: Bins for sets that these don't tell apart, as long ones, and how many such sets form one part of a family.
+FINE_BINS, FINE_SETS = 4096, 2048
 #: Shingles on either side of one block of comparisons.
 BLOCK_SHINGLES = 1 << 17
 #: For the cost of a plan: the chance that unrelated documents with a passage in common agree on a
@@ -151,15 +153,15 @@ def lookup_keys(shingles: np.ndarray, rows: np.ndarray, sizes: np.ndarray, thres
     return np.concatenate([k for k, _ in found]), np.concatenate([r for _, r in found])
 
 
-def bin_counts(shingles: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
-    """How many of each row's shingles fall into each bin.
+def bin_counts(shingles: np.ndarray, rows: np.ndarray, n: int, bins: int = BINS) -> pa.Array:
+    """How many of each row's shingles fall into each of ``bins`` bins.
 
     The counts of two sets differ by no more than the sets do, so a larger difference rules a pair out.
     Counts end at 127, which can only make a difference smaller.
     """
-    place = rows * BINS + (tb.mixed(~shingles) % np.uint64(BINS)).astype(np.int64)
-    counts = np.minimum(np.bincount(place, minlength=n * BINS), 127).astype(np.int8)
-    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BINS), pa.array(counts))
+    place = rows * bins + (tb.mixed(~shingles) % np.uint64(bins)).astype(np.int64)
+    counts = np.minimum(np.bincount(place, minlength=n * bins), 127).astype(np.int8)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bins), pa.array(counts))
 
 
 def lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
@@ -201,27 +203,37 @@ def set_arrays(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     return set_ids(shingles, rows, len(offsets) - 1)[1], shingles, rows
 
 
-def _sets_at(places: DataFrame, docs: DataFrame, text: str, build: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
-    """Send sets with their shingles to the groups that compare them.
+def _sets_at(places: DataFrame, docs: DataFrame, text: str, build: Callable[..., tuple[np.ndarray, ...]], *, as_bins: bool = False) -> DataFrame:
+    """Send sets with their ``shingles``, or ``as_bins`` with their fine ``bins``, to the groups that compare them.
 
-    ``places`` has ``set_id``, its ``origin``, ``family``, ``part`` and ``side``, once for each place a set is needed at.
+    ``places`` has a row for each place a set is needed at: ``set_id``, its ``origin`` and whatever the group needs.
     The shingles are made again from the texts.
     """
-    spot = ["family", "part", "side", "set_id"]
+    spot = [c for c in places.columns if c != "origin"]
     wanted = places.groupBy("origin").agg(F.collect_list(F.struct(*spot)).alias("wanted"))
     texts = docs.join(wanted, "origin").dropDuplicates(["origin"]).select(text, "wanted")
+    content = T.StructType.fromDDL("bins array<tinyint>" if as_bins else "shingles array<long>")
+    schema = T.StructType([*places.select(*spot).schema.fields, *content.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in tb.blocks(batch.column(0)):
                 columns = batch.column(1).slice(low, high - low).flatten().flatten()
                 found, shingles, rows = build(data, offsets)
-                found, ids = found.view(np.int64), columns[3].to_numpy()
+                found, ids = found.view(np.int64), columns[spot.index("set_id")].to_numpy()
                 order = np.argsort(found)
                 at = order[np.minimum(np.searchsorted(found, ids, sorter=order), len(found) - 1)]
-                yield pa.RecordBatch.from_arrays([*columns, lists(shingles, rows, len(found)).take(pa.array(at))], [*spot, "shingles"])
+                if as_bins:  # only of the sets that are wanted, as there are many bins
+                    used, at = np.unique(at, return_inverse=True)
+                    number = np.full(len(found), -1)
+                    number[used] = np.arange(len(used))
+                    kept = number[rows] >= 0
+                    sets = bin_counts(shingles[kept], number[rows[kept]], len(used), FINE_BINS)
+                else:
+                    sets = lists(shingles, rows, len(found))
+                yield pa.RecordBatch.from_arrays([*columns, sets.take(pa.array(at))], schema.names)
 
-    return texts.mapInArrow(run, "family long, part long, side int, set_id long, shingles array<long>")
+    return texts.mapInArrow(run, schema)
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
@@ -320,12 +332,21 @@ def linked_in_block(sides: np.ndarray, sizes: np.ndarray, shingles: np.ndarray,
     return forest
 
 
-def _with_parts(members: DataFrame) -> DataFrame:
-    """Adds ``parts``, into which a family is dealt so that each has a bounded number of shingles, and the ``own`` part of a set."""
-    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+def _with_parts(members: DataFrame, parts: Column | None = None) -> DataFrame:
+    """Adds ``parts``, into which a family is dealt, and the ``own`` part of a set.
+
+    By default each part has a bounded number of shingles.
+    """
+    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES if parts is None else parts).alias("parts"))
     return members.join(parts, "family").withColumn("own", F.expr("pmod(xxhash64(set_id), parts)"))
 
 
+def _part_pairs(dealt: DataFrame) -> DataFrame:
+    """Sends each set to all pairs of its own part with an ``other`` one of its family; ``part`` numbers the pairs."""
+    every = dealt.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    return every.withColumn("part", F.least("own", "other") * F.col("parts") + F.greatest("own", "other"))
+
+
 def follow_leaders(members: DataFrame, docs: DataFrame, text: str, build: Callable[..., tuple[np.ndarray, ...]], threshold: Threshold) -> DataFrame:
     """Compare the sets of each family with its first one: ``set_id``, ``family`` and ``leader``.
 
@@ -336,7 +357,7 @@ def follow_leaders(members: DataFrame, docs: DataFrame, text: str, build: Callab
     """
     every = F.when(F.col("first"), F.expr("sequence(0L, parts - 1)")).otherwise(F.array("own"))
     side = F.when(F.col("first"), 0).when(F.col("parts") > 1, 2).otherwise(1)
-    places = _with_parts(members).select("set_id", "family", "origin", F.explode(every).alias("part"), side.alias("side"))
+    places = _with_parts(members).select("family", F.explode(every).alias("part"), side.alias("side"), "set_id", "origin")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, leaders = None, []
@@ -381,10 +402,7 @@ def _links_of_families(members: DataFrame, docs: DataFrame, text: str, build: Ca
 
     Each pair of a family's parts is one block, so a family of any size spreads over many tasks.
     """
-    blocks = _with_parts(members).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)"))).select(
-        "set_id", "family", "origin", (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("part"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"),
-    )
+    blocks = _part_pairs(_with_parts(members)).select("set_id", "family", "origin", "part", (F.col("own") > F.col("other")).cast("int").alias("side"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -419,13 +437,17 @@ def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, text: str,
 
     def alike(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, bins = table["set_id"].to_numpy(), table["bins"].combine_chunks().flatten().to_numpy().reshape(-1, BINS)
-        leaders = table["leader"].to_numpy()
+        ids, leaders = table["set_id"].to_numpy(), table["leader"].to_numpy()
+        bins = table["bins"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         forest = np.array(alike_in_group(bins, table["n"].to_numpy(), threshold, leaders, leaders == ids), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[forest[:, 0]], "b": ids[forest[:, 1]]})
 
+    def joined(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        found = connected_components(pairs).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+        return stored(known.join(found, "set_id"))
+
     def families(shared: DataFrame, known: DataFrame) -> DataFrame:
-        """Sets that may be similar and whose ``leader`` doesn't settle it: ``set_id``, ``family``, ``origin``, ``n``."""
+        """Sets that may be similar and whose ``leader`` doesn't settle it, with their ``family``."""
         pairs = (
             shared.join(counts.where(F.col("sets") <= FEW), "key")
             .groupBy("key")
@@ -446,8 +468,7 @@ def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, text: str,
         groups = shared.join(counts.where(F.col("sets").between(FEW + 1, MANY)).select("key"), "key").join(known.select("set_id", "n", "bins", "leader"), "set_id")
         pairs = pairs.union(groups.groupBy("key").applyInArrow(alike, "a long, b long"))
         many = shared.join(counts.where(F.col("sets") > MANY), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-        found = connected_components(pairs.union(many)).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-        return stored(known.select("set_id", "origin", "n").join(found, "set_id"))
+        return joined(pairs.union(many), known.select("set_id", "origin", "n", "leader"))
 
     members = families(shared, known.withColumn("leader", F.lit(0).cast("long")))
     led = stored(follow_leaders(members.withColumn("first", F.col("set_id") == F.col("family")), docs, text, build, threshold))
@@ -456,6 +477,10 @@ def linked_sets(keyed: DataFrame, signed: DataFrame, docs: DataFrame, text: str,
     split = led.groupBy("family").agg(F.count_if(F.col("leader").isNull() | (F.col("leader") == F.col("set_id"))).alias("leaders")).where("leaders > 1")
     left = led.join(split, "family", "left_semi").where("set_id <> family").select("set_id", F.coalesce("leader", F.lit(0).cast("long")).alias("leader"))
     again = families(shared.join(left.select("set_id"), "set_id", "left_semi").select("key", "set_id"), stored(known.join(left, "set_id")))
+    # Coarse bins can't tell long sets apart that have some passages in common. Fine ones are still far smaller than the sets.
+    blocks = _part_pairs(_with_parts(again, F.count("*") / FINE_SETS)).select("set_id", "origin", "family", "part", "n", "leader")
+    pairs = _sets_at(blocks, docs, text, build, as_bins=True).groupBy("family", "part").applyInArrow(alike, "a long, b long")
+    again = joined(pairs, again.drop("family"))
     links = _links_of_families(again, docs, text, build, threshold)
     return connected_components(links.union(led.where("leader <> set_id").select("set_id", "leader")))
 
