@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
+from cabflow.llm import components, contamination, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
 from cabflow.llm import textblocks as tb
 
 SCHEMA = "doc_id long, text string, source string, n_words long, spans string"
@@ -74,6 +74,15 @@ def test_only_documents_similar_to_a_kept_one_go(spark, docs, rows):
             assert bool(others) != (row in kept), row
 
 
+def test_components_are_the_same_in_one_task_and_in_rounds(spark, monkeypatch):
+    random_edges = np.random.default_rng(5).integers(0, 900, (500, 2)).tolist() + [[i, i + 1] for i in range(1000, 1060)]
+    edges = spark.createDataFrame(random_edges, "a long, b long")
+    once = sorted(map(tuple, components.connected_components(edges).collect()))
+    monkeypatch.setattr(components, "FEW_EDGES", 0)
+    assert once == sorted(map(tuple, components.connected_components(edges).collect()))
+    assert (1060, 1000) in once
+
+
 def test_large_families_spread_over_parts(spark, monkeypatch):
     # Invented near copies of three texts.
     rng = random.Random(3)
