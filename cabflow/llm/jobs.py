@@ -45,8 +45,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that repeat or nearly repeat an earlier one, with the place of the one to keep."""
-    return paragraphs.repeated_paragraphs(_table(spark, folder, "documents"))
+    """Passages that repeat or nearly repeat earlier ones, with the place of the one to keep."""
+    return paragraphs.repeated_passages(_table(spark, folder, "documents"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

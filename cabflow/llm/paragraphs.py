@@ -1,17 +1,20 @@
-"""Remove passages that other documents already have, by MinHash over paragraphs.
+"""Find passages that other documents already have, by MinHash over pieces of the running text.
 
-A paragraph is a line of a text. Paragraphs whose MinHash values agree on some band are compared exactly,
-and similar ones form components. Of each component the first paragraph stays and the others go.
+Copies of a passage are often wrapped differently or stand inside a longer paragraph, so line ends don't
+help to find them. Texts are cut where their own words say so: a shared passage is cut at the same places
+in every text. Long lines are compared as a whole too, which finds paragraphs with small changes. Pieces whose MinHash values agree on some band are compared exactly, and similar ones form
+components. Of each component the first piece stays; neighbouring pieces that may go form one passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +22,9 @@ from cabflow.llm import ngram_join as join
 from cabflow.llm import textblocks as tb
 from cabflow.llm.steps import stored
 
+#: Bins that tell most unlike pieces apart. A piece has few shingles, so it needs few of them.
+PIECE_BINS = 32
+
 
 def bands_for(threshold: join.Threshold, rows: int, recall: float) -> int:
     """How many bands of ``rows`` values it takes to find a pair at the threshold with the given chance."""
@@ -26,22 +32,59 @@ def bands_for(threshold: join.Threshold, rows: int, recall: float) -> int:
     return max(1, int(-(-log(1 - recall) // log(1 - agree))))
 
 
-def paragraph_sets(data: np.ndarray, offsets: np.ndarray, size: int, least: int) -> tuple[np.ndarray, ...]:
-    """Shingles and their paragraph, and the row and line number of each paragraph of ``least`` words or more."""
-    lower = tb.LOWER[data]
-    starts, ends = tb.runs(tb.NOT_SPACE[lower], offsets)
-    words = tb.slice_hashes(tb.prefix_sums(lower), starts, ends)
-    line_starts = np.union1d(np.flatnonzero(data == 0x0A) + 1, offsets[:-1])
-    line_starts = line_starts[line_starts < len(data)]
-    first = np.searchsorted(starts, np.append(line_starts, len(data)))
-    long = np.diff(first) >= least
-    rows = np.searchsorted(offsets, line_starts, side="right") - 1
-    before = np.searchsorted(line_starts, offsets[:-1])
-    lines = np.arange(len(line_starts)) - before[rows]
-    shingles, at = tb.shingle_hashes(words, first, size)
-    keep = long[at]
-    number = np.cumsum(long) - 1
-    return *tb.distinct_by_row(shingles[keep], number[at[keep]]), rows[long], lines[long]
+def piece_starts(words: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
+    """The places in ``words`` where a piece begins.
+
+    These are the first word of each row, and each word that with the next one hashes lower than the
+    ``reach`` word pairs on either side. A cut therefore depends on nothing but the words around it.
+    ``words`` holds one hash per word and ``offsets`` where each row's words begin.
+    """
+    counts = np.diff(offsets)
+    top = np.uint64((1 << 64) - 1)
+    pairs = np.full(len(words), top)
+    pairs[:-1] = tb.mixed(words[:-1] * np.uint64(tb.MULTIPLIER) + words[1:])
+    pairs[offsets[1:][counts > 0] - 1] = top
+    # Room between the rows keeps them from seeing each other's words.
+    at = np.arange(len(words)) + reach * (1 + np.repeat(np.arange(len(counts)), counts))
+    spaced = np.full(len(words) + reach * (len(counts) + 1), top)
+    spaced[at] = pairs
+    begins = np.ones(len(words), bool)
+    for step in range(1, reach + 1):
+        begins &= (pairs < spaced[at - step]) & (pairs <= spaced[at + step])
+    begins[offsets[:-1][counts > 0]] = True
+    return np.flatnonzero(begins)
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """Pieces and long lines of a block of texts, with their distinct shingles and the piece each belongs to."""
+
+    shingles: np.ndarray
+    owners: np.ndarray
+    rows: np.ndarray
+    #: One row per piece: its first word in the text, the one after its last, its first character, the one after its last.
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray, size: int, reach: int, least_words: int) -> Pieces:
+        lower = tb.LOWER[data]
+        starts, ends = tb.runs(tb.NOT_SPACE[lower], offsets)
+        words = tb.slice_hashes(tb.prefix_sums(lower), starts, ends)
+        in_rows = np.searchsorted(starts, offsets)
+        lines = np.searchsorted(starts, np.union1d(np.flatnonzero(data == 0x0A), offsets[:-1]))
+        sets, owners, spans = [], [], np.zeros((0, 2), np.int64)
+        for first, least in ((piece_starts(words, in_rows, reach), 1), (np.unique(lines[lines < len(words)]), least_words)):
+            edges = np.append(first, len(words))
+            long = np.diff(edges) >= least
+            shingles, at = tb.shingle_hashes(words, edges, size)
+            # Lines are compared with lines only, so their shingles are hashed once more.
+            sets.append(shingles[long[at]] if least == 1 else tb.mixed(~shingles[long[at]]))
+            owners.append((np.cumsum(long) - 1)[at[long[at]]] + len(spans))
+            spans = np.concatenate([spans, np.stack([edges[:-1], edges[1:]], axis=1)[long]])
+        rows = np.searchsorted(offsets, starts[spans[:, 0]], side="right") - 1
+        chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+        places = np.stack([*(spans - in_rows[rows][:, None]).T, *(chars[x] - chars[offsets[rows]] for x in (starts[spans[:, 0]], ends[spans[:, 1] - 1]))])
+        return cls(*tb.distinct_by_row(np.concatenate(sets), np.concatenate(owners)), rows, places)
 
 
 def minhash_keys(shingles: np.ndarray, rows: np.ndarray, n: int, bands: int, width: int) -> np.ndarray:
@@ -61,7 +104,7 @@ def minhash_keys(shingles: np.ndarray, rows: np.ndarray, n: int, bands: int, wid
     return keys
 
 
-def repeated_paragraphs(
+def repeated_passages(
     docs: DataFrame,
     *,
     key: str = "doc_id",
@@ -69,47 +112,57 @@ def repeated_paragraphs(
     size: int = 5,
     threshold: join.Threshold = join.Threshold(80),
     least_words: int = 20,
-    band_rows: int = 5,
-    recall: float = 0.9999,
+    reach: int = 8,
+    band_rows: int = 2,
+    recall: float = 0.999,
 ) -> DataFrame:
-    """One row per paragraph to remove: key, ``paragraph`` (its line number), ``kept_<key>``, ``kept_paragraph``.
-
-    Paragraphs are compared as sets of ``size``-word runs without regard to the case of A-Z. Shorter ones
-    than ``least_words`` words are no passages and always stay. The kept paragraph is the one of the
-    component with the smallest key and line number. Repeats within a document count as well. A null key
-    comes first. Null and empty texts have no paragraphs.
+    """One row per passage to remove: key, ``start``, ``stop``, ``n_words``, ``kept_<key>`` and ``kept_start``.
+
+    ``start`` and ``stop`` count characters from 0, ``stop`` exclusive. Pieces of about twice ``reach`` words,
+    and lines of ``least_words`` words or more, are compared as sets of ``size``-word runs without regard to the case of A-Z. The piece that stays is the
+    one of its component with the smallest key and place, a null key first; ``kept_start`` tells where the
+    passage's first piece is kept. Passages of fewer than ``least_words`` words always stay. Repeats within
+    a document count as well. Repeated rows (equal key and text) are one document, and rows that only share
+    their key are several. Null and empty texts have no passages.
     """
     bands = bands_for(threshold, band_rows, recall)
     kept = join.with_origin(docs, key, text)
-    schema = T.StructType([*kept.schema.fields[:2], T.StructField("paragraph", T.LongType()), *T.StructType.fromDDL(join.SIGNED).fields])
+    place = "word long, end long, start long, stop long"
+    schema = T.StructType([*kept.schema.fields[:2], *T.StructType.fromDDL(f"{place}, {join.SIGNED}").fields])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in tb.blocks(batch.column(2)):
-                shingles, at, rows, lines = paragraph_sets(data, offsets, size, least_words)
-                sizes, ids = join.set_ids(shingles, at, len(rows))
-                keys = minhash_keys(shingles, at, len(rows), bands, band_rows)
-                listed = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * bands), pa.array(keys.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [*(x.take(pa.array(rows + low)) for x in batch.columns[:2]), pa.array(lines), pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), listed, join.bin_counts(shingles, at, len(rows))],
-                    schema.names,
-                )
+            for low, _, data, offsets in tb.blocks(batch.column(2)):
+                found = Pieces.of(data, offsets, size, reach, least_words)
+                n = len(found.rows)
+                sizes, ids = join.set_ids(found.shingles, found.owners, n)
+                keys = minhash_keys(found.shingles, found.owners, n, bands, band_rows)
+                listed = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pa.array(keys.ravel().view(np.int64)))
+                columns = [*(x.take(pa.array(found.rows + low)) for x in batch.columns[:2]), *map(pa.array, found.places)]
+                bins = join.bin_counts(found.shingles, found.owners, n, PIECE_BINS)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), listed, bins], schema.names)
 
     def build(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        shingles, at, rows, _ = paragraph_sets(data, offsets, size, least_words)
-        return join.set_ids(shingles, at, len(rows))[1], shingles, at
+        found = Pieces.of(data, offsets, size, reach, least_words)
+        return join.set_ids(found.shingles, found.owners, len(found.rows))[1], found.shingles, found.owners
 
     signed = stored(kept.mapInArrow(sign, schema))
-    # Copies of a paragraph are one set, so a common line is signed often but looked up once.
+    # Copies of a piece are one set, so a common passage is signed often but looked up once.
     one = signed.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("origin", "n_shingles", "keys", "bins")))
     groups = join.linked_sets(one, one.drop("keys"), kept, text, build, threshold)
-    places = signed.select("set_id", F.struct(F.col(key).alias("key"), "paragraph").alias("place"))
+    places = signed.select("set_id", F.struct(F.col(key).alias("key"), "origin", "word", "start").alias("place"), "end", "stop")
     first = places.groupBy("set_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     first = first.join(groups, first["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_id"))
     stays = first.groupBy("group").agg(F.min("first").alias("stays"), F.sum("n").alias("places")).where("places > 1")
-    named = first.join(stays, "group").select("set_id", "stays")
+    goes = places.join(first.join(stays, "group").select("set_id", "stays"), "set_id").where(~F.col("place").eqNullSafe(F.col("stays")))
+    goes = goes.select("place.*", "end", "stop", "stays").distinct()
+    # Pieces that overlap or follow each other are one passage.
+    in_text = Window.partitionBy("key", "origin").orderBy("word", "end")
+    apart = F.col("word") > F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    passages = goes.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("long")).withColumn("passage", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     return (
-        places.join(named, "set_id")
-        .where(~F.col("place").eqNullSafe(F.col("stays")))
-        .select(F.col("place.key").alias(key), "place.paragraph", F.col("stays.key").alias(f"kept_{key}"), F.col("stays.paragraph").alias("kept_paragraph"))
+        passages.groupBy("key", "origin", "passage")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("end") - F.min("word")).alias("n_words"), F.min_by("stays", F.struct("word", "stays")).alias("stays"))
+        .where(F.col("n_words") >= least_words)
+        .select(F.col("key").alias(key), "start", "stop", "n_words", F.col("stays.key").alias(f"kept_{key}"), F.col("stays.start").alias("kept_start"))
     )

@@ -113,9 +113,39 @@ def test_repeated_bytes_match_a_scan_in_key_order(docs, rows):
     assert sorted(map(tuple, suffixes.without_repeats(docs).collect())) == sorted(expected)
 
 
-def test_shared_lines_keep_their_first_place(docs):
-    found = paragraphs.repeated_paragraphs(docs).collect()
-    assert {(r.doc_id, r.paragraph) for r in found if r.kept_doc_id == 10 and r.kept_paragraph == 1} == {(i, 1) for i in range(11, 16)}
+def test_shared_lines_keep_their_first_place(docs, rows):
+    found = paragraphs.repeated_passages(docs).collect()
+    texts = {i: t for i, t, *_ in rows}
+    line = texts[10].split("\n")[1]
+    shared = {r.doc_id for r in found if r.kept_doc_id == 10 and line in texts[r.doc_id][r.start : r.stop]}
+    assert shared == set(range(11, 16))
+
+
+def test_passages_are_found_wherever_line_ends_fall(spark):
+    # Invented texts: passages of 60 words or more, wrapped anew or inside longer paragraphs, against all shared runs of 50 words.
+    rng = random.Random(4)
+    wrap = lambda text, n: "\n".join(" ".join(text.split()[i : i + n]) for i in range(0, len(text.split()), n))
+    texts = [words(rng, rng.randint(30, 300)) for _ in range(60)]
+    for i in range(0, 60, 3):
+        passage = words(rng, rng.randint(60, 160))
+        texts[i] = wrap(f"{texts[i]} {passage} {words(rng, 30)}", 15)
+        texts[i + 1] = f"{words(rng, 50)} {passage.upper()} {texts[i + 1]} é"
+    table = [(i, t) for i, t in enumerate(texts)] + [(59, texts[59]), (None, None), (70, ""), (71, " \n")]
+    first: dict[tuple, int] = {}
+    expected = set()
+    for i, text in enumerate(texts):
+        w = text.lower().split()
+        for run in zip(*(w[k:] for k in range(50)), strict=False):
+            if first.setdefault(run, i) < i:
+                expected.add((i, first[run]))
+    found = paragraphs.repeated_passages(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    pairs = {(r.doc_id, r.kept_doc_id) for r in found}
+    assert pairs <= expected and len(pairs) >= 0.9 * len(expected) == 18
+    for r in found:
+        passage = texts[r.doc_id][r.start : r.stop]
+        assert len(passage.split()) == r.n_words >= 20
+        runs = shingles(passage, 5)
+        assert len(runs & shingles(texts[r.kept_doc_id], 5)) >= 0.8 * len(runs)
 
 
 def test_quality_ledger(docs, rows):
@@ -252,5 +282,5 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert ngram_join.similar_groups(none).count() == 0
     assert suffixes.without_repeats(none).count() == 0
-    assert paragraphs.repeated_paragraphs(none).count() == 0
+    assert paragraphs.repeated_passages(none).count() == 0
     assert quality.measure(none).count() == 0
