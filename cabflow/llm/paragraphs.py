@@ -1,9 +1,10 @@
-"""Find passages that other documents already have, by MinHash over pieces of the running text.
+"""Find passages that other documents already have, by MinHash over paragraphs and by pieces of the running text.
 
-Copies of a passage are often wrapped differently or stand inside a longer paragraph, so line ends don't
-help to find them. Texts are cut where their own words say so: a shared passage is cut at the same places
-in every text. Long lines are compared as a whole too, which finds paragraphs with small changes. Pieces whose MinHash values agree on some band are compared exactly, and similar ones form
-components. Of each component the first piece stays; neighbouring pieces that may go form one passage.
+Paragraphs are lines of some length. Those whose MinHash values agree on some band are compared exactly, and
+similar ones form components. Copies of a passage are often wrapped differently or stand inside a longer
+paragraph, though. So texts are also cut where their own words say so: a shared passage is cut at the same
+places in every text, and its pieces are equal. Of each component, and of equal pieces, the first stays. What
+may go and touches in the text is one passage.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from cabflow.llm import ngram_join as join
 from cabflow.llm import textblocks as tb
 from cabflow.llm.steps import stored
 
-#: Bins that tell most unlike pieces apart. A piece has few shingles, so it needs few of them.
-PIECE_BINS = 32
-
 
 def bands_for(threshold: join.Threshold, rows: int, recall: float) -> int:
     """How many bands of ``rows`` values it takes to find a pair at the threshold with the given chance."""
@@ -56,35 +54,46 @@ def piece_starts(words: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarr
 
 
 @dataclass(frozen=True)
-class Pieces:
-    """Pieces and long lines of a block of texts, with their distinct shingles and the piece each belongs to."""
+class Words:
+    """The words of a block of texts: hashes, first bytes, ends, and where each text's words begin."""
 
-    shingles: np.ndarray
-    owners: np.ndarray
-    rows: np.ndarray
-    #: One row per piece: its first word in the text, the one after its last, its first character, the one after its last.
-    places: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    in_rows: np.ndarray
 
     @classmethod
-    def of(cls, data: np.ndarray, offsets: np.ndarray, size: int, reach: int, least_words: int) -> Pieces:
+    def of(cls, data: np.ndarray, offsets: np.ndarray) -> Words:
         lower = tb.LOWER[data]
         starts, ends = tb.runs(tb.NOT_SPACE[lower], offsets)
-        words = tb.slice_hashes(tb.prefix_sums(lower), starts, ends)
-        in_rows = np.searchsorted(starts, offsets)
-        lines = np.searchsorted(starts, np.union1d(np.flatnonzero(data == 0x0A), offsets[:-1]))
-        sets, owners, spans = [], [], np.zeros((0, 2), np.int64)
-        for first, least in ((piece_starts(words, in_rows, reach), 1), (np.unique(lines[lines < len(words)]), least_words)):
-            edges = np.append(first, len(words))
-            long = np.diff(edges) >= least
-            shingles, at = tb.shingle_hashes(words, edges, size)
-            # Lines are compared with lines only, so their shingles are hashed once more.
-            sets.append(shingles[long[at]] if least == 1 else tb.mixed(~shingles[long[at]]))
-            owners.append((np.cumsum(long) - 1)[at[long[at]]] + len(spans))
-            spans = np.concatenate([spans, np.stack([edges[:-1], edges[1:]], axis=1)[long]])
-        rows = np.searchsorted(offsets, starts[spans[:, 0]], side="right") - 1
-        chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-        places = np.stack([*(spans - in_rows[rows][:, None]).T, *(chars[x] - chars[offsets[rows]] for x in (starts[spans[:, 0]], ends[spans[:, 1] - 1]))])
-        return cls(*tb.distinct_by_row(np.concatenate(sets), np.concatenate(owners)), rows, places)
+        return cls(data, offsets, tb.slice_hashes(tb.prefix_sums(lower), starts, ends), starts, ends, np.searchsorted(starts, offsets))
+
+    def pieces(self, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """First words of all pieces with the end of the last one, and a hash of each piece's words in their order."""
+        first = piece_starts(self.hashes, self.in_rows, reach)
+        edges = np.append(first, len(self.hashes))
+        if not len(first):
+            return edges, np.zeros(0, np.uint64)
+        place = np.arange(len(self.hashes)) - np.repeat(first, np.diff(edges)) + 1
+        return edges, tb.mixed(np.add.reduceat(tb.mixed(self.hashes + place.astype(np.uint64) * np.uint64(tb.MULTIPLIER)), first))
+
+    def paragraphs(self, size: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word and end of each line of ``least`` words or more, their distinct shingles, and the line of each."""
+        first = np.searchsorted(self.starts, np.union1d(np.flatnonzero(self.data == 0x0A), self.offsets[:-1]))
+        edges = np.append(np.unique(first[first < len(self.hashes)]), len(self.hashes))
+        long = np.diff(edges) >= least
+        shingles, at = tb.shingle_hashes(self.hashes, edges, size)
+        keep = long[at]
+        return np.stack([edges[:-1], edges[1:]])[:, long], *tb.distinct_by_row(shingles[keep], (np.cumsum(long) - 1)[at[keep]])
+
+    def places(self, spans: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The text of each span of words, and its first word, end, first character and end there."""
+        rows = np.searchsorted(self.offsets, self.starts[spans[0]], side="right") - 1
+        chars = np.concatenate(([0], np.cumsum((self.data & 0xC0) != 0x80)))
+        before = chars[self.offsets[rows]]
+        return rows, [*(spans - self.in_rows[rows]), chars[self.starts[spans[0]]] - before, chars[self.ends[spans[1] - 1]] - before]
 
 
 def minhash_keys(shingles: np.ndarray, rows: np.ndarray, n: int, bands: int, width: int) -> np.ndarray:
@@ -114,45 +123,53 @@ def repeated_passages(
     least_words: int = 20,
     reach: int = 8,
     band_rows: int = 2,
-    recall: float = 0.999,
+    recall: float = 0.9999,
 ) -> DataFrame:
     """One row per passage to remove: key, ``start``, ``stop``, ``n_words``, ``kept_<key>`` and ``kept_start``.
 
-    ``start`` and ``stop`` count characters from 0, ``stop`` exclusive. Pieces of about twice ``reach`` words,
-    and lines of ``least_words`` words or more, are compared as sets of ``size``-word runs without regard to the case of A-Z. The piece that stays is the
-    one of its component with the smallest key and place, a null key first; ``kept_start`` tells where the
-    passage's first piece is kept. Passages of fewer than ``least_words`` words always stay. Repeats within
-    a document count as well. Repeated rows (equal key and text) are one document, and rows that only share
-    their key are several. Null and empty texts have no passages.
+    ``start`` and ``stop`` count characters from 0, ``stop`` exclusive. Lines of ``least_words`` words or more are
+    compared as sets of ``size``-word runs, and pieces of about twice ``reach`` words word by word, both without
+    regard to the case of A-Z. What stays is the line or piece with the smallest key and place, a null key
+    first; ``kept_start`` tells where the beginning of the passage is kept. Passages of fewer than ``least_words``
+    words always stay. Repeats within a document count as well. Repeated rows (equal key and text) are one
+    document, and rows that only share their key are several. Null and empty texts have no passages.
     """
     bands = bands_for(threshold, band_rows, recall)
     kept = join.with_origin(docs, key, text)
     place = "word long, end long, start long, stop long"
-    schema = T.StructType([*kept.schema.fields[:2], *T.StructType.fromDDL(f"{place}, {join.SIGNED}").fields])
+    schema = T.StructType([*kept.schema.fields[:2], *T.StructType.fromDDL(f"{place}, is_line boolean, {join.SIGNED}").fields])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, _, data, offsets in tb.blocks(batch.column(2)):
-                found = Pieces.of(data, offsets, size, reach, least_words)
-                n = len(found.rows)
-                sizes, ids = join.set_ids(found.shingles, found.owners, n)
-                keys = minhash_keys(found.shingles, found.owners, n, bands, band_rows)
+                words = Words.of(data, offsets)
+
+                def signed(spans: np.ndarray, is_line: bool, sizes: pa.Array, ids: np.ndarray, keys: pa.Array, bins: pa.Array) -> pa.RecordBatch:
+                    rows, places = words.places(spans)
+                    columns = [*(x.take(pa.array(rows + low)) for x in batch.columns[:2]), *map(pa.array, places), pa.array(np.full(len(ids), is_line))]
+                    return pa.RecordBatch.from_arrays([*columns, sizes, pa.array(ids.view(np.int64)), keys, bins], schema.names)
+
+                edges, ids = words.pieces(reach)
+                none = [pa.nulls(len(ids), kind) for kind in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int8()))]
+                yield signed(np.stack([edges[:-1], edges[1:]]), False, none[0], ids, *none[1:])
+                spans, shingles, at = words.paragraphs(size, least_words)
+                n = spans.shape[1]
+                sizes, ids = join.set_ids(shingles, at, n)
+                keys = minhash_keys(shingles, at, n, bands, band_rows)
                 listed = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pa.array(keys.ravel().view(np.int64)))
-                columns = [*(x.take(pa.array(found.rows + low)) for x in batch.columns[:2]), *map(pa.array, found.places)]
-                bins = join.bin_counts(found.shingles, found.owners, n, PIECE_BINS)
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64()), pa.array(ids.view(np.int64)), listed, bins], schema.names)
+                yield signed(spans, True, pa.array(sizes, pa.int64()), ids, listed, join.bin_counts(shingles, at, n))
 
     def build(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        found = Pieces.of(data, offsets, size, reach, least_words)
-        return join.set_ids(found.shingles, found.owners, len(found.rows))[1], found.shingles, found.owners
+        spans, shingles, at = Words.of(data, offsets).paragraphs(size, least_words)
+        return join.set_ids(shingles, at, spans.shape[1])[1], shingles, at
 
     signed = stored(kept.mapInArrow(sign, schema))
-    # Copies of a piece are one set, so a common passage is signed often but looked up once.
-    one = signed.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("origin", "n_shingles", "keys", "bins")))
+    # Copies of a paragraph are one set, so a common line is signed often but looked up once.
+    one = signed.where("is_line").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("origin", "n_shingles", "keys", "bins")))
     groups = join.linked_sets(one, one.drop("keys"), kept, text, build, threshold)
     places = signed.select("set_id", F.struct(F.col(key).alias("key"), "origin", "word", "start").alias("place"), "end", "stop")
     first = places.groupBy("set_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    first = first.join(groups, first["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set_id"))
+    first = first.join(groups, first["set_id"] == groups["node"], "left").where("n > 1 OR component IS NOT NULL").withColumn("group", F.coalesce("component", "set_id"))
     stays = first.groupBy("group").agg(F.min("first").alias("stays"), F.sum("n").alias("places")).where("places > 1")
     goes = places.join(first.join(stays, "group").select("set_id", "stays"), "set_id").where(~F.col("place").eqNullSafe(F.col("stays")))
     goes = goes.select("place.*", "end", "stop", "stays").distinct()
