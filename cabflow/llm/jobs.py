@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import alignment, contamination, infill, lines, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
+from cabflow.llm import alignment, contamination, infill, lines, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, toxicity, warc
 from cabflow.session import new_run_dir
 
 
@@ -17,7 +17,9 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and the latest policy's verdict for every document."""
     rules = quality.default_rules()
     base, latest = quality.POLICIES[0], quality.POLICIES[-1]
-    ledger = quality.add_failures(quality.measure(_table(spark, folder, "documents")), rules)
+    docs = _table(spark, folder, "documents")
+    wording = toxicity.learn(docs, _table(spark, folder, "labels"))
+    ledger = quality.add_failures(quality.measure(docs, wording=wording), rules)
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes(base, rules)).alias("base_failed"), quality.passes(latest, rules).alias("kept"), "failures",

@@ -15,18 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cabflow.llm import textblocks as tb
+from cabflow.llm import toxicity
 
 SYMBOLS = "#*$%&|<>"
 
-#: Abusive English words, looked up in lower case without punctuation.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-
-MEASURES = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_insults",
-)
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
 
 @dataclass(frozen=True)
@@ -55,7 +51,7 @@ def default_rules() -> tuple[Rule, ...]:
         Rule("word_length", (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words)),
         Rule("repeated_lines", 2 * F.col("n_dup_lines") > F.col("n_lines")),
         Rule("capitals", 2 * F.col("n_capitals") > F.col("word_chars")),
-        Rule("insults", (F.col("n_insults") > 0) & (1000 * F.col("n_insults") >= words)),
+        Rule("toxic", F.col("toxicity") > 0),
     )
 
 
@@ -63,15 +59,10 @@ BASE = ("few_words", "repeated_phrases")
 POLICIES = (
     Policy("base", BASE),
     Policy("v1", (*BASE, "symbols", "word_length", "repeated_lines", "capitals")),
-    Policy("v2", (*BASE, "symbols", "word_length", "repeated_lines", "capitals", "insults")),
+    Policy("v2", (*BASE, "symbols", "word_length", "repeated_lines", "capitals", "toxic")),
 )
 
 
-def _word_hashes(words: Sequence[str]) -> np.ndarray:
-    data, offsets = tb.buffers(pa.array(list(words), pa.string()))
-    return np.sort(tb.slice_hashes(tb.prefix_sums(data), offsets[:-1], offsets[1:]))
-
-
 def _counts(rows: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(rows, minlength=n).astype(np.int64)
 
@@ -89,7 +80,7 @@ def _repeated(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return out[0], out[1]
 
 
-def _measure_block(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray, insults: np.ndarray) -> list[np.ndarray]:
+def _measure_block(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> list[np.ndarray]:
     n = len(offsets) - 1
     row_of = lambda at: np.searchsorted(offsets, at, side="right") - 1
     inside = tb.NOT_SPACE[data]
@@ -119,11 +110,6 @@ def _measure_block(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray, i
     line_rows = row_of(line_starts)
     _, again = _repeated(tb.slice_hashes(sums, line_starts, line_ends), line_rows)
 
-    lower = tb.LOWER[data]
-    bare_starts, bare_ends = tb.runs(tb.ALPHANUMERIC[lower], offsets)
-    bare = tb.slice_hashes(tb.prefix_sums(lower), bare_starts, bare_ends)
-    abusive = insults[np.minimum(np.searchsorted(insults, bare), len(insults) - 1)] == bare
-
     return [
         n_words,
         per_row(inside & ((data & 0xC0) != 0x80)),
@@ -132,30 +118,32 @@ def _measure_block(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray, i
         _counts(rows[covered], n),
         _counts(line_rows, n),
         per_row((data >= 0x41) & (data <= 0x5A)),
-        _counts(row_of(bare_starts[abusive]), n),
     ]
 
 
-def measure(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",), insults: Sequence[str] = INSULTS) -> DataFrame:
+def measure(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",), wording: toxicity.Model | None = None) -> DataFrame:
     """``keep`` columns and the measurements of each row's whole text.
 
     A word is a run of characters other than ASCII white space. ``word_chars`` counts the characters
     in words, ``n_dup_lines`` the lines with a word that equal an earlier line, ``n_repeat_words`` the
-    words in three-word windows that occur twice or more in the text. A null or blank text measures
-    zero throughout. Each row is measured by itself, so repeated rows repeat their result; a table
+    words in three-word windows that occur twice or more in the text. A null or blank text counts
+    zero throughout. ``toxicity`` is the score by ``wording``, toxic above zero, and null without a model. Each row is measured by itself, so repeated rows repeat their result; a table
     without rows gives none. ``keep`` may name any columns but the measurements.
     """
     symbols = tb.members(*((ord(c), ord(c)) for c in SYMBOLS))
-    hashes = _word_hashes(insults or ("",))
     kept = docs.select(*keep, F.col(text).alias("__text"))
-    schema = StructType([*kept.schema.fields[:-1], *(StructField(m, LongType()) for m in MEASURES)])
+    schema = StructType([*kept.schema.fields[:-1], *(StructField(c, LongType()) for c in COUNTS), StructField("toxicity", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_measure_block(data, offsets, symbols, hashes) for _, _, data, offsets in tb.blocks(batch.column(len(keep)))]
+            parts, scores = [], []
+            for _, _, data, offsets in tb.blocks(batch.column(len(keep))):
+                parts.append(_measure_block(data, offsets, symbols))
+                scores.append(toxicity.scores(wording, data, offsets) if wording else np.full(len(offsets) - 1, np.nan))
             if parts:
                 found = [pa.array(np.concatenate(x), pa.int64()) for x in zip(*parts, strict=True)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*keep, *MEASURES])
+                found.append(pa.array(np.concatenate(scores), pa.float64(), from_pandas=True))  # NaN becomes null
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*keep, *COUNTS, "toxicity"])
 
     return kept.mapInArrow(run, schema)
 
@@ -204,8 +192,10 @@ def ablation(ledger: DataFrame, policies: Sequence[Policy], rules: Sequence[Rule
     )
 
 
-def keep_passing(docs: DataFrame, policy: Policy, *, rules: Sequence[Rule] | None = None, text: str = "text") -> DataFrame:
-    """The documents that pass the policy, with all their columns."""
+def keep_passing(
+    docs: DataFrame, policy: Policy, *, rules: Sequence[Rule] | None = None, text: str = "text", wording: toxicity.Model | None = None
+) -> DataFrame:
+    """The documents that pass the policy, with all their columns. Without ``wording`` none counts as toxic."""
     rules = rules or default_rules()
     packed = docs.select(F.struct("*").alias("__row"), F.col(text).alias("text"))
-    return add_failures(measure(packed, keep=["__row"]), rules).where(passes(policy, rules)).select("__row.*")
+    return add_failures(measure(packed, keep=["__row"], wording=wording), rules).where(passes(policy, rules)).select("__row.*")

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import contamination, mixing, ngram_join, pii, quality
+from cabflow.llm import contamination, mixing, ngram_join, pii, quality, toxicity
 from cabflow.session import new_run_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the latest quality policy."""
-    return quality.keep_passing(docs, quality.POLICIES[-1])
+    """Documents that pass the latest quality policy; toxic wording is learned from the labelled ones."""
+    wording = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.keep_passing(docs, quality.POLICIES[-1], wording=wording)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
