@@ -625,7 +625,76 @@ SELECT pulocationid, day_period, n AS nb_trajet, uncosted AS uncosted_trips, rev
 FROM sums
 """
 
+_BILLED = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge",
+    "airport_fee", "cbd_congestion_fee",
+]
+
+
+def _cents(col: str) -> str:
+    finite = f"CASE WHEN isfinite({col}) THEN {col} ELSE 0 END"
+    return f"COALESCE(CAST(ROUND(CAST({finite} AS DECIMAL(38,12)), 2) * 100 AS BIGINT), 0)"
+
+
+CHARGE_RECONCILIATION_SQL = f"""
+WITH raw AS ({RAW_TRIPS_SQL}),
+trips AS (SELECT row_number() OVER () AS trip, * FROM raw),
+parts AS (
+  {" UNION ALL ".join(f"SELECT trip, file_name, '{c}' AS part, {_cents(c)} AS cents FROM trips" for c in _BILLED)}
+),
+gaps AS (
+  SELECT trip, t.file_name, 'unexplained' AS part, {_cents('total_amount')} - explained AS cents
+  FROM trips t JOIN (SELECT trip, SUM(cents) AS explained FROM parts GROUP BY trip) USING (trip)
+)
+SELECT file_name, part, CAST(SUM(cents) AS BIGINT) AS amount_cents, COUNT(*) FILTER (cents <> 0) AS n_trips
+FROM (SELECT * FROM parts UNION ALL SELECT * FROM gaps) GROUP BY file_name, part
+"""
+
+CONGESTION_FEE_EFFECT_SQL = f"""
+WITH raw AS ({RAW_TRIPS_SQL}),
+trips AS (
+  SELECT regexp_extract(file_name, '^yellow_tripdata_(\\d{{4}})-(\\d{{2}})\\.parquet$', 1) AS y,
+    regexp_extract(file_name, '^yellow_tripdata_(\\d{{4}})-(\\d{{2}})\\.parquet$', 2) AS m, cbd_congestion_fee > 0 AS charged,
+    trip_distance / (NULLIF(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime), 0) / 60.0) AS speed,
+    EXISTS (SELECT 1 FROM taxi_zones WHERE service_area = 'core' AND location_id IN (pulocationid, dolocationid)) AS core
+  FROM raw WHERE {_KEEP}
+),
+months AS (
+  SELECT CAST(m AS INTEGER) AS month,
+    COUNT(*) FILTER (core AND y = '2024') AS core_before, COUNT(*) FILTER (core AND y = '2025') AS core_after,
+    COUNT(*) FILTER (NOT core AND y = '2024') AS other_before, COUNT(*) FILTER (NOT core AND y = '2025') AS other_after,
+    COUNT(*) FILTER (core AND y = '2025' AND charged) AS n_charged,
+    AVG(speed) FILTER (core AND y = '2024') AS speed_before, AVG(speed) FILTER (core AND y = '2025') AS speed_after
+  FROM trips WHERE y IN ('2024', '2025') GROUP BY m HAVING COUNT(DISTINCT y) = 2
+)
+SELECT month, core_before, core_after, other_before, other_after, 100.0 * n_charged / NULLIF(core_after, 0) AS charged_pct,
+  speed_before, speed_after,
+  (core_after / NULLIF(core_before, 0)) / NULLIF(other_after / NULLIF(other_before, 0), 0) AS effect_ratio
+FROM months
+"""
+
+FLEET_POSITIONING_SQL = f"""
+WITH {_CLEAN},
+events AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS d, pulocationid AS z, tpep_pickup_datetime AS t, 1 AS step FROM clean
+  UNION ALL
+  SELECT CAST(tpep_pickup_datetime AS DATE), dolocationid, tpep_dropoff_datetime, -1 FROM clean
+),
+leads AS (SELECT *, SUM(step) OVER (PARTITION BY d, z ORDER BY t, step ROWS UNBOUNDED PRECEDING) AS waiting FROM events),
+days AS (
+  SELECT d, z, COUNT(*) FILTER (step = 1) AS up, COUNT(*) FILTER (step = -1) AS down, GREATEST(MAX(waiting), 0) AS need
+  FROM leads GROUP BY d, z
+)
+SELECT a.d AS pickup_date, a.z AS zone_id, a.up AS pickups, a.down AS dropoffs, CAST(a.need AS BIGINT) AS taxis_at_start,
+  CAST(a.need - a.up + a.down AS BIGINT) AS taxis_at_end,
+  CAST(GREATEST(a.need - COALESCE(b.need - b.up + b.down, 0), 0) AS BIGINT) AS brought_in
+FROM days a LEFT JOIN days b ON b.z = a.z AND b.d = a.d - 1
+"""
+
 EXPECTED_SQL = {
+    "charge_reconciliation": CHARGE_RECONCILIATION_SQL,
+    "congestion_fee_effect": CONGESTION_FEE_EFFECT_SQL,
+    "fleet_positioning": FLEET_POSITIONING_SQL,
     "clean_trips": CLEAN_TRIPS_SQL,
     "trip_fact": TRIP_FACT_SQL,
     "daily_summary": DAILY_SUMMARY_SQL,

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.plans import (
     analytics,
+    charges,
     deliveries,
+    fleet,
     planning,
     profile,
     quality,
@@ -299,6 +301,11 @@ def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.duplicate_raw_rows(archive_raw_trips(spark, folder))
 
 
+def charge_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monthly file: the billed money by part, and what the totals don't account for."""
+    return charges.charge_reconciliation(archive_raw_trips(spark, folder))
+
+
 # --- operations planning -------------------------------------------------------
 
 
@@ -322,9 +329,19 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return planning.demand_forecast(_clean(spark, folder))
 
 
+def fleet_positioning(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxis that must wait in each zone when a day begins, and those to bring in overnight."""
+    return fleet.fleet_positioning(_clean(spark, folder))
+
+
 # --- zones ---------------------------------------------------------------------
 
 
+def congestion_fee_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: whether the central-district fee kept trips away from the core zones."""
+    return charges.congestion_fee_effect(archive_raw_trips(spark, folder), taxi_zones(spark, folder))
+
+
 def zone_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue by pickup zone, borough and city, with names."""
     return zones.zone_report(_clean(spark, folder), taxi_zones(spark, folder))
