@@ -72,6 +72,41 @@ def scores(params: Params, x: np.ndarray, mask: np.ndarray, caches: list | None
     return both @ params["out"] + params["out_b"]
 
 
+def symbol_scores(params: Params, x: np.ndarray) -> np.ndarray:
+    """The ``scores`` of sequences of symbol numbers without padding, for reading long texts.
+
+    Nothing is kept for a gradient, so each step works on a few arrays that stay in the processor's cache.
+    They hold one row per value, and factors of one half are moved into the weights.
+    """
+    steps, n = x.shape
+    size = params["rec_f"].shape[0]
+    half = np.ones((4 * size, 1), np.float32)
+    half[: 3 * size] = 0.5  # sigmoid(z) = (tanh(z / 2) + 1) / 2
+    found = np.empty((steps, len(params["out_b"]), n), np.float32)
+    found[:] = params["out_b"][:, None]
+    z, carried, part = np.empty((4 * size, n), np.float32), np.empty((4 * size, n), np.float32), np.empty((size, n), np.float32)
+    for side, order, rows in (("f", range(steps), slice(size)), ("b", range(steps - 1, -1, -1), slice(size, None))):
+        inputs = np.ascontiguousarray(half * (params[f"in_{side}"] + params[f"bias_{side}"]).T)
+        rec = np.ascontiguousarray(half * params[f"rec_{side}"].T) * np.float32(0.5)
+        out = np.ascontiguousarray(params["out"][rows].T) * np.float32(0.5)
+        state, twice = np.zeros((size, n), np.float32), np.zeros((size, n), np.float32)  # ``twice`` the LSTM's output
+        enter, stay, leave, new = (z[k * size : (k + 1) * size] for k in range(4))
+        for t in order:
+            np.take(inputs, x[t], axis=1, out=z, mode="clip")
+            np.matmul(rec, twice, out=carried)
+            np.add(z, carried, out=z)
+            np.tanh(z, out=z)
+            z[: 3 * size] += 1
+            state *= stay
+            np.multiply(enter, new, out=part)
+            state += part
+            state *= 0.5
+            np.tanh(state, out=part)
+            np.multiply(leave, part, out=twice)
+            found[t] += out @ twice
+    return found.transpose(0, 2, 1)
+
+
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     top = x.max(axis=axis, keepdims=True)
     return (np.log(np.exp(x - top).sum(axis=axis, keepdims=True)) + top).squeeze(axis)

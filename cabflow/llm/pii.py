@@ -130,10 +130,13 @@ def example(rng: random.Random) -> tuple[str, list[Span]]:
 # ---- The model --------------------------------------------------------------------------------------
 
 
+_CODES = np.concatenate([np.ones(33), np.arange(2, 96), [97]]).astype(np.int64)
+
+
 def encode(text: str) -> np.ndarray:
     """A number from 1 to 97 for each character: printable ASCII by itself, white space, and all others."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    return np.where((points > 32) & (points < 127), points - 31, np.where(points <= 32, 1, 97))
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return _CODES[np.minimum(points, 127)]
 
 
 @lru_cache(maxsize=2)
@@ -160,15 +163,16 @@ def train(steps: int = 350, hidden: int = 24, batch: int = 40, seed: int = 7, ex
 def model_spans(params: neural.Params, texts: Sequence[str], batch: int = 512) -> list[list[Span]]:
     """The spans that the model finds in each text."""
     step = READ - 2 * MARGIN
-    places = [(i, at) for i, text in enumerate(texts) for at in range(0, len(text), step)]
     codes = [np.pad(encode(text), (MARGIN, READ)) for text in texts]  # windows may begin before a text and end after it
-    labels = [np.zeros(len(x), np.int8) for x in codes]
+    first = np.cumsum([0, *map(len, codes)])
+    places = np.concatenate([np.arange(0, len(text), step) + low for text, low in zip(texts, first, strict=False)] or [first[:0]])
+    joined = np.concatenate([*codes, np.zeros(0, np.int64)])
+    labels = np.zeros(len(joined), np.int8)
     for low in range(0, len(places), batch):
         part = places[low : low + batch]
-        x = np.stack([codes[i][at : at + READ] for i, at in part], axis=1)
-        found = neural.decode(neural.scores(params, x, np.ones(x.shape, np.float32)), params["trans"])
-        for (i, at), column in zip(part, found.T, strict=True):
-            labels[i][at : at + step] = column[MARGIN:-MARGIN]
+        found = neural.decode(neural.symbol_scores(params, joined[part + np.arange(READ)[:, None]]), params["trans"])
+        labels[part + np.arange(step)[:, None]] = found[MARGIN:-MARGIN]
+    labels = [labels[low:high] for low, high in zip(first[:-1], first[1:], strict=True)]
     return [_runs(text, marks[: len(text)]) for text, marks in zip(texts, labels, strict=True)]
 
 
