@@ -4,7 +4,7 @@ All suffixes of the corpus, cut to ``length`` bytes, would have to be sorted to
 sample is: each suffix belongs to the bucket of the smallest hash among its first strings of ``GRAM``
 bytes. Equal suffixes are in equal buckets wherever they stand, and neighbours mostly share one, so a
 run of suffixes is one row. Rows are sorted bucket by bucket. If a run repeats as a whole, one comparison
-settles all its suffixes; only where runs of a bucket differ are single suffixes sorted.
+settles all its suffixes; only where runs of a bucket differ are single suffixes sorted, each bucket by itself.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.llm import textblocks as tb
-from cabflow.session import new_run_dir
+from cabflow.llm.steps import stored
 
 GRAM = 16
 LAST = (1 << 63) - 1
@@ -80,38 +80,40 @@ def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     runs = source.select("id", "tag", "text").mapInArrow(cut, ", ".join(f"{x} long" for x in names))
     same_run, same_bucket = Window.partitionBy("bucket", "run"), Window.partitionBy("bucket")
-    path = new_run_dir(docs.sparkSession, "suffixes")
-    (
+    # Runs that repeat as a whole are settled; the others keep their bucket, in which they are compared again.
+    found = stored(
         runs.repartition("bucket")
         .withColumns({"first": F.min("id").over(same_run), "differ": F.min("run").over(same_bucket) != F.max("run").over(same_bucket)})
         .where((F.col("id") > F.col("first")) | F.col("differ"))
-        .select("id", "tag", "at", "n", (F.col("id") > F.col("first")).alias("repeats"))
-        .write.parquet(path)
+        .select("id", "tag", "at", "n", F.when(F.col("id") == F.col("first"), F.col("bucket")).alias("open"))
     )
-    found = docs.sparkSession.read.parquet(path)
-    by_document = lambda rows, name: rows.groupBy("id", "tag").agg(F.collect_list(F.struct("at", "n")).alias(name))
+    by_document = lambda rows, *names: rows.groupBy("id", "tag").agg(F.collect_list(F.struct(*names)).alias("places"))
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                data, offsets = tb.buffers(batch.column(2).slice(i, 1))
-                places = batch.column(3).slice(i, 1).flatten()
-                first, n = (places.field(k).to_numpy() for k in (0, 1))
-                at = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                hashes = tb.slice_hashes(tb.prefix_sums(data[offsets[0] : offsets[1]]), at, at + length)
-                same = np.full(len(at), i)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(same)), batch.column(1).take(pa.array(same)), pa.array(at), pa.array(hashes.view(np.int64))], ["id", "tag", "at", "suffix"]
-                )
-
-    unsettled = source.join(by_document(found.where("not repeats"), "places"), ["id", "tag"]).select("id", "tag", "text", "places").dropDuplicates(["id", "tag"])
+            for low, high, data, offsets in tb.blocks(batch.column(2)):
+                lists = batch.column(3).slice(low, high - low)
+                row, places = np.repeat(np.arange(high - low), lists.value_lengths().to_numpy()), lists.flatten()
+                at, n = (places.field(k).to_numpy() for k in (0, 1))
+                ends = np.concatenate(([0], np.cumsum(n + length - 1)))
+                taken = data[np.arange(ends[-1]) + np.repeat(offsets[row] + at - ends[:-1], np.diff(ends))]
+                texts = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(taken)])
+                ids = [batch.column(k).take(pa.array(row + low)) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*ids, *(places.field(k) for k in range(3)), texts], ["id", "tag", "at", "n", "bucket", "bytes"])
+
+    unsettled = source.join(by_document(found.where("open is not null"), "at", "n", "open"), ["id", "tag"])
     suffixes = (
-        unsettled.mapInArrow(single, "id long, tag long, at long, suffix long")
-        .withColumn("first", F.min("id").over(Window.partitionBy("suffix")))
+        unsettled.select("id", "tag", "text", "places")
+        .dropDuplicates(["id", "tag"])
+        .mapInArrow(pieces, "id long, tag long, at long, n long, bucket long, bytes binary")
+        .repartition("bucket")  # before single suffixes are made, so that only the text of runs is moved
+        .select("id", "tag", "at", "bucket", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("k"))
+        .select("id", "tag", (F.col("at") + F.col("k")).alias("at"), "bucket", F.xxhash64(F.substring("bytes", (F.col("k") + 1).cast("int"), F.lit(length))).alias("suffix"))
+        .withColumn("first", F.min("id").over(Window.partitionBy("bucket", "suffix")))
         .where("id > first")
         .select("id", "tag", "at", F.lit(1).cast("long").alias("n"))
     )
-    gone = by_document(found.where("repeats").select("id", "tag", "at", "n").union(suffixes), "places")
+    gone = by_document(found.where("open is null").select("id", "tag", "at", "n").union(stored(suffixes)), "at", "n")
     joined = source.join(gone, ["id", "tag"], "left").select("key", "text", "places")
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), *T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string").fields])
 

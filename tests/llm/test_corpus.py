@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm import components, contamination, lm, mixing, ngram_join, pages, paragraphs, pii, quality, suffixes, warc
 from cabflow.llm import textblocks as tb
+from cabflow.llm.steps import stored
 
 SCHEMA = "doc_id long, text string, source string, n_words long, spans string"
 
@@ -113,6 +114,15 @@ def test_repeated_bytes_match_a_scan_in_key_order(docs, rows):
     assert sorted(map(tuple, suffixes.without_repeats(docs).collect())) == sorted(expected)
 
 
+def test_single_strings_are_compared_where_their_runs_are(docs, monkeypatch):
+    """Text of whole runs is moved between tasks, never a row for each single string."""
+    plans = []
+    monkeypatch.setattr(suffixes, "stored", lambda step: plans.append(step._jdf.queryExecution().executedPlan().toString()) or stored(step))
+    suffixes.without_repeats(docs)
+    above = plans[1].split("Generate explode")[0]
+    assert "Window" in above and "Exchange" not in above
+
+
 def test_shared_lines_keep_their_first_place(docs, rows):
     found = paragraphs.repeated_passages(docs).collect()
     texts = {i: t for i, t, *_ in rows}
