@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 )
 
 from cabflow.sources.raw import RAW_SCHEMA, conform, unknown_columns
-from cabflow.sources.tables import quoted, table_location
+from cabflow.sources.tables import in_even_tasks, quoted, table_location
 
 # Names of monthly deliveries: any digits for year and month, nothing else around.
 FILE_PATTERN = r"^yellow_tripdata_(\d+)-(\d+)\.parquet$"
@@ -163,7 +163,7 @@ def _load_together(spark: SparkSession, landing: str, table: str, names: Sequenc
     rows = conform(files, drop_unknown=drop_unknown, file_name=delivery_name(F.col("_metadata.file_path")))
     written = Observation()
     counts = [F.count_if(F.col("file_name") == name).alias(name) for name in names]
-    rows.observe(written, *counts).write.insertInto(table, overwrite=True)
+    in_even_tasks(rows).observe(written, *counts).write.insertInto(table, overwrite=True)
     return written.get
 
 

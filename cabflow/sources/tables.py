@@ -1,8 +1,12 @@
-"""Catalog tables over folders that the caller names."""
+"""Catalog tables over folders that the caller names, and how trips are dealt before they are written there."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Trips that one task sorts and writes, about 100 MB of memory.
+TASK_ROWS = 500_000
 
 
 def quoted(text: str) -> str:
@@ -16,3 +20,14 @@ def table_location(spark: SparkSession, name: str) -> str | None:
         return None
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
     return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def in_even_tasks(rows: DataFrame, rows_per_task: int = TASK_ROWS) -> DataFrame:
+    """Deal rows over tasks of about ``rows_per_task`` or fewer each, to be written by ``file_name``.
+
+    A task sorts its rows by file before it writes them. Trips are so small in Parquet that one task may read many
+    millions of them, but what it sorts should not grow with the table. A large file goes to several tasks in a row,
+    so its parts can also be read side by side.
+    """
+    tasks = max(rows.count() // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, "file_name", F.xxhash64(*rows.columns))

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.sources import landing as ld
+from cabflow.sources.tables import in_even_tasks
 
 NAME = "yellow_tripdata_{}.parquet"
 
@@ -203,3 +204,12 @@ def test_manifest_and_file_period(spark):
     )
     got = [(r["file_year"], r["file_month"]) for r in ld.with_file_period(names).collect()]
     assert got == [(2024, 7), (None, None), (None, None), (None, None), (2024, 10)]
+
+
+def test_a_large_file_is_dealt_over_even_tasks(spark):
+    """One file with most of the rows doesn't end in one task, and no row is lost."""
+    rows = spark.range(20_000).selectExpr("id", "IF(id < 18000, 'large', concat('small', id % 5)) AS file_name")
+    dealt = in_even_tasks(rows, 1000).select("id", "file_name", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(dealt["id"]) == list(range(20_000))
+    assert dealt.groupby("task").size().max() < 2000
+    assert dealt.groupby("task")["file_name"].nunique().max() <= 5
