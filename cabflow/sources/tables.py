@@ -22,12 +22,29 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return described.where("col_name = 'Location'").first()["data_type"]
 
 
+def even_tasks(rows: DataFrame, rows_per_task: int = TASK_ROWS) -> int:
+    """How many tasks it takes for each to get about ``rows_per_task`` rows or fewer."""
+    return max(rows.count() // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def in_even_tasks(rows: DataFrame, rows_per_task: int = TASK_ROWS) -> DataFrame:
     """Deal rows over tasks of about ``rows_per_task`` or fewer each, to be written by ``file_name``.
 
     A task sorts its rows by file before it writes them. Trips are so small in Parquet that one task may read many
-    millions of them, but what it sorts should not grow with the table. A large file goes to several tasks in a row,
-    so its parts can also be read side by side.
+    millions of them, but what it sorts should not grow with the table. The files lie one after another over the tasks,
+    so a large file goes to several tasks in a row and its parts can also be read side by side. Only the names are read
+    beforehand, to count the rows of each file.
     """
-    tasks = max(rows.count() // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(tasks, "file_name", F.xxhash64(*rows.columns))
+    name = F.coalesce("file_name", F.lit(""))
+    counts = sorted((r["name"], r["count"]) for r in rows.groupBy(name.alias("name")).count().collect())
+    total = sum(n for _, n in counts)
+    tasks = max(total // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    places, before = [], 0
+    for file, n in counts:
+        places += [F.lit(file), F.array(F.lit(before * tasks / total), F.lit(n * tasks / total))]
+        before += n
+    if not places:
+        return rows
+    place = F.element_at(F.create_map(*places), name)
+    within = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) / (1 << 30)
+    return rows.repartitionById(tasks, F.least((place[0] + place[1] * within).cast("int"), F.lit(tasks - 1)))

@@ -213,3 +213,13 @@ def test_a_large_file_is_dealt_over_even_tasks(spark):
     assert sorted(dealt["id"]) == list(range(20_000))
     assert dealt.groupby("task").size().max() < 2000
     assert dealt.groupby("task")["file_name"].nunique().max() <= 5
+
+
+def test_rows_are_dealt_without_being_read_for_samples(spark):
+    """What deals the rows reads only their names beforehand; rows without a name are dealt too."""
+    rows = spark.range(20_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'a' WHEN 1 THEN '' END AS file_name")
+    dealt = in_even_tasks(rows, 1000)
+    assert "rangepartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+    sizes = dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 20_000 and sizes.max() < 1500
+    assert in_even_tasks(rows.limit(0)).count() == 0
