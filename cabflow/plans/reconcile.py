@@ -11,6 +11,7 @@ from cabflow.operators.cleaning import keep
 from cabflow.plans.trips import trip_rules
 from cabflow.sources.landing import with_file_period
 from cabflow.sources.raw import RAW_COLUMNS
+from cabflow.sources.tables import even_tasks
 
 
 def raw_rows_by_file(raw: DataFrame) -> DataFrame:
@@ -48,12 +49,15 @@ def out_of_period_pickups(raw: DataFrame) -> DataFrame:
 def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
     """Per file: rows, distinct rows, values occurring more than once, surplus.
 
-    Rows are compared on all 21 columns, NULL equal to NULL. The first
-    grouping is on the whole row, so its partial aggregation collapses copies
-    inside each partition before the shuffle; a value repeated very often
-    never builds one large group.
+    Rows are compared on all 21 columns, NULL equal to NULL. Grouping whole rows
+    keeps them in memory, so they are first dealt over even tasks that each count
+    their own copies. Then equal rows meet, so a value repeated very often never
+    builds one large group.
     """
-    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = even_tasks(raw)
+    dealt = raw.withColumn("part", (F.monotonically_increasing_id() % tasks).cast("int")).repartitionById(tasks, "part")
+    parts = dealt.groupBy("part", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    copies = parts.repartition(tasks, *RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.sum("copies").alias("copies"))
     return (
         copies.groupBy("file_name")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabflow import jobs
 from cabflow.functions.measures import exact_avg, exact_sum
-from cabflow.plans import analytics, marts, profile, quality, trips
+from cabflow.plans import analytics, marts, profile, quality, reconcile, trips
 from cabflow.sources.archive import archive_raw_trips
 from tests.conftest import data_dir
 
@@ -190,11 +190,25 @@ def test_plans(spark):
               if "FileScan parquet" in line and "ReadSchema: struct<VendorID" in line
               and "tpep_pickup_datetime" not in line.split("ReadSchema")[1]]
     assert len(narrow) == 2
-    zone = jobs.zone_analysis(spark, folder)
-    zone.collect()
-    final = _plan(zone).split("== Initial Plan ==")[0]
-    # The share of all trips comes from the aggregated rows: one scan per table.
-    assert final.count("FileScan parquet") == 2
+    # The share of all trips comes from the aggregated rows: one scan per table. The job reads the staging table alone.
+    from_archive = marts.zone_analysis(trips.clean_trips(archive_raw_trips(spark, folder)))
+    for zone, tables in ((from_archive, 2), (jobs.zone_analysis(spark, folder), 1)):
+        zone.collect()
+        final = _plan(zone).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == tables
+
+
+def test_repeats_are_counted_in_even_tasks(spark, raw):
+    """Whole rows are grouped only after they are dealt, and copies that were dealt apart are one value."""
+    rows = raw.limit(50).withColumn("file_name", F.lit("a")).distinct()
+    n = rows.count()
+    many = rows.crossJoin(spark.range(40).repartition(5)).drop("id")
+    found = reconcile.duplicate_raw_rows(many)
+    assert [tuple(r) for r in found.collect()] == [("a", 40 * n, n, n, 39 * n)]
+    plan = _plan(reconcile.duplicate_raw_rows(archive_raw_trips(spark, data_dir("sf0.001")))).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line)
+    steps = [line for line in plan[:scan] if "Exchange" in line or "HashAggregate" in line]
+    assert "Exchange" in steps[-1]
 
 
 def test_exact_sums_keep_infinite_and_large_values(spark):
