@@ -340,26 +340,28 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return lower, starts, ends, tb.slice_hashes(tb.prefix_sums(lower), starts, ends), np.searchsorted(starts, offsets)
 
 
+def text_counts(texts: pa.Array, subwords: Subwords) -> Iterator[pa.RecordBatch]:
+    """(pair, item, n) of each block of texts in turn, so that no more than one block's words are held at once."""
+    for low, high, data, offsets in tb.blocks(texts, WORD_BLOCK):
+        lower, starts, ends, words, _ = _words(data, offsets)
+        kinds, n = np.unique(np.append(words, np.full(high - low, END)), return_counts=True)
+        yield _counted(False, kinds.view(np.int64), n)
+        items, times = subwords.items(high - low, lower, starts, ends, words)
+        kinds, which = np.unique(items, return_inverse=True)
+        yield _counted(True, kinds, np.bincount(which, times).astype(np.int64))
+
+
+def _counted(pair: bool, items: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), pair)), pa.array(items), pa.array(n)], ["pair", "item", "n"])
+
+
 def corpus_counts(docs: DataFrame, text: str, vocabulary: str) -> DataFrame:
     """(pair, item, n) over all texts: words by their hashes with ``END`` once per text, and ``Subwords.items``."""
 
-    names = ["pair", "item", "n"]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(vocabulary)
         for batch in batches:
-            found, items, times = [np.full(len(batch), END)], [], []
-            for low, high, data, offsets in tb.blocks(batch.column(0), WORD_BLOCK):
-                lower, starts, ends, words, _ = _words(data, offsets)
-                found.append(words)
-                for part, new in zip((items, times), subwords.items(high - low, lower, starts, ends, words), strict=True):
-                    part.append(new)
-            words, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), False)), pa.array(words.view(np.int64)), pa.array(n)], names)
-            if items:
-                kinds, which = np.unique(np.concatenate(items), return_inverse=True)
-                n = np.bincount(which, np.concatenate(times)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), True)), pa.array(kinds), pa.array(n)], names)
+            yield from text_counts(batch.column(0), subwords)
 
     return docs.select(text).mapInArrow(run, "pair boolean, item long, n long").groupBy("pair", "item").agg(F.sum("n").alias("n"))
 

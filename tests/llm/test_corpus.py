@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -264,6 +265,23 @@ def test_text_scores(docs, rows):
     assert {r.train_tokens for r in found} == {sum(len((t or "").encode().split()) + 1 for i, t, *_ in rows if i % 7 != 2)}
 
 
+def test_words_are_counted_block_by_block(monkeypatch):
+    with open(lm.default_tokenizer(), encoding="utf-8") as file:
+        subwords = lm.Subwords(file.read())
+    texts = pa.array(["One two two", None, "two three", ""])
+
+    def counts():
+        found, parts = Counter(), list(lm.text_counts(texts, subwords))
+        for row in pa.Table.from_batches(parts).to_pylist():
+            found[row["pair"], row["item"]] += row["n"]
+        return len(parts), found
+
+    whole, total = counts()
+    monkeypatch.setattr(lm, "WORD_BLOCK", 11)
+    assert (whole, counts()) == (2, (4, total))
+    assert sum(n for (pair, _), n in total.items() if not pair) == 5 + 4
+
+
 def test_rare_pairs_count_as_much_as_frequent_ones(docs, monkeypatch):
     scores = lambda: {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") % 7 != 2).collect()}
     sent = scores()
