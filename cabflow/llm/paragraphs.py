@@ -167,11 +167,13 @@ def repeated_passages(
     # Copies of a paragraph are one set, so a common line is signed often but looked up once.
     one = signed.where("is_line").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("origin", "n_shingles", "keys", "bins")))
     groups = join.linked_sets(one, one.drop("keys"), kept, text, build, threshold)
+    # Most pieces occur once. Only ids are dealt out to find the others, and then only these are sorted out.
+    sets = signed.groupBy("set_id").agg(F.count("*").alias("n"))
+    sets = sets.join(groups, sets["set_id"] == groups["node"], "left").where("n > 1 OR component IS NOT NULL").select("set_id", F.coalesce("component", "set_id").alias("group"))
     places = signed.select("set_id", F.struct(F.col(key).alias("key"), "origin", "word", "start").alias("place"), "end", "stop")
-    first = places.groupBy("set_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    first = first.join(groups, first["set_id"] == groups["node"], "left").where("n > 1 OR component IS NOT NULL").withColumn("group", F.coalesce("component", "set_id"))
-    stays = first.groupBy("group").agg(F.min("first").alias("stays"), F.sum("n").alias("places")).where("places > 1")
-    goes = places.join(first.join(stays, "group").select("set_id", "stays"), "set_id").where(~F.col("place").eqNullSafe(F.col("stays")))
+    places = stored(places.join(sets, "set_id").drop("set_id"))
+    stays = places.groupBy("group").agg(F.min("place").alias("stays"), F.count("*").alias("places")).where("places > 1")
+    goes = places.join(stays, "group").where(~F.col("place").eqNullSafe(F.col("stays")))
     goes = goes.select("place.*", "end", "stop", "stays").distinct()
     # Pieces that overlap or follow each other are one passage.
     in_text = Window.partitionBy("key", "origin").orderBy("word", "end")

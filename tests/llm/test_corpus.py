@@ -159,6 +159,18 @@ def test_passages_are_found_wherever_line_ends_fall(spark):
         assert len(runs & shingles(texts[r.kept_doc_id], 5)) >= 0.8 * len(runs)
 
 
+def test_only_repeated_pieces_are_sorted_out(spark, monkeypatch):
+    """Pieces that occur once are not dealt out with their places. The texts are made up for the test."""
+    words = lambda start: " ".join(f"word{i}" for i in range(start, start + 60))
+    table = [(i, f"{words(1000 * i)} {words(10 ** 6)}" if i < 2 else words(1000 * i)) for i in range(20)]
+    steps = []
+    monkeypatch.setattr(paragraphs, "stored", lambda step: steps.append(stored(step)) or steps[-1])
+    found = paragraphs.repeated_passages(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.kept_doc_id) for r in found] == [(1, 0)]
+    signed, repeated = (step.count() for step in steps)
+    assert 0 < repeated < signed / 4
+
+
 def test_quality_ledger(docs, rows):
     rules = quality.default_rules()
     ledger = quality.add_failures(quality.measure(docs), rules)
