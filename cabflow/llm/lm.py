@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,8 +67,11 @@ class Subwords:
         return np.concatenate(split), np.array([len(part) for part in split]), which
 
     def _encoded(self, texts: list[str]) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.concatenate([np.zeros(0, np.int64), *(np.array(x.ids, np.int64) for x in found)])
+        parts = [np.zeros(0, np.int64)]
+        for low in range(0, len(texts), 16):  # what the tokenizer returns is far larger than the ids
+            found = self.tokenizer.encode_batch_fast(texts[low : low + 16], add_special_tokens=False)
+            parts += [np.array(x.ids, np.int64) for x in found]
+        return np.concatenate(parts)
 
     def split(self, *text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after the other, and how many each word has."""
@@ -337,7 +341,18 @@ def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     lower = tb.LOWER[data]
     starts, ends = tb.runs(tb.NOT_SPACE[lower], offsets)
-    return lower, starts, ends, tb.slice_hashes(tb.prefix_sums(lower), starts, ends), np.searchsorted(starts, offsets)
+    return lower, starts, ends, _hashes(lower, starts, ends), np.searchsorted(starts, offsets)
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The words' hashes. Sums take many times the memory of the text, so they cover a part of it at a time."""
+    hashes = np.empty(len(starts), np.uint64)
+    edges = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), tb.BLOCK_BYTES // 2)), len(starts)))
+    for low, high in pairwise(edges.tolist()):
+        first = starts[low]
+        sums = tb.prefix_sums(data[first : ends[high - 1]])
+        hashes[low:high] = tb.slice_hashes(sums, starts[low:high] - first, ends[low:high] - first)
+    return hashes
 
 
 def text_counts(texts: pa.Array, subwords: Subwords) -> Iterator[pa.RecordBatch]:

@@ -294,6 +294,17 @@ def test_words_are_counted_block_by_block(monkeypatch):
     assert sum(n for (pair, _), n in total.items() if not pair) == 5 + 4
 
 
+def test_words_are_hashed_in_parts(monkeypatch):
+    """Sums cover a part of a block at a time; a word longer than a part stays whole."""
+    text = np.frombuffer(b"One two  three " + b"x" * 50 + b" two", np.uint8)
+    lower, starts, ends, whole, _ = lm._words(text, np.array([0, len(text)]))
+    spans, sums = [], tb.prefix_sums
+    monkeypatch.setattr(tb, "BLOCK_BYTES", 16)
+    monkeypatch.setattr(tb, "prefix_sums", lambda data: spans.append(len(data)) or sums(data))
+    assert lm._words(text, np.array([0, len(text)]))[3].tolist() == whole.tolist()
+    assert whole[1] == whole[-1] and len(spans) > 1
+
+
 def test_rare_pairs_count_as_much_as_frequent_ones(docs, monkeypatch):
     scores = lambda: {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") % 7 != 2).collect()}
     sent = scores()
