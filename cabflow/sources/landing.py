@@ -7,9 +7,9 @@ rerunning a load or restarting after a crash can never duplicate rows, and all o
 were. Readers of the table see the new rows at once.
 
 Which deliveries are loaded is answered by the catalog's list of partitions. Only names of deliveries and
-the report pass through the driver. Deliveries with the same schema are read, conformed, counted and
-written by one job, so the number of jobs grows with the number of physical schemas. If such a job fails,
-its deliveries are retried one by one, so a bad one never stops the others.
+the report pass through the driver. Each delivery is read, conformed, counted and written by a job of its own,
+several of them side by side, so a bad one never stops the others. All its rows go to one partition, so they are
+written as they are read: no shuffle and no sort, however large it is.
 
 Statuses: ``loaded`` (rows written), ``skipped`` (already in the raw table), ``missing`` (no such
 delivery), ``empty`` (no rows) and ``failed`` (unreadable, or holding a column outside the raw schema).
@@ -18,6 +18,7 @@ delivery), ``empty`` (no rows) and ``failed`` (unreadable, or holding a column o
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,11 +32,14 @@ from pyspark.sql.types import (
 )
 
 from cabflow.sources.raw import RAW_SCHEMA, conform, unknown_columns
-from cabflow.sources.tables import in_even_tasks, quoted, table_location
+from cabflow.sources.tables import quoted, table_location
 
 # Names of monthly deliveries: any digits for year and month, nothing else around.
 FILE_PATTERN = r"^yellow_tripdata_(\d+)-(\d+)\.parquet$"
 
+#: Deliveries loaded at the same time: most are too small to keep a cluster busy by themselves.
+SIDE_BY_SIDE = 8
+
 REPORT_SCHEMA = StructType(
     [
         StructField("file_name", StringType(), False),
@@ -157,14 +161,21 @@ def _first_line(e: BaseException) -> str:
     return text.strip() or type(e).__name__
 
 
-def _load_together(spark: SparkSession, landing: str, table: str, names: Sequence[str], drop_unknown: bool) -> dict[str, int]:
-    """Overwrite the deliveries' partitions; returns the rows of each, counted while they were written."""
-    files = spark.read.parquet(*[f"{landing}/{name}" for name in names])
-    rows = conform(files, drop_unknown=drop_unknown, file_name=delivery_name(F.col("_metadata.file_path")))
-    written = Observation()
-    counts = [F.count_if(F.col("file_name") == name).alias(name) for name in names]
-    in_even_tasks(rows).observe(written, *counts).write.insertInto(table, overwrite=True)
-    return written.get
+def _load_file(spark: SparkSession, landing: str, table: str, name: str, drop_unknown: bool) -> FileOutcome:
+    """Overwrite one delivery's partition and count its rows while they are written."""
+    try:
+        delivered = spark.read.parquet(f"{landing}/{name}")
+        extra = unknown_columns(delivered.columns)
+        if extra and not drop_unknown:
+            return FileOutcome(name, "failed", 0, f"columns outside the raw schema: {sorted(extra)}")
+        written = Observation()
+        counted = delivered.observe(written, F.count("*").alias("n"))
+        # With a constant name Spark needn't sort the rows by partition before it writes them.
+        conform(counted, drop_unknown=drop_unknown, file_name=F.lit(name)).write.insertInto(table, overwrite=True)
+        n = written.get["n"]
+    except Exception as e:  # unreadable: not Parquet, truncated, ...
+        return FileOutcome(name, "failed", 0, _first_line(e))
+    return FileOutcome(name, "loaded" if n else "empty", n)
 
 
 def load_files(
@@ -175,33 +186,9 @@ def load_files(
     A delivery's partition is replaced, never appended to. If it has no rows or fails, the table stays as
     it was. Unknown columns fail the delivery unless ``drop_unknown`` is set.
     """
-    outcomes: dict[str, FileOutcome] = {}
-    groups: dict[str, list[str]] = {}
-    for name in names:
-        try:
-            schema = spark.read.parquet(f"{landing}/{name}").schema
-        except Exception as e:  # unreadable: not Parquet, truncated, ...
-            outcomes[name] = FileOutcome(name, "failed", 0, _first_line(e))
-            continue
-        extra = unknown_columns(schema.fieldNames())
-        if extra and not drop_unknown:
-            outcomes[name] = FileOutcome(name, "failed", 0, f"columns outside the raw schema: {sorted(extra)}")
-            continue
-        groups.setdefault(schema.json(), []).append(name)
-
-    tries = list(groups.values())
-    while tries:
-        members = tries.pop()
-        try:
-            counts = _load_together(spark, landing, table, members, drop_unknown)
-        except Exception as e:
-            if len(members) > 1:
-                tries += [[name] for name in members]
-            else:
-                outcomes[members[0]] = FileOutcome(members[0], "failed", 0, _first_line(e))
-            continue
-        outcomes |= {name: FileOutcome(name, "loaded" if n else "empty", n) for name, n in counts.items()}
-    return outcomes
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        outcomes = pool.map(lambda name: _load_file(spark, landing, table, name, drop_unknown), names)
+        return {outcome.file_name: outcome for outcome in outcomes}
 
 
 def load_expected(

@@ -182,6 +182,17 @@ def test_month_in_several_parts_loads_whole_under_its_own_name(spark, folders):
     assert spark.table(table).count() == 11
 
 
+def test_deliveries_are_written_as_they_are_read(spark, folders):
+    """No job of a load shuffles, so none has a second stage."""
+    landing, table = folders
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    outcomes = ld.load_files(spark, landing, table, [NAME.format(m) for m in ("2022-01", "2025-01", "2025-02")])
+    assert [o.n_rows for o in outcomes.values()] == [3, 4, 3]
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - before]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+
+
 def test_full_load_empties_the_table_first(spark, folders):
     landing, table = folders
     ld.reload_file(spark, landing, table, NAME.format("2022-01"))
