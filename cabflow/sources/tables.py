@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Trips that one task sorts and writes, about 100 MB of memory.
 TASK_ROWS = 500_000
+#: Rows that are dealt to more tasks than this are held in memory by the task that reads them.
+DIRECT_TASKS = 200
 
 
 def quoted(text: str) -> str:
@@ -22,13 +24,22 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return described.where("col_name = 'Location'").first()["data_type"]
 
 
+def _tasks_for(spark: SparkSession, total: int, rows_per_task: int) -> int:
+    tasks = max(total // rows_per_task + 1, spark.sparkContext.defaultParallelism)
+    return tasks if tasks <= DIRECT_TASKS else max(DIRECT_TASKS, total // (4 * rows_per_task) + 1)
+
+
 def even_tasks(rows: DataFrame, rows_per_task: int = TASK_ROWS) -> int:
-    """How many tasks it takes for each to get about ``rows_per_task`` rows or fewer."""
-    return max(rows.count() // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    """How many tasks it takes for each to get about ``rows_per_task`` rows or fewer.
+
+    Very many rows would take more tasks than ``DIRECT_TASKS``. Then each gets up to four times as many rows instead,
+    which needs less memory than the tasks that read them would.
+    """
+    return _tasks_for(rows.sparkSession, rows.count(), rows_per_task)
 
 
 def in_even_tasks(rows: DataFrame, rows_per_task: int = TASK_ROWS) -> DataFrame:
-    """Deal rows over tasks of about ``rows_per_task`` or fewer each, to be written by ``file_name``.
+    """Deal rows over as many tasks as ``even_tasks`` says, to be written by ``file_name``.
 
     A task sorts its rows by file before it writes them. Trips are so small in Parquet that one task may read many
     millions of them, but what it sorts should not grow with the table. The files lie one after another over the tasks,
@@ -38,7 +49,7 @@ def in_even_tasks(rows: DataFrame, rows_per_task: int = TASK_ROWS) -> DataFrame:
     name = F.coalesce("file_name", F.lit(""))
     counts = sorted((r["name"], r["count"]) for r in rows.groupBy(name.alias("name")).count().collect())
     total = sum(n for _, n in counts)
-    tasks = max(total // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = _tasks_for(rows.sparkSession, total, rows_per_task)
     places, before = [], 0
     for file, n in counts:
         places += [F.lit(file), F.array(F.lit(before * tasks / total), F.lit(n * tasks / total))]

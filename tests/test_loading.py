@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.sources import landing as ld
-from cabflow.sources.tables import in_even_tasks
+from cabflow.sources.tables import even_tasks, in_even_tasks
 
 NAME = "yellow_tripdata_{}.parquet"
 
@@ -234,3 +234,11 @@ def test_rows_are_dealt_without_being_read_for_samples(spark):
     sizes = dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert sizes.sum() == 20_000 and sizes.max() < 1500
     assert in_even_tasks(rows.limit(0)).count() == 0
+
+
+def test_very_many_rows_are_dealt_without_being_held(spark):
+    """More tasks than Spark deals rows to directly are only made for four times as many rows each."""
+    assert [even_tasks(spark.range(n), 100) for n in (15_000, 30_000, 79_000, 100_000)] == [151, 200, 200, 251]
+    rows = spark.range(30_000).selectExpr("id", "concat('file', id % 3) AS file_name")
+    dealt = in_even_tasks(rows, 100).select("id", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(dealt["id"]) == list(range(30_000)) and dealt["task"].max() == 199
