@@ -175,10 +175,34 @@ class Adam:
             self.params[k][at] -= (self.rate * share * step).astype(np.float32)
 
 
+def _first_label_alone(s: np.ndarray, trans: np.ndarray) -> np.ndarray:
+    """For which sequences of ``s`` (steps, labels, sequences) surely no labels but the first are the most likely ones.
+
+    A stretch of other labels can't gain more than its best label at each step and the best transitions do.
+    """
+    stay, enter, leave = trans[1:, 1:].max() - trans[0, 0], trans[0, 1:].max() - trans[0, 0], trans[1:, 0].max() - trans[0, 0]
+    gains = s[:, 1:].max(1) - s[:, 0] + stay
+    run = np.full(s.shape[2], max(-enter, 0), np.float32)  # nothing is entered where a sequence begins
+    top = np.full_like(run, -np.inf)
+    for gain in gains:
+        np.maximum(run, 0, out=run)
+        run += gain
+        np.maximum(top, run, out=top)
+    return (top + enter + leave < stay) & (run + enter < stay)
+
+
 def decode(s: np.ndarray, trans: np.ndarray) -> np.ndarray:
     """The most likely label sequences (steps, sequences) by the Viterbi algorithm."""
-    steps, n, k = s.shape
-    s = np.ascontiguousarray(s.transpose(0, 2, 1))  # long rows of sequences make each step cheap
+    s = s.transpose(0, 2, 1)  # long rows of sequences make each step cheap
+    labels = np.zeros((s.shape[0], s.shape[2]), np.int8)
+    others = np.flatnonzero(~_first_label_alone(s, trans))
+    if len(others):
+        labels[:, others] = _viterbi(np.take(s, others, axis=2), trans)
+    return labels
+
+
+def _viterbi(s: np.ndarray, trans: np.ndarray) -> np.ndarray:
+    steps, k, n = s.shape
     best, back = s[0], np.zeros(s.shape, np.int8)
     for t in range(1, steps):
         top = best[0] + trans[0][:, None]

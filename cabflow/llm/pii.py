@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.llm import neural
+from cabflow.llm import textblocks as tb
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Characters in a window for training and for reading, and those at either end that only give context.
@@ -31,6 +32,8 @@ Span = tuple[str, int, int]
 LOCAL = r"A-Za-z0-9._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_PART = re.compile(rf"[{LOCAL}]+\Z")
+#: Both of the next two lie within one of these.
+NUMBERS = re.compile(r"[0-9][0-9 .-]{6,}")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -62,9 +65,11 @@ def pattern_spans(text: str) -> list[Span]:
     """Addresses, IP numbers, card numbers and international phone numbers that pass their checks."""
     found = [("email", *x) for x in _emails(text)]
     small = lambda part: len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(map(small, m[0].split(".")))]
-    for kind, pattern, low, high in (("card", CARD, 12, 19), ("phone", PHONE, 9, 15)):
-        for m in pattern.finditer(text):
+    numbers = [m.span() for m in NUMBERS.finditer(text)]
+    found += [("ip", *m.span()) for part in numbers for m in IP.finditer(text, *part) if all(map(small, m[0].split(".")))]
+    cards = (m for part in numbers for m in CARD.finditer(text, *part))
+    for kind, matches, low, high in (("card", cards, 12, 19), ("phone", PHONE.finditer(text), 9, 15)):
+        for m in matches:
             digits = re.sub("[^0-9]", "", m[0])
             if low <= len(digits) <= high and (kind == "phone" or luhn(digits)):
                 found.append((kind, *m.span()))
@@ -160,7 +165,7 @@ def train(steps: int = 350, hidden: int = 24, batch: int = 40, seed: int = 7, ex
     return params
 
 
-def model_spans(params: neural.Params, texts: Sequence[str], batch: int = 512) -> list[list[Span]]:
+def model_spans(params: neural.Params, texts: Sequence[str], batch: int = 1024) -> list[list[Span]]:
     """The spans that the model finds in each text."""
     step = READ - 2 * MARGIN
     codes = [np.pad(encode(text), (MARGIN, READ)) for text in texts]  # windows may begin before a text and end after it
@@ -168,8 +173,7 @@ def model_spans(params: neural.Params, texts: Sequence[str], batch: int = 512) -
     places = np.concatenate([np.arange(0, len(text), step) + low for text, low in zip(texts, first, strict=False)] or [first[:0]])
     joined = np.concatenate([*codes, np.zeros(0, np.int64)])
     labels = np.zeros(len(joined), np.int8)
-    for low in range(0, len(places), batch):
-        part = places[low : low + batch]
+    for part in np.array_split(places, -(-len(places) // batch)) if len(places) else []:
         found = neural.decode(neural.symbol_scores(params, joined[part + np.arange(READ)[:, None]]), params["trans"])
         labels[part + np.arange(step)[:, None]] = found[MARGIN:-MARGIN]
     labels = [labels[low:high] for low, high in zip(first[:-1], first[1:], strict=True)]
@@ -226,8 +230,9 @@ def find(docs: DataFrame, *, keep: Sequence[str] = ("doc_id",), text: str = "tex
         for batch in batches:
             column = batch.column(len(keep))
             base, both = [], []
-            for low in range(0, len(column), 64):
-                for a, b in all_spans(params, [text or "" for text in column.slice(low, 64).to_pylist()]):
+            # Many texts at once cost less for each, as all of their windows are read side by side.
+            for low, high, _, _ in tb.blocks(column):
+                for a, b in all_spans(params, [text or "" for text in column.slice(low, high - low).to_pylist()]):
                     base.append(as_rows(a))
                     both.append(as_rows(b))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(base, kind), pa.array(both, kind)], [*keep, "pattern_spans", "spans"])
